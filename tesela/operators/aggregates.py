@@ -65,18 +65,25 @@ def describe_basic(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(entries))
 
 
+def magnitude_chunk(v: Column, per_octave: int = 8) -> Column:
+    """A chunk number that never decreases as ``v`` grows: ``per_octave``
+    chunks per doubling of ``|v|``, mirrored for negative values.  Needs no
+    pass over the data, unlike sampled range boundaries."""
+    steps = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_octave))
+    return F.signum(v) * steps
+
+
 def value_ranks(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values of ``col`` with the 0-based rank range they cover.
 
     Columns: ``v``, ``lo`` (rank of its first copy) and ``hi`` (one past the
-    last).  Values are counted map-side, sorted by a range-partitioned
-    distributed sort, and the running count uses the sorted partitions as
-    chunks, so no task holds more than one partition of distinct values.
+    last).  Values are counted map-side, then ranked by a chunked running
+    count whose chunks are magnitude ranges of the value, so no task sorts
+    more than one range of distinct values.
     """
     counts = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
               .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-    ordered = counts.orderBy("v").withColumn("_part", F.spark_partition_id())
-    ranked = prefix_scan(ordered, "n", "sum", "v", "hi", chunk=F.col("_part"))
+    ranked = prefix_scan(counts, "n", "sum", "v", "hi", chunk=magnitude_chunk(F.col("v")))
     return ranked.select("v", (F.col("hi") - F.col("n")).alias("lo"), "hi")
 
 

@@ -85,7 +85,9 @@ def prefix_scan(
     local_col, carry_col = "_scan_local", "_scan_carry"
     with_local = base.withColumn(local_col, local)
 
-    summaries = base.groupBy(*by, ck).agg(summary.alias("_scan_part"))
+    # summaries are taken from the windowed rows, so the input is shuffled
+    # once and both branches below read the same exchange
+    summaries = with_local.groupBy(*by, ck).agg(summary.alias("_scan_part"))
     c_order = F.col(ck).desc() if reverse else F.col(ck).asc()
     w_carry = Window.partitionBy(*by).orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
     part = F.col("_scan_part")
