@@ -13,7 +13,7 @@ LOOSE_DATE_PATTERN = "yyyy-M-d"
 def parse_loose_date(col: Column | str) -> Column:
     """Parse ``yyyy-M-d`` text; null for nulls, other shapes and impossible dates."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(LOOSE_DATE_RE), F.try_to_date(c, F.lit(LOOSE_DATE_PATTERN)))
+    return F.when(c.rlike(LOOSE_DATE_RE), F.try_to_date(c, LOOSE_DATE_PATTERN))
 
 
 def year_month_text(col: Column | str) -> Column:

@@ -56,62 +56,66 @@ def prefix_scan(
     says whether the current row takes part.  ``order`` must be unique within
     ``by`` and ``chunk`` must be non-decreasing along ``order``.
     """
-    if how not in _HOW:
-        raise ValueError(f"unknown scan {how!r}")
+    return prefix_scans(df, [(value, how, out, inclusive)], order, by=by, chunk=chunk, reverse=reverse)
+
+
+def prefix_scans(
+    df: DataFrame,
+    specs: Sequence[tuple[str | None, str, str, bool]],
+    order: str,
+    by: Sequence[str] = (),
+    chunk: Column | None = None,
+    reverse: bool = False,
+) -> DataFrame:
+    """Several running values along the same order in one pass.
+
+    ``specs`` holds ``(value, how, out, inclusive)`` tuples as in
+    :func:`prefix_scan`.  They share one shuffle, one local window, one
+    summary aggregate and one join.
+    """
     by = list(by)
     chunk = chunk if chunk is not None else chunk_of(order)
     ck = "_scan_chunk"
     base = df.withColumn(ck, chunk)
-    v = F.lit(1).cast("bigint") if how == "count" else F.col(value)
-
     o = F.col(order).desc() if reverse else F.col(order).asc()
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*by, ck).orderBy(o).rowsBetween(Window.unboundedPreceding, frame_end)
-
-    if how in ("sum", "count"):
-        local = F.sum(F.coalesce(v, F.lit(0))).over(w_local)
-        summary = F.sum(F.coalesce(v, F.lit(0)))
-    elif how == "min":
-        local = F.min(v).over(w_local)
-        summary = F.min(v)
-    elif how == "max":
-        local = F.max(v).over(w_local)
-        summary = F.max(v)
-    else:
-        local = F.last(v, ignorenulls=True).over(w_local)
-        pick = F.min_by if reverse else F.max_by
-        summary = pick(v, F.when(v.isNotNull(), F.col(order)))
-
-    local_col, carry_col = "_scan_local", "_scan_carry"
-    with_local = base.withColumn(local_col, local)
+    c_order = F.col(ck).desc() if reverse else F.col(ck).asc()
+    w_carry = Window.partitionBy(*by).orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
 
+    locals_, summaries, carries, results = {}, [], [], {}
+    for n, (value, how, out, inclusive) in enumerate(specs):
+        if how not in _HOW:
+            raise ValueError(f"unknown scan {how!r}")
+        v = F.lit(1).cast("bigint") if how == "count" else F.col(value)
+        frame_end = Window.currentRow if inclusive else -1
+        w_local = Window.partitionBy(*by, ck).orderBy(o).rowsBetween(Window.unboundedPreceding, frame_end)
+        part, lc, cc = f"_scan_part{n}", f"_scan_local{n}", f"_scan_carry{n}"
+        if how in ("sum", "count"):
+            locals_[lc] = F.sum(F.coalesce(v, F.lit(0))).over(w_local)
+            summaries.append(F.sum(F.coalesce(v, F.lit(0))).alias(part))
+            carries.append(F.sum(part).over(w_carry).alias(cc))
+            results[out] = F.coalesce(F.col(lc), F.lit(0)) + F.coalesce(F.col(cc), F.lit(0))
+        elif how in ("min", "max"):
+            agg = F.min if how == "min" else F.max
+            combine = F.least if how == "min" else F.greatest
+            locals_[lc] = agg(v).over(w_local)
+            summaries.append(agg(v).alias(part))
+            carries.append(agg(part).over(w_carry).alias(cc))
+            results[out] = combine(F.col(lc), F.col(cc))
+        else:
+            pick = F.min_by if reverse else F.max_by
+            locals_[lc] = F.last(v, ignorenulls=True).over(w_local)
+            summaries.append(pick(v, F.when(v.isNotNull(), F.col(order))).alias(part))
+            carries.append(F.last(part, ignorenulls=True).over(w_carry).alias(cc))
+            results[out] = F.coalesce(F.col(lc), F.col(cc))
+
+    with_local = base.withColumns(locals_)
     # summaries are taken from the windowed rows, so the input is shuffled
     # once and both branches below read the same exchange
-    summaries = with_local.groupBy(*by, ck).agg(summary.alias("_scan_part"))
-    c_order = F.col(ck).desc() if reverse else F.col(ck).asc()
-    w_carry = Window.partitionBy(*by).orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
-    part = F.col("_scan_part")
-    if how in ("sum", "count"):
-        carry = F.sum(part).over(w_carry)
-    elif how == "min":
-        carry = F.min(part).over(w_carry)
-    elif how == "max":
-        carry = F.max(part).over(w_carry)
-    else:
-        carry = F.last(part, ignorenulls=True).over(w_carry)
-    carries = summaries.select(*by, ck, carry.alias(carry_col))
-
-    joined = with_local.join(carries, on=[*by, ck], how="left")
-    lc, cc = F.col(local_col), F.col(carry_col)
-    if how in ("sum", "count"):
-        result = F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))
-    elif how == "min":
-        result = F.least(lc, cc)
-    elif how == "max":
-        result = F.greatest(lc, cc)
-    else:
-        result = F.coalesce(lc, cc)
-    return joined.withColumn(out, result).drop(ck, local_col, carry_col)
+    summary = with_local.groupBy(*by, ck).agg(*summaries)
+    carry = summary.select(*by, ck, *carries)
+    joined = with_local.join(carry, on=[*by, ck], how="left")
+    helper = [ck, *locals_, *[f"_scan_carry{n}" for n in range(len(specs))]]
+    return joined.withColumns(results).drop(*helper)
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order: str, by: Sequence[str] = (),
