@@ -729,3 +729,120 @@ SELECT s.city, sum(o.total::DECIMAL(38,10))::DOUBLE AS total_sales, sum(o.quanti
        sum(o.total::DECIMAL(38,10))::DOUBLE / count(o.total) AS avg_sale
 FROM o JOIN s USING (shopper_id) GROUP BY s.city ORDER BY total_sales DESC
 """
+
+
+# ---------------------------------------------------------------- whole jobs
+
+# The four order states.  Typed status text matches a state when it is equal
+# ignoring case, surrounding spaces and repeated inner spaces.  The states are
+# plain ASCII words, and Unicode normalization cannot turn other characters
+# into these letters, so matching runs without a Python round trip.
+ORDER_STATES = ["Pendiente", "Enviado", "Completado", "Cancelado"]
+
+
+def canonical_status(col):
+    """The order state a typed status names, or null when it names none."""
+    key = F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+    label = F.lit(None).cast("string")
+    for state in reversed(ORDER_STATES):
+        label = F.when(key == F.lit(state.lower()), F.lit(state)).otherwise(label)
+    return label
+
+
+def validate_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split order lines into (clean, quarantine).
+
+    Re-sent copies are dropped first.  Clean rows carry the canonical status;
+    quarantined rows keep their original values and a ``reason``.
+    """
+    one = once_per_key(lines, "order_id").withColumn("_status", canonical_status(F.col("status")))
+    reason = (F.when(F.col("order_id").isNull(), F.lit("missing order_id"))
+              .when(F.col("product_id").isNull(), F.lit("missing product_id"))
+              .when(F.col("order_date").isNull(), F.lit("missing order_date"))
+              .when(F.col("total").isNull(), F.lit("missing total"))
+              .when(F.col("_status").isNull(), F.lit("unknown status")))
+    checked = one.withColumn("_reason", reason)
+    clean = (checked.where(F.col("_reason").isNull()).withColumn("status", F.col("_status"))
+             .select(*ORDER_COLUMNS))
+    quarantine = (checked.where(F.col("_reason").isNotNull())
+                  .select(*ORDER_COLUMNS, F.col("_reason").alias("reason")))
+    return clean, quarantine
+
+
+def ingest_orders(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Read order files with the declared schema, validate, and write
+    ``out/clean`` and ``out/quarantine``; returns the clean table."""
+    from tesela.sources.schemas import SCHEMAS
+    lines = spark.read.schema(SCHEMAS["purchase_orders"]).parquet(source)
+    clean, quarantine = validate_orders(lines)
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def order_ingest_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole intake job over the loaded order lines."""
+    from tesela.session import scratch_path
+    from tesela.sources.tables import table_path
+    return ingest_orders(spark, table_path(root, "purchase_orders"), out or scratch_path(spark, "order_intake"))
+
+
+ORDER_INGEST_VALIDATE_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM purchase_orders),
+s AS (SELECT *, CASE lower(trim(regexp_replace(status, '\\s+', ' ', 'g')))
+    WHEN 'pendiente' THEN 'Pendiente' WHEN 'enviado' THEN 'Enviado'
+    WHEN 'completado' THEN 'Completado' WHEN 'cancelado' THEN 'Cancelado' END AS st FROM o)
+SELECT order_id, shopper_id, seller_id, product_id, product, category, quantity, unit_price, discount, region,
+       st AS status, order_date, total, ingested_at
+FROM s WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL AND total IS NOT NULL
+  AND st IS NOT NULL
+"""
+
+def age_band(age):
+    """Joven below 30, Adulto from 30 to 60 inclusive, otherwise (and when missing) Senior."""
+    return (F.when(age < 30, F.lit("Joven")).when((age >= 30) & (age <= 60), F.lit("Adulto"))
+            .otherwise(F.lit("Senior")))
+
+
+def clean_shoppers(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fill age with the mean and points with 0, band ages, flag shoppers with
+    orders (orders without a quantity are dropped first)."""
+    filled = cleaning.fill_mean(shoppers, ["age"]).withColumn(
+        "loyalty_points", F.coalesce(F.col("loyalty_points"), F.lit(0.0)))
+    buyers = orders.where(F.col("quantity").isNotNull()).select("shopper_id").distinct()
+    flagged = filled.join(buyers.withColumn("_has", F.lit(True)), "shopper_id", "left")
+    return flagged.select("shopper_id", "age", "loyalty_points", age_band(F.col("age")).alias("age_band"),
+                          F.when(F.col("_has"), F.lit("sí")).otherwise(F.lit("no")).alias("has_orders"))
+
+
+def shopper_cleaning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole customer-cleaning job; writes the clean shopper table."""
+    from tesela.session import scratch_path
+    out = out or scratch_path(spark, "shopper_cleaning")
+    clean_shoppers(_shoppers(spark, root), read_table(spark, root, "purchase_orders")) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+SHOPPER_CLEANING_SQL = """
+WITH a AS (SELECT coalesce(age, (SELECT avg(age) FROM shoppers)) AS age, * EXCLUDE (age) FROM shoppers),
+b AS (SELECT DISTINCT shopper_id FROM purchase_orders WHERE quantity IS NOT NULL)
+SELECT a.shopper_id, a.age, coalesce(a.loyalty_points, 0.0) AS loyalty_points,
+  CASE WHEN a.age < 30 THEN 'Joven' WHEN a.age >= 30 AND a.age <= 60 THEN 'Adulto' ELSE 'Senior' END AS age_band,
+  CASE WHEN b.shopper_id IS NOT NULL THEN 'sí' ELSE 'no' END AS has_orders
+FROM a LEFT JOIN b USING (shopper_id)
+"""
+
+
+def append_by_name(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Append ``batch`` to ``target`` matching columns by name.
+
+    Batch columns are cast to the target's types (date text is parsed as
+    ``yyyy-MM-dd``); columns the batch lacks are null; nothing is merged.
+    """
+    types = {f.name: f.dataType for f in target.schema.fields}
+    cast = batch.select(*[
+        (F.to_date(F.col(c), "yyyy-MM-dd") if types[c].simpleString() == "date" and
+         batch.schema[c].dataType.simpleString() == "string" else F.col(c).cast(types[c])).alias(c)
+        for c in batch.columns])
+    return target.unionByName(cast, allowMissingColumns=True)

@@ -62,16 +62,7 @@ def employee_csv_roundtrip(spark: SparkSession, root: str, out: str | None = Non
     Raises ``ValueError`` when any row differs after the round trip.
     """
     out = out or scratch_path(spark, "employee_csv_roundtrip")
-    schema = schema_of("employees")
-    roster = read_roster(spark, root)
-    csv_files.write_csv(roster, out, header=True)
-    declared = csv_files.read_csv_declared(spark, out, schema)
-    inferred = csv_files.cast_like(csv_files.read_csv_inferred(spark, out), schema)
-    for label, back in (("declared", declared), ("inferred", inferred)):
-        lost = csv_files.roundtrip_mismatches(roster, back).limit(1).count()
-        if lost:
-            raise ValueError(f"CSV round trip with {label} types changed rows in {out}")
-    return declared
+    return csv_files.csv_roundtrip(spark, read_roster(spark, root), out, schema_of("employees"))
 
 
 EMPLOYEE_CSV_ROUNDTRIP_SQL = "SELECT * FROM employees"

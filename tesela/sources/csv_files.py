@@ -4,6 +4,7 @@ with a declared schema (failing on bad values) or with inferred types."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options shared by reader and writer: a quote inside a value is doubled
@@ -64,5 +65,21 @@ def roundtrip_mismatches(original: DataFrame, read_back: DataFrame) -> DataFrame
     b = read_back.groupBy(*read_back.columns).count().withColumnRenamed("count", "_b")
     cond = [a[c].eqNullSafe(b[c]) for c in original.columns]
     joined = a.join(b, on=cond, how="full_outer")
-    from pyspark.sql import functions as F
     return joined.filter(~F.coalesce(F.col("_a"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_b"), F.lit(0))))
+
+
+def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Write ``df`` as CSV with a header to a new ``folder`` and read it back.
+
+    The declared-schema read must equal ``df`` row for row (copies counted),
+    and an inferred-type read must hold the same values once cast to the
+    declared types; otherwise ``ValueError`` is raised.  Returns the
+    declared-schema read.
+    """
+    write_csv(df, folder, header=True)
+    declared = read_csv_declared(spark, folder, schema)
+    inferred = cast_like(read_csv_inferred(spark, folder), schema)
+    for label, back in (("declared", declared), ("inferred", inferred)):
+        if roundtrip_mismatches(df, back).limit(1).count():
+            raise ValueError(f"CSV round trip with {label} types changed rows in {folder}")
+    return declared
