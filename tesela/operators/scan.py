@@ -112,9 +112,12 @@ def prefix_scans(
     # summaries are taken from the windowed rows, so the input is shuffled
     # once and both branches below read the same exchange
     summary = with_local.groupBy(*by, ck).agg(*summaries)
-    carry = summary.select(*by, ck, *carries)
-    joined = with_local.join(carry, on=[*by, ck], how="left")
-    helper = [ck, *locals_, *[f"_scan_carry{n}" for n in range(len(specs))]]
+    keys = [*by, ck]
+    carry = summary.select(*[F.col(k).alias(f"_scan_key_{k}") for k in keys], *carries)
+    # null-safe: a null grouping key is a key like any other
+    cond = [F.col(k).eqNullSafe(F.col(f"_scan_key_{k}")) for k in keys]
+    joined = with_local.join(carry, on=cond, how="left")
+    helper = [ck, *locals_, *[f"_scan_carry{n}" for n in range(len(specs))], *[f"_scan_key_{k}" for k in keys]]
     return joined.withColumns(results).drop(*helper)
 
 
