@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 # ("") as spreadsheets do, rather than backslash-escaped.
 QUOTING = {"quote": '"', "escape": '"'}
 
+# On read, only an unquoted empty cell is null; a quoted "" stays an empty
+# string (Spark's default null marker "" would turn both into null).
+READ_NULLS = {"nullValue": None}
+
 # Full precision for timestamps; Spark's default text form drops microseconds.
 TIMESTAMP_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -41,7 +45,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema)
             .option("header", header)
             .option("mode", "FAILFAST")
-            .options(**QUOTING, **TIMESTAMP_FORMATS)
+            .options(**QUOTING, **TIMESTAMP_FORMATS, **READ_NULLS)
             .csv(path))
 
 
@@ -49,7 +53,7 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     """Read a CSV folder letting Spark infer column types (one extra pass)."""
     return (spark.read.option("header", header)
             .option("inferSchema", True)
-            .options(**QUOTING, **TIMESTAMP_FORMATS)
+            .options(**QUOTING, **TIMESTAMP_FORMATS, **READ_NULLS)
             .csv(path))
 
 
