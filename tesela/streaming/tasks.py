@@ -1,12 +1,15 @@
 """Per-user task stacks maintained from the command stream.
 
-Each micro-batch is merged into the stored stacks with ``foreachBatch``: the
-surviving tasks are themselves a valid push log, so replaying "stored
-survivors, then the batch's commands" through the batch stack rebuild gives
-the new stacks.  Commands at or below a user's highest applied ``seq`` are
-re-deliveries and are skipped, and every batch writes a complete new version
-of the stacks and of the per-user progress, so re-running a batch after a
-failure applies nothing twice.
+Each micro-batch is merged into the stored stacks with ``foreachBatch``.
+Commands are de-duplicated by ``seq`` against a stored command log, so a
+re-delivered command applies once, also across restarts.  For a user whose
+new commands all come after the highest ``seq`` already applied, the stored
+survivors are themselves a valid push log, so replaying "survivors, then the
+new commands" through the batch stack rebuild gives the new stack.  A user
+who receives a command older than one already applied is rebuilt from the
+logged history instead, so commands always apply in ``seq`` order.  Every
+batch writes complete new versions of log, stacks and progress under its
+batch id, so a batch that runs again after a failure applies nothing twice.
 """
 
 from __future__ import annotations
@@ -20,32 +23,49 @@ from tesela.streaming.versioned import VersionedTable
 
 STACK_SCHEMA = "user_id BIGINT, position INT, task STRING, seq BIGINT"
 PROGRESS_SCHEMA = "user_id BIGINT, max_seq BIGINT"
+LOG_SCHEMA = "seq BIGINT, user_id BIGINT, op STRING, task STRING"
 
 
-def merge_commands(stacks: DataFrame, progress: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of commands to stored stacks; returns (stacks, progress)."""
+def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch: DataFrame
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply a batch of commands; returns (new log rows, stacks, progress)."""
     fresh = (batch.select("seq", "user_id", "op", "task").dropDuplicates(["seq"])
-             .join(progress, "user_id", "left")
-             .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
-             .drop("max_seq"))
-    replay = stacks.select("seq", "user_id", F.lit("push").alias("op"), "task").unionByName(fresh)
-    new_stacks = stack_survivors(replay)
-    new_progress = (progress.unionByName(fresh.groupBy("user_id").agg(F.max("seq").alias("max_seq")))
+             .join(log.select("seq"), "seq", "left_anti"))
+    per_user = (fresh.groupBy("user_id").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+                .join(progress, "user_id", "left")
+                .withColumn("_late", F.col("max_seq").isNotNull() & (F.col("_first") < F.col("max_seq"))))
+    in_order = per_user.where(~F.col("_late")).select("user_id")
+    late = per_user.where(F.col("_late")).select("user_id")
+
+    fast = stack_survivors(
+        stacks.join(in_order, "user_id", "left_semi").select("seq", "user_id", F.lit("push").alias("op"), "task")
+        .unionByName(fresh.join(in_order, "user_id", "left_semi")))
+    slow = stack_survivors(log.unionByName(fresh).join(late, "user_id", "left_semi"))
+    kept = stacks.join(per_user.select("user_id"), "user_id", "left_anti")
+    new_stacks = kept.unionByName(fast).unionByName(slow)
+    new_progress = (progress.unionByName(per_user.select("user_id", F.col("_last").alias("max_seq")))
                     .groupBy("user_id").agg(F.max("max_seq").alias("max_seq")))
-    return new_stacks, new_progress
+    return fresh, new_stacks, new_progress
 
 
 def run_task_stream(spark: SparkSession, source: str, checkpoint: str, state: str,
                     files_per_batch: int | None = None) -> None:
     stacks_t = VersionedTable(spark, f"{state}/stacks")
     progress_t = VersionedTable(spark, f"{state}/progress")
+    log_t = VersionedTable(spark, f"{state}/log")
+
+    def before(table: VersionedTable, batch_id: int, schema: str) -> DataFrame:
+        prev = table.latest_before(batch_id)
+        return table.read(prev) if prev is not None else spark.createDataFrame([], schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = stacks_t.latest_before(batch_id)
-        stacks = stacks_t.read(prev) if prev is not None else spark.createDataFrame([], STACK_SCHEMA)
-        prev_p = progress_t.latest_before(batch_id)
-        progress = progress_t.read(prev_p) if prev_p is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
-        new_stacks, new_progress = merge_commands(stacks, progress, batch)
+        log = spark.createDataFrame([], LOG_SCHEMA)
+        for v in log_t.versions():
+            if v < batch_id:
+                log = log.unionByName(log_t.read(v))
+        fresh, new_stacks, new_progress = merge_commands(
+            before(stacks_t, batch_id, STACK_SCHEMA), before(progress_t, batch_id, PROGRESS_SCHEMA), log, batch)
+        log_t.write(fresh, batch_id)
         progress_t.write(new_progress, batch_id)
         stacks_t.write(new_stacks, batch_id)
 
