@@ -73,54 +73,70 @@ def magnitude_chunk(v: Column, per_octave: int = 8) -> Column:
     return F.signum(v) * steps
 
 
-def value_ranks(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null values of ``col`` with the 0-based rank range they cover.
-
-    Columns: ``v``, ``lo`` (rank of its first copy) and ``hi`` (one past the
-    last).  Values are counted map-side, then ranked by a chunked running
-    count whose chunks are magnitude ranges of the value, so no task sorts
-    more than one range of distinct values.
-    """
-    counts = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-              .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-    ranked = prefix_scan(counts, "n", "sum", "v", "hi", chunk=magnitude_chunk(F.col("v")))
-    return ranked.select("v", (F.col("hi") - F.col("n")).alias("lo"), "hi")
-
-
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
-    """Quantiles by linear interpolation between order statistics (as pandas).
+def grouped_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
+    """Quantiles of ``value`` per ``group`` by linear interpolation (as pandas).
 
     For ``n`` values sorted as v0..v(n-1), quantile q sits at position
-    ``q*(n-1)`` and is interpolated between its two neighbours.  Returns one
-    row with columns ``q0, q1, ...`` (null when the column has no values).
+    ``q*(n-1)`` and is interpolated between its two neighbours.  Values are
+    counted per distinct value map-side, ranked by a chunked running count
+    (chunks are magnitude ranges of the value, so no task sorts more than one
+    range), and the two neighbours of each position are picked by an
+    aggregate.  Returns ``group, q0, q1, ...``.
     """
-    ranks = value_ranks(df, col)
-    # number of values, as a scalar subquery (evaluated once, then a literal)
-    n = df.agg(F.count(F.col(col))).scalar()
+    v = F.col(value).cast("double")
+    counts = (long.select(group, v.alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    ranked = prefix_scan(counts, "_n", "sum", "_v", "_hi", by=[group], chunk=magnitude_chunk(F.col("_v")))
+    totals = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
+    r = ranked.join(totals, group).withColumn("_lo", F.col("_hi") - F.col("_n"))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("lo") <= rank) & (rank < F.col("hi")), F.col("v")))
+        return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("_v")))
 
     aggs = []
     for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (n - F.lit(1))
+        pos = F.lit(float(q)) * (F.col("_total") - F.lit(1))
         lo, hi = F.floor(pos), F.ceil(pos)
-        a, b = value_at(lo), value_at(hi)
-        aggs.append((a + (pos - lo) * (b - a)).alias(f"q{i}"))
-    return ranks.agg(*aggs)
+        aggs += [value_at(lo).alias(f"_a{i}"), value_at(hi).alias(f"_b{i}"), F.max(pos - lo).alias(f"_f{i}")]
+    picked = r.groupBy(group).agg(*aggs)
+    return picked.select(group, *[
+        (F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}")
+        for i in range(len(qs))])
+
+
+def magnitude_chunk(v: Column, per_octave: int = 8) -> Column:
+    """A chunk number that never decreases as ``v`` grows: ``per_octave``
+    chunks per doubling of ``|v|``, mirrored for negative values.  Needs no
+    pass over the data, unlike sampled range boundaries."""
+    steps = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_octave))
+    return F.signum(v) * steps
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
+    """One row with columns ``q0, q1, ...``: the interpolated quantiles of ``col``
+    (null when it has no values)."""
+    one = grouped_quantiles(df.select(F.lit(0).alias("_g"), F.col(col)), "_g", col, qs)
+    single = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
+    return single.join(one, "_g", "left").drop("_g")
+
+
+def to_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name, v`` rows: one per input row and listed column, as doubles."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    return df.select(F.inline(pairs))
 
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """describe_basic plus interpolated 25%, 50% and 75% quartiles per column."""
-    basic = describe_basic(df, cols).withColumnRenamed("stddev", "std")
-    quart = None
-    for c in cols:
-        q = exact_quantiles(df, c, (0.25, 0.5, 0.75)).select(
-            F.lit(c).alias("column_name"), F.col("q0").alias("p25"),
-            F.col("q1").alias("p50"), F.col("q2").alias("p75"))
-        quart = q if quart is None else quart.unionByName(q)
+    """count, mean, sample deviation, min, interpolated quartiles and max per
+    column, computed from one long-format pass over the input."""
+    long = to_long(df, cols)
+    basic = long.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quart = grouped_quantiles(long, "column_name", "v", (0.25, 0.5, 0.75))
     return (basic.join(quart, "column_name", "left")
-            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
+            .select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
+                    F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:

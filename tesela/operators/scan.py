@@ -61,7 +61,7 @@ def prefix_scan(
 
 def prefix_scans(
     df: DataFrame,
-    specs: Sequence[tuple[str | None, str, str, bool]],
+    specs: Sequence[tuple],
     order: str,
     by: Sequence[str] = (),
     chunk: Column | None = None,
@@ -70,19 +70,21 @@ def prefix_scans(
     """Several running values along the same order in one pass.
 
     ``specs`` holds ``(value, how, out, inclusive)`` tuples as in
-    :func:`prefix_scan`.  They share one shuffle, one local window, one
-    summary aggregate and one join.
+    :func:`prefix_scan`, optionally with a fifth element that overrides
+    ``reverse`` for that value.  They share one shuffle, one summary
+    aggregate and one join, whichever direction each runs in.
     """
     by = list(by)
     chunk = chunk if chunk is not None else chunk_of(order)
     ck = "_scan_chunk"
     base = df.withColumn(ck, chunk)
-    o = F.col(order).desc() if reverse else F.col(order).asc()
-    c_order = F.col(ck).desc() if reverse else F.col(ck).asc()
-    w_carry = Window.partitionBy(*by).orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
-
     locals_, summaries, carries, results = {}, [], [], {}
-    for n, (value, how, out, inclusive) in enumerate(specs):
+    for n, spec in enumerate(specs):
+        value, how, out, inclusive = spec[:4]
+        backward = spec[4] if len(spec) > 4 else reverse
+        o = F.col(order).desc() if backward else F.col(order).asc()
+        c_order = F.col(ck).desc() if backward else F.col(ck).asc()
+        w_carry = Window.partitionBy(*by).orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
         if how not in _HOW:
             raise ValueError(f"unknown scan {how!r}")
         v = F.lit(1).cast("bigint") if how == "count" else F.col(value)
@@ -102,7 +104,7 @@ def prefix_scans(
             carries.append(agg(part).over(w_carry).alias(cc))
             results[out] = combine(F.col(lc), F.col(cc))
         else:
-            pick = F.min_by if reverse else F.max_by
+            pick = F.min_by if backward else F.max_by
             locals_[lc] = F.last(v, ignorenulls=True).over(w_local)
             summaries.append(pick(v, F.when(v.isNotNull(), F.col(order))).alias(part))
             carries.append(F.last(part, ignorenulls=True).over(w_carry).alias(cc))

@@ -749,35 +749,23 @@ def canonical_status(col):
     return label
 
 
-def validate_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split order lines into (clean, quarantine).
-
-    Re-sent copies are dropped first.  Clean rows carry the canonical status;
-    quarantined rows keep their original values and a ``reason``.
-    """
+def ingest_orders(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Read order files with the declared schema, validate, and write one
+    table partitioned into ``kind=clean`` and ``kind=quarantine`` in a single
+    pass; returns the clean rows."""
+    from tesela.sources.schemas import SCHEMAS
+    lines = spark.read.schema(SCHEMAS["purchase_orders"]).parquet(source)
     one = once_per_key(lines, "order_id").withColumn("_status", canonical_status(F.col("status")))
     reason = (F.when(F.col("order_id").isNull(), F.lit("missing order_id"))
               .when(F.col("product_id").isNull(), F.lit("missing product_id"))
               .when(F.col("order_date").isNull(), F.lit("missing order_date"))
               .when(F.col("total").isNull(), F.lit("missing total"))
               .when(F.col("_status").isNull(), F.lit("unknown status")))
-    checked = one.withColumn("_reason", reason)
-    clean = (checked.where(F.col("_reason").isNull()).withColumn("status", F.col("_status"))
-             .select(*ORDER_COLUMNS))
-    quarantine = (checked.where(F.col("_reason").isNotNull())
-                  .select(*ORDER_COLUMNS, F.col("_reason").alias("reason")))
-    return clean, quarantine
-
-
-def ingest_orders(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Read order files with the declared schema, validate, and write
-    ``out/clean`` and ``out/quarantine``; returns the clean table."""
-    from tesela.sources.schemas import SCHEMAS
-    lines = spark.read.schema(SCHEMAS["purchase_orders"]).parquet(source)
-    clean, quarantine = validate_orders(lines)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/clean")
+    checked = (one.withColumn("reason", reason)
+               .withColumn("status", F.when(F.col("reason").isNull(), F.col("_status")).otherwise(F.col("status")))
+               .withColumn("kind", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))))
+    checked.select(*ORDER_COLUMNS, "reason", "kind").write.mode("overwrite").partitionBy("kind").parquet(out)
+    return spark.read.schema(SCHEMAS["purchase_orders"]).parquet(f"{out}/kind=clean")
 
 
 def order_ingest_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

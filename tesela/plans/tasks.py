@@ -5,7 +5,7 @@ The log is replayed without a sequential loop.  Per user, with commands in
 A push survives to the end exactly when no later ``S`` falls below its own
 (a pop on an empty stack then cannot hide it either).  The stack height after
 a command is ``S - min(0, running min of S)``, which places every survivor.
-All three running values are chunked prefix scans, so a very busy user is
+The running values are chunked prefix scans (two passes), so a very busy user is
 spread over many tasks.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.operators.relational import once_per_key
-from tesela.operators.scan import prefix_scan
+from tesela.operators.scan import prefix_scan, prefix_scans
 from tesela.sources.tables import read_table
 
 
@@ -28,8 +28,8 @@ def stack_survivors(ops: DataFrame, key: str = "user_id", seq: str = "seq", op:
     """
     step = F.when(F.col(op) == "push", F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
     s = prefix_scan(ops.withColumn("_d", step), "_d", "sum", seq, "_s", by=[key])
-    s = prefix_scan(s, "_s", "min", seq, "_pmin", by=[key])
-    s = prefix_scan(s, "_s", "min", seq, "_later_min", by=[key], reverse=True, inclusive=False)
+    s = prefix_scans(s, [("_s", "min", "_pmin", True, False), ("_s", "min", "_later_min", False, True)],
+                     seq, by=[key])
     s = s.withColumn("_height", F.col("_s") - F.least(F.lit(0).cast("bigint"), F.col("_pmin")))
     final = s.groupBy(key).agg(F.max_by("_height", seq).alias("_top"))
     survivors = s.where((F.col(op) == "push")

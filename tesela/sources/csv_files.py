@@ -62,16 +62,6 @@ def cast_like(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def roundtrip_mismatches(original: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Rows present a different number of times in the two tables (multiset
-    difference both ways); empty when the round trip lost nothing."""
-    a = original.groupBy(*original.columns).count().withColumnRenamed("count", "_a")
-    b = read_back.groupBy(*read_back.columns).count().withColumnRenamed("count", "_b")
-    cond = [a[c].eqNullSafe(b[c]) for c in original.columns]
-    joined = a.join(b, on=cond, how="full_outer")
-    return joined.filter(~F.coalesce(F.col("_a"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_b"), F.lit(0))))
-
-
 def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """Write ``df`` as CSV with a header to a new ``folder`` and read it back.
 
@@ -83,7 +73,19 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, schema: Struc
     write_csv(df, folder, header=True)
     declared = read_csv_declared(spark, folder, schema)
     inferred = cast_like(read_csv_inferred(spark, folder), schema)
+    want = fingerprint(df)
     for label, back in (("declared", declared), ("inferred", inferred)):
-        if roundtrip_mismatches(df, back).limit(1).count():
+        if fingerprint(back) != want:
             raise ValueError(f"CSV round trip with {label} types changed rows in {folder}")
     return declared
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-independent summary of a table's rows: row count and two
+    independent 64-bit hash sums.  Equal tables give equal fingerprints; one
+    pass with a map-side aggregate, no shuffle of the rows themselves."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()
+    return tuple(row)

@@ -28,9 +28,13 @@ LOG_SCHEMA = "seq BIGINT, user_id BIGINT, op STRING, task STRING"
 
 def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch: DataFrame
                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply a batch of commands; returns (new log rows, stacks, progress)."""
+    """Apply a batch of commands; returns (new log rows, stacks, progress).
+
+    The new commands are materialized once (they feed every branch), and the
+    rebuild from history runs only when some user received a late command.
+    """
     fresh = (batch.select("seq", "user_id", "op", "task").dropDuplicates(["seq"])
-             .join(log.select("seq"), "seq", "left_anti"))
+             .join(log.select("seq"), "seq", "left_anti")).persist()
     per_user = (fresh.groupBy("user_id").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
                 .join(progress, "user_id", "left")
                 .withColumn("_late", F.col("max_seq").isNotNull() & (F.col("_first") < F.col("max_seq"))))
@@ -40,9 +44,11 @@ def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch
     fast = stack_survivors(
         stacks.join(in_order, "user_id", "left_semi").select("seq", "user_id", F.lit("push").alias("op"), "task")
         .unionByName(fresh.join(in_order, "user_id", "left_semi")))
-    slow = stack_survivors(log.unionByName(fresh).join(late, "user_id", "left_semi"))
     kept = stacks.join(per_user.select("user_id"), "user_id", "left_anti")
-    new_stacks = kept.unionByName(fast).unionByName(slow)
+    new_stacks = kept.unionByName(fast)
+    if late.limit(1).count():
+        new_stacks = new_stacks.unionByName(
+            stack_survivors(log.unionByName(fresh).join(late, "user_id", "left_semi")))
     new_progress = (progress.unionByName(per_user.select("user_id", F.col("_last").alias("max_seq")))
                     .groupBy("user_id").agg(F.max("max_seq").alias("max_seq")))
     return fresh, new_stacks, new_progress
@@ -68,6 +74,7 @@ def run_task_stream(spark: SparkSession, source: str, checkpoint: str, state: st
         log_t.write(fresh, batch_id)
         progress_t.write(new_progress, batch_id)
         stacks_t.write(new_stacks, batch_id)
+        fresh.unpersist()
 
     q = (table_stream(spark, source, "task_ops", files_per_batch).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
