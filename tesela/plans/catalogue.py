@@ -174,11 +174,11 @@ def insert_documents(snapshot: DataFrame, batch: DataFrame, key: str = "product_
     """
     counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     existing = snapshot.select(key).withColumn("_exists", F.lit(True))
-    verdict = (counts.join(existing, key, "left")
+    decision = (counts.join(existing, key, "left")
                .withColumn("reason", F.when(F.col("_exists"), F.lit("key exists"))
                            .when(F.col("_copies") > 1, F.lit("key repeated in batch"))))
-    accepted = batch.join(verdict.where(F.col("reason").isNull()).select(key), key, "left_semi")
-    conflicts = verdict.where(F.col("reason").isNotNull()).select(key, "reason")
+    accepted = batch.join(decision.where(F.col("reason").isNull()).select(key), key, "left_semi")
+    conflicts = decision.where(F.col("reason").isNotNull()).select(key, "reason")
     return snapshot.unionByName(accepted, allowMissingColumns=True), conflicts
 
 

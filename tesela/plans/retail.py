@@ -295,6 +295,29 @@ def order_profile(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.table_profile(read_table(spark, root, "purchase_orders"))
 
 
+ORDER_PROFILE_SQL = """
+WITH c AS (SELECT count(*) AS n FROM purchase_orders)
+SELECT column_name, position::INTEGER AS position, data_type, (SELECT n FROM c) AS rows, non_null,
+       (SELECT n FROM c) * 14 AS cells
+FROM (VALUES
+  ('order_id', 1, 'bigint', (SELECT count(order_id) FROM purchase_orders)),
+  ('shopper_id', 2, 'bigint', (SELECT count(shopper_id) FROM purchase_orders)),
+  ('seller_id', 3, 'bigint', (SELECT count(seller_id) FROM purchase_orders)),
+  ('product_id', 4, 'bigint', (SELECT count(product_id) FROM purchase_orders)),
+  ('product', 5, 'string', (SELECT count(product) FROM purchase_orders)),
+  ('category', 6, 'string', (SELECT count(category) FROM purchase_orders)),
+  ('quantity', 7, 'double', (SELECT count(quantity) FROM purchase_orders)),
+  ('unit_price', 8, 'double', (SELECT count(unit_price) FROM purchase_orders)),
+  ('discount', 9, 'double', (SELECT count(discount) FROM purchase_orders)),
+  ('region', 10, 'string', (SELECT count(region) FROM purchase_orders)),
+  ('status', 11, 'string', (SELECT count(status) FROM purchase_orders)),
+  ('order_date', 12, 'date', (SELECT count(order_date) FROM purchase_orders)),
+  ('total', 13, 'double', (SELECT count(total) FROM purchase_orders)),
+  ('ingested_at', 14, 'timestamp_ntz', (SELECT count(ingested_at) FROM purchase_orders))
+) AS t(column_name, position, data_type, non_null)
+"""
+
+
 def order_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Order ids held by two or more loaded rows, and whether those rows are identical."""
     return aggregates.duplicate_keys(read_table(spark, root, "purchase_orders"), "order_id")
@@ -680,6 +703,14 @@ def shopper_orders_nested(spark: SparkSession, root: str) -> DataFrame:
                 "orders", F.array().cast("array<struct<order_id:bigint,order_date:date,total:double>>"))))
 
 
+SHOPPER_ORDERS_NESTED_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, shopper_id, order_date, total FROM purchase_orders),
+l AS (SELECT shopper_id, list({'order_id': order_id, 'order_date': order_date, 'total': total} ORDER BY order_id) AS orders
+      FROM o WHERE shopper_id IS NOT NULL GROUP BY shopper_id)
+SELECT s.shopper_id, s.name, coalesce(l.orders, []) AS orders FROM shoppers s LEFT JOIN l USING (shopper_id)
+"""
+
+
 def order_shopper_right_join(spark: SparkSession, root: str) -> DataFrame:
     """Every shopper with each of their orders; shoppers without orders get one null row."""
     orders = _orders(spark, root, "shopper_id", "total")

@@ -74,6 +74,14 @@ def user_task_report(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("tasks", F.array().cast("array<string>")).alias("tasks")))
 
 
+USER_TASK_REPORT_SQL = f"""
+WITH p AS ({PENDING_TASKS_SQL}),
+l AS (SELECT user_id, list(task ORDER BY position) AS tasks FROM p GROUP BY user_id)
+SELECT s.student_id, s.name, s.email, coalesce(l.tasks, []::VARCHAR[]) AS tasks
+FROM students s LEFT JOIN l ON l.user_id = s.student_id
+"""
+
+
 def entity_key_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every stored key: ``usuario:<id>`` per student, ``tareas:<id>`` per
     user with a non-empty task list."""

@@ -34,7 +34,8 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # results here hold structs, not maps: compare field values in order
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
