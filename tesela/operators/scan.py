@@ -4,7 +4,7 @@ table, into one task.
 A window such as ``sum(x) over (partition by user order by seq)`` sends every
 row of a user to one task, and with no partition at all it sends the whole
 table to one task.  Here the ordering key is cut into contiguous chunks
-(``floor(order / chunk_width)`` by default):
+(ranges of the order key sized to hold a bounded number of rows by default):
 
 1. inside each ``(by, chunk)`` slice a small window computes the local running
    value;
@@ -27,16 +27,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_WIDTH = 1 << 14
+# A chunk holds about this many rows; the number of chunks is capped so the
+# scan over chunk summaries stays small at any input size.
+ROWS_PER_CHUNK = 1 << 14
+MAX_CHUNKS = 1 << 20
 
 _HOW = ("sum", "min", "max", "last", "count")
 
 
-def chunk_of(order: str, width: int = DEFAULT_CHUNK_WIDTH) -> Column:
-    """Default chunk: consecutive ranges of a numeric ordering key."""
+def chunk_of(order: str, width: int) -> Column:
+    """Chunks of a fixed width along a numeric ordering key."""
     return F.floor(F.col(order) / F.lit(width))
 
 
+def sized_chunks(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
+    """Chunks along a numeric ordering key holding about ``rows_per_chunk`` rows
+    each (at most ``MAX_CHUNKS`` chunks), from the key's range and the row
+    count: one small aggregate, used as a scalar subquery."""
+    stats = df.agg(F.struct(
+        F.min(order).cast("double").alias("lo"),
+        (F.max(order) - F.min(order) + F.lit(1)).cast("double").alias("span"),
+        F.least(F.lit(float(MAX_CHUNKS)),
+                F.greatest(F.lit(1.0), F.count(F.lit(1)) / F.lit(float(rows_per_chunk)))).alias("chunks"))).scalar()
+    return F.floor((F.col(order).cast("double") - stats["lo"]) * stats["chunks"] / stats["span"])
+
+
 def prefix_scan(
     df: DataFrame,
     value: str | None,
@@ -75,7 +90,7 @@ def prefix_scans(
     aggregate and one join, whichever direction each runs in.
     """
     by = list(by)
-    chunk = chunk if chunk is not None else chunk_of(order)
+    chunk = chunk if chunk is not None else sized_chunks(df, order)
     ck = "_scan_chunk"
     base = df.withColumn(ck, chunk)
     locals_, summaries, carries, results = {}, [], [], {}
@@ -127,14 +142,17 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order: str, by: Sequence[st
                  chunk: Column | None = None) -> DataFrame:
     """Replace nulls in ``cols`` by the last earlier non-null value along ``order``.
 
-    Leading nulls stay null.  Works over the whole table when ``by`` is empty
-    without moving it into one task.
+    Leading nulls stay null.  All columns are filled in one scan pass, and
+    the whole table is never moved into one task when ``by`` is empty.
     """
-    out = df
-    for c in cols:
-        out = prefix_scan(out, c, "last", order, f"_ff_{c}", by=by, chunk=chunk)
-        out = out.withColumn(c, F.col(f"_ff_{c}")).drop(f"_ff_{c}")
-    return out
+    specs = [(c, "last", f"_ff_{c}", True) for c in cols]
+    out = prefix_scans(df, specs, order, by=by, chunk=chunk)
+    return out.withColumns({c: F.col(f"_ff_{c}") for c in cols}).drop(*[f"_ff_{c}" for c in cols])
+
+
+def with_chunks(df: DataFrame, order: str, name: str = "_chunk") -> DataFrame:
+    """Add a sized chunk column once, for a chain of scans over the same order."""
+    return df.withColumn(name, sized_chunks(df, order))
 
 
 def row_position(df: DataFrame, order: str, out: str = "position", by: Sequence[str] = (),

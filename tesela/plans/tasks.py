@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.operators.relational import once_per_key
-from tesela.operators.scan import prefix_scan, prefix_scans
+from tesela.operators.scan import prefix_scan, prefix_scans, with_chunks
 from tesela.sources.tables import read_table
 
 
@@ -27,9 +27,10 @@ def stack_survivors(ops: DataFrame, key: str = "user_id", seq: str = "seq", op:
     ``key, position, item, seq`` with position 1 for the top of the stack.
     """
     step = F.when(F.col(op) == "push", F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
-    s = prefix_scan(ops.withColumn("_d", step), "_d", "sum", seq, "_s", by=[key])
+    ops = with_chunks(ops.withColumn("_d", step), seq)
+    s = prefix_scan(ops, "_d", "sum", seq, "_s", by=[key], chunk=F.col("_chunk"))
     s = prefix_scans(s, [("_s", "min", "_pmin", True, False), ("_s", "min", "_later_min", False, True)],
-                     seq, by=[key])
+                     seq, by=[key], chunk=F.col("_chunk"))
     s = s.withColumn("_height", F.col("_s") - F.least(F.lit(0).cast("bigint"), F.col("_pmin")))
     final = s.groupBy(key).agg(F.max_by("_height", seq).alias("_top"))
     survivors = s.where((F.col(op) == "push")

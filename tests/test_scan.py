@@ -69,6 +69,18 @@ def test_global_forward_fill_keeps_leading_nulls(spark):
     assert [r["d"] for r in got] == [None, None, 1.0, 1.0, 1.0, 2.5, 2.5]
 
 
+def test_default_chunks_follow_the_data(spark):
+    # sparse, widely spread keys with a dense cluster: sized chunks still give a sequential result
+    keys = [10_000_000_000 + i * 1_000_003 for i in range(300)] + list(range(5_000_000, 5_000_400))
+    df = spark.createDataFrame([(k, 1) for k in keys], "o long, v int")
+    from tesela.operators import scan
+    got = scan.prefix_scan(df, "v", "sum", "o", "s")
+    want = {k: i + 1 for i, k in enumerate(sorted(keys))}
+    assert all(r["s"] == want[r["o"]] for r in got.collect())
+    small = scan.prefix_scans(df, [("v", "count", "c", True)], "o")
+    assert small.agg(F.max("c")).first()[0] == len(keys)
+
+
 def test_scan_plan_has_no_unpartitioned_window_over_rows(spark):
     df = spark.range(100).withColumn("v", F.col("id") % 5)
     plan = prefix_scan(df, "v", "sum", "id", "s")._jdf.queryExecution().executedPlan().toString()
