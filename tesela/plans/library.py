@@ -145,3 +145,17 @@ LIBRARY_FIND_FIRST_BOOK_SQL = """
 SELECT book_id, title, author FROM books WHERE title = (SELECT max_by(title, book_id) FROM books)
 ORDER BY book_id LIMIT 1
 """
+
+
+def loan_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan status: loans, loans still out (no return date), total and mean fine."""
+    return (read_table(spark, root, "loans").groupBy("status")
+            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("returned_date").isNull()).alias("open_loans"),
+                 F.sum("fine").alias("total_fine"), F.avg("fine").alias("avg_fine")))
+
+
+LOAN_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS loans, count(*) FILTER (WHERE returned_date IS NULL) AS open_loans,
+       sum(fine) AS total_fine, avg(fine) AS avg_fine
+FROM loans GROUP BY status
+"""

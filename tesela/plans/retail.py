@@ -865,3 +865,20 @@ def append_by_name(target: DataFrame, batch: DataFrame) -> DataFrame:
          batch.schema[c].dataType.simpleString() == "string" else F.col(c).cast(types[c])).alias(c)
         for c in batch.columns])
     return target.unionByName(cast, allowMissingColumns=True)
+
+
+def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per order state, with typed status text unified; text
+    that names no state forms the null group."""
+    o = _orders(spark, root, "status", "total").withColumn("status", canonical_status(F.col("status")))
+    return o.groupBy("status").agg(F.count(F.lit(1)).alias("orders"), exact_sum("total").alias("revenue"))
+
+
+ORDER_STATUS_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, status, total FROM purchase_orders)
+SELECT CASE lower(trim(regexp_replace(status, '\\s+', ' ', 'g')))
+    WHEN 'pendiente' THEN 'Pendiente' WHEN 'enviado' THEN 'Enviado'
+    WHEN 'completado' THEN 'Completado' WHEN 'cancelado' THEN 'Cancelado' END AS status,
+  count(*) AS orders, sum(total::DECIMAL(38,10))::DOUBLE AS revenue
+FROM o GROUP BY 1
+"""

@@ -26,8 +26,8 @@ PROGRESS_SCHEMA = "user_id BIGINT, max_seq BIGINT"
 LOG_SCHEMA = "seq BIGINT, user_id BIGINT, op STRING, task STRING"
 
 
-def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch: DataFrame
-                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch: DataFrame,
+                   has_history: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply a batch of commands; returns (new log rows, stacks, progress).
 
     The new commands are materialized once (they feed every branch), and the
@@ -46,7 +46,7 @@ def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch
         .unionByName(fresh.join(in_order, "user_id", "left_semi")))
     kept = stacks.join(per_user.select("user_id"), "user_id", "left_anti")
     new_stacks = kept.unionByName(fast)
-    if late.limit(1).count():
+    if has_history and late.limit(1).count():
         new_stacks = new_stacks.unionByName(
             stack_survivors(log.unionByName(fresh).join(late, "user_id", "left_semi")))
     new_progress = (progress.unionByName(per_user.select("user_id", F.col("_last").alias("max_seq")))
@@ -70,7 +70,8 @@ def run_task_stream(spark: SparkSession, source: str, checkpoint: str, state: st
             if v < batch_id:
                 log = log.unionByName(log_t.read(v))
         fresh, new_stacks, new_progress = merge_commands(
-            before(stacks_t, batch_id, STACK_SCHEMA), before(progress_t, batch_id, PROGRESS_SCHEMA), log, batch)
+            before(stacks_t, batch_id, STACK_SCHEMA), before(progress_t, batch_id, PROGRESS_SCHEMA), log, batch,
+            has_history=progress_t.latest_before(batch_id) is not None)
         log_t.write(fresh, batch_id)
         progress_t.write(new_progress, batch_id)
         stacks_t.write(new_stacks, batch_id)
