@@ -29,7 +29,7 @@ from tesela.functions.dates import parse_loose_date
 from tesela.functions.numeric import exact_mean
 from tesela.operators.relational import once_per_key
 from tesela.operators.scan import prefix_scans
-from tesela.session import scratch_path
+from tesela.session import materialize, scratch_path
 from tesela.sources.tables import read_table
 
 PRODUCT_COLUMNS = ["product_id", "name", "category", "price", "stock", "brand", "tags", "added_on", "active"]
@@ -284,7 +284,9 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def catalogue_apply_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the catalogue and write the next snapshot to a new folder."""
-    nxt = merge_changes(_products(spark, root), distinct_changes(read_table(spark, root, "product_changes")))
+    # the de-duplicated feed is read by four branches of the merge; shuffle it once
+    changes = materialize(distinct_changes(read_table(spark, root, "product_changes")))
+    nxt = merge_changes(_products(spark, root), changes)
     out = out or scratch_path(spark, "catalogue_snapshot")
     nxt.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -388,7 +390,8 @@ def change_effects(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def catalogue_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matched, modified and upserted counts per change kind."""
-    effects = change_effects(_products(spark, root), distinct_changes(read_table(spark, root, "product_changes")))
+    changes = materialize(distinct_changes(read_table(spark, root, "product_changes")))
+    effects = change_effects(_products(spark, root), changes)
     return effects.groupBy("op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("matched").alias("matched"),
         F.count_if("modified").alias("modified"), F.count_if("upserted").alias("upserted"))

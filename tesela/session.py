@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (runtime re-planning,
 # partition coalescing, skew-join splitting), UTC session time, no web UI.
@@ -58,3 +58,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it from there.
+
+    For inputs that several branches of one job read: each branch would
+    otherwise recompute (and re-shuffle) it.  The copy lives in the cluster's
+    checkpoint folder, so it survives the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -37,3 +37,19 @@ def test_global_fill_has_no_single_partition_window_over_rows(spark):
     p = plan(retail.order_discount_fill_forward(spark, data_dir("sf0.001")))
     # the only unpartitioned window runs over chunk summaries, after an aggregate
     assert "Window [last(discount" in p
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    root = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((sorted(retail.top_product_per_city(spark, root).collect()),
+                            sorted(retail.order_category_summary(spark, root).collect()),
+                            sorted(retail.order_discount_fill_forward(spark, root).collect()),
+                            sorted(tasks.pending_tasks(spark, root).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
