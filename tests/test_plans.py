@@ -46,10 +46,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     try:
         for n in ("3", "17"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append((sorted(retail.top_product_per_city(spark, root).collect()),
-                            sorted(retail.order_category_summary(spark, root).collect()),
-                            sorted(retail.order_discount_fill_forward(spark, root).collect()),
-                            sorted(tasks.pending_tasks(spark, root).collect())))
+            results.append([sorted(map(str, df.collect())) for df in (
+                retail.top_product_per_city(spark, root), retail.order_category_summary(spark, root),
+                retail.order_discount_fill_forward(spark, root), tasks.pending_tasks(spark, root))])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
