@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -48,3 +48,19 @@ def first_word(col: Column | str) -> Column:
     """Text up to the first white space, ignoring leading white space."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract(c, r"^\s*(\S+)", 1)
+
+
+def with_canonical(df: DataFrame, col: str, out: str, key=None) -> DataFrame:
+    """Add ``out``, the canonical form of text column ``col``.
+
+    The normalization runs once per distinct value: the distinct values are
+    collected map-side, normalized, and joined back on the exact text.  Typed
+    values (cities, team names, product kinds) repeat heavily, so the Python
+    work follows the number of spellings, not the number of rows; adaptive
+    execution broadcasts the small value table when its measured size allows.
+    ``key`` replaces :func:`canonical` when another normalization is wanted.
+    """
+    make = key or canonical
+    values = df.select(F.col(col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    mapping = values.select("_text", make(F.col("_text")).alias(out))
+    return df.join(mapping, df[col] == mapping["_text"], "left").drop("_text")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.functions.text import canonical
+from tesela.functions.text import canonical, with_canonical
 from tesela.operators.relational import once_per_key, top_k
 from tesela.operators.scan import prefix_scan
 from tesela.session import scratch_path
@@ -172,7 +172,8 @@ LEFT JOIN t ON t.k = lower(trim(regexp_replace(nfc_normalize(p.team), '\\s+', '
 def transfer_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of team in the player log, by date."""
     p = once_per_key(read_table(spark, root, "players"), "seq", ["player_id", "updated_at", "team"])
-    p = p.withColumn("_t", F.struct(F.col("team").alias("text"), canonical("team").alias("key")))
+    p = with_canonical(p, "team", "_key").withColumn("_t", F.struct(F.col("team").alias("text"),
+                                                                    F.col("_key").alias("key")))
     prev = prefix_scan(p, "_t", "last", "seq", "_prev", by=["player_id"], inclusive=False)
     moved = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.key") != F.col("_t.key")))
     return (moved.select("player_id", "seq", "updated_at", F.col("_prev.text").alias("from_team"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.numeric import exact_mean
-from tesela.functions.text import canonical
+from tesela.functions.text import with_canonical
 from tesela.operators import aggregates
 from tesela.session import scratch_path
 from tesela.sources.schemas import schema_of
@@ -80,7 +80,8 @@ FROM books GROUP BY 1
 
 def library_students_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Per unified city: students, mean age rounded half to even, distinct degrees and names."""
-    return (read_table(spark, root, "students").groupBy(canonical("city").alias("city"))
+    students = read_table(spark, root, "students").withColumnRenamed("city", "_raw_city")
+    return (with_canonical(students, "_raw_city", "city").groupBy("city")
             .agg(F.count(F.lit(1)).alias("total_students"),
                  F.bround(F.avg("age"), 0).cast("double").alias("avg_age"),
                  F.sort_array(F.collect_set("degree")).alias("degrees"),

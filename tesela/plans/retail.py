@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.dates import day_month_year_text, year_month_text
 from tesela.functions.numeric import EXACT_SUM_TYPE, exact_mean, exact_sum, floor_double, round_half_even
-from tesela.functions.text import canonical, first_word, nfc
+from tesela.functions.text import canonical, first_word, nfc, with_canonical
 from tesela.operators import aggregates, cleaning, relational
 from tesela.operators.relational import once_per_key, top_k, top_n_per_group
 from tesela.operators.scan import forward_fill
@@ -39,6 +39,12 @@ def _shoppers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shoppers")
 
 
+def _shopper_cities(spark: SparkSession, root: str) -> DataFrame:
+    """``shopper_id, city`` with the city in canonical form."""
+    shoppers = _shoppers(spark, root).select("shopper_id", F.col("city").alias("_raw_city"))
+    return with_canonical(shoppers, "_raw_city", "city").select("shopper_id", "city")
+
+
 def canonical_text(value: str) -> str:
     """Python twin of :func:`tesela.functions.text.canonical` for parameters."""
     return " ".join(unicodedata.normalize("NFC", value).split()).lower()
@@ -50,7 +56,7 @@ def top_product_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling product of each shopper city, by units; ties to the smaller id."""
     orders = _orders(spark, root, "shopper_id", "product_id", "quantity").where(F.col("quantity").isNotNull())
     per_shopper = orders.groupBy("shopper_id", "product_id").agg(F.sum("quantity").alias("units"))
-    cities = _shoppers(spark, root).select("shopper_id", canonical("city").alias("city"))
+    cities = _shopper_cities(spark, root)
     per_city = (per_shopper.join(cities, "shopper_id")
                 .groupBy("city", "product_id").agg(F.sum("units").alias("units")))
     best = top_n_per_group(per_city, ["city"], [F.desc("units"), F.asc("product_id")], 1)
@@ -462,11 +468,13 @@ PRODUCT_TYPE_DEFAULT = "Otros"
 
 def product_type_by_first_word(spark: SparkSession, root: str) -> DataFrame:
     """Classify each order's product text by its first word only."""
-    word = F.lower(nfc(first_word("product")))
     label = F.lit(PRODUCT_TYPE_DEFAULT)
     for kind, words in reversed(list(PRODUCT_TYPE_WORDS.items())):
-        label = F.when(word.isin(words), F.lit(kind)).otherwise(label)
-    return _orders(spark, root, "product").select("order_id", label.alias("product_type"))
+        label = F.when(F.col("_word").isin(words), F.lit(kind)).otherwise(label)
+    orders = _orders(spark, root, "product").withColumn("_first", first_word("product"))
+    # the first word is normalized once per distinct word, not once per order line
+    typed = with_canonical(orders, "_first", "_word", key=lambda c: F.lower(nfc(c)))
+    return typed.select("order_id", label.alias("product_type"))
 
 
 PRODUCT_TYPE_BY_FIRST_WORD_SQL = """
@@ -590,8 +598,7 @@ def inject_order_nulls(spark: SparkSession, root: str, rate: float = 0.2, seed:
 
 def shoppers_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Shoppers per city, with city spellings unified."""
-    return (_shoppers(spark, root).groupBy(canonical("city").alias("city"))
-            .agg(F.count(F.lit(1)).alias("shoppers")))
+    return _shopper_cities(spark, root).groupBy("city").agg(F.count(F.lit(1)).alias("shoppers"))
 
 
 SHOPPERS_PER_CITY_SQL = """
@@ -604,7 +611,7 @@ def order_city_counts(spark: SparkSession, root: str) -> DataFrame:
     """Orders per shopper city; orders without a known shopper form the null city."""
     per_shopper = (_orders(spark, root, "shopper_id").groupBy("shopper_id")
                    .agg(F.count(F.lit(1)).alias("orders")))
-    cities = _shoppers(spark, root).select("shopper_id", canonical("city").alias("city"))
+    cities = _shopper_cities(spark, root)
     return (per_shopper.join(cities, "shopper_id", "left")
             .groupBy("city").agg(F.sum("orders").alias("orders"))
             .orderBy(F.desc("orders"), F.asc("city")))
@@ -624,8 +631,8 @@ def city_big_orders(spark: SparkSession, root: str, city: str = "Barcelona",
     po = read_table(spark, root, "purchase_orders").where(
         (F.col("total") > F.lit(threshold)) & F.col("quantity").isNotNull())
     orders = once_per_key(po, "order_id", ["shopper_id", "total"])
-    local = (_shoppers(spark, root).where(canonical("city") == F.lit(canonical_text(city)))
-             .select("shopper_id", "name"))
+    local = (_shopper_cities(spark, root).where(F.col("city") == F.lit(canonical_text(city)))
+             .join(_shoppers(spark, root).select("shopper_id", "name"), "shopper_id"))
     return orders.join(local, "shopper_id").select("order_id", "shopper_id", "name", "total")
 
 
@@ -745,7 +752,7 @@ def catalogue_city_sales(spark: SparkSession, root: str) -> DataFrame:
     per_shopper = (_orders(spark, root, "shopper_id", "quantity", "total").groupBy("shopper_id")
                    .agg(F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("sales"),
                         F.sum("quantity").alias("units"), F.count("total").alias("n")))
-    cities = _shoppers(spark, root).select("shopper_id", canonical("city").alias("city"))
+    cities = _shopper_cities(spark, root)
     per_city = (per_shopper.join(cities, "shopper_id").groupBy("city")
                 .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("n").alias("n")))
     return (per_city.select("city", F.col("sales").cast("double").alias("total_sales"), "units",

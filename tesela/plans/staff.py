@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.numeric import exact_mean
-from tesela.functions.text import canonical
+from tesela.functions.text import with_canonical
 from tesela.operators import aggregates
 from tesela.session import scratch_path
 from tesela.sources import csv_files
@@ -125,12 +125,12 @@ SELECT 'salary', count(salary), avg(salary), stddev_samp(salary), min(salary), m
 def employee_flags(spark: SparkSession, root: str, department: str = "Ventas",
                    salary_above: float = 45000.0, city: str = "madrid") -> DataFrame:
     """The roster's four filter views as boolean columns."""
-    e = read_table(spark, root, "employees")
+    e = with_canonical(read_table(spark, root, "employees"), "city", "_city_key")
     return e.select(
         "emp_id",
         F.coalesce(F.col("department") == F.lit(department), F.lit(False)).alias("in_sales"),
         F.coalesce(F.col("salary") > F.lit(salary_above), F.lit(False)).alias("high_salary"),
-        F.coalesce(canonical("city") == F.lit(city), F.lit(False)).alias("in_madrid"),
+        F.coalesce(F.col("_city_key") == F.lit(city), F.lit(False)).alias("in_madrid"),
         F.col("active").alias("is_active"))
 
 
