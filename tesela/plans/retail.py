@@ -802,7 +802,7 @@ def ingest_orders(spark: SparkSession, source: str, out: str) -> DataFrame:
     checked = (one.withColumn("reason", reason)
                .withColumn("status", F.when(F.col("reason").isNull(), F.col("_status")).otherwise(F.col("status")))
                .withColumn("kind", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))))
-    checked.select(*ORDER_COLUMNS, "reason", "kind").write.mode("overwrite").partitionBy("kind").parquet(out)
+    checked.select(*ORDER_COLUMNS, "reason", "kind").write.mode("errorifexists").partitionBy("kind").parquet(out)
     return spark.read.schema(SCHEMAS["purchase_orders"]).parquet(f"{out}/kind=clean")
 
 
@@ -846,7 +846,7 @@ def shopper_cleaning(spark: SparkSession, root: str, out: str | None = None) ->
     from tesela.session import scratch_path
     out = out or scratch_path(spark, "shopper_cleaning")
     clean_shoppers(_shoppers(spark, root), read_table(spark, root, "purchase_orders")) \
-        .write.mode("overwrite").parquet(out)
+        .write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tesela.functions.text import canonical
 from tesela.plans.league import DRAW_POINTS, WIN_POINTS
 from tesela.streaming.sources import table_stream
+from tesela.streaming.versioned import VersionedTable
 
 
 def team_points_stream(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -39,14 +40,21 @@ def publish_table(points: DataFrame, teams: DataFrame) -> DataFrame:
             .select("team_id", "name", F.coalesce("points", F.lit(0).cast("bigint")).alias("points")))
 
 
+def published_table(spark: SparkSession, out: str) -> DataFrame:
+    """The table published after the latest batch."""
+    return VersionedTable(spark, out).latest()
+
+
 def run_standings_stream(spark: SparkSession, source: str, teams: DataFrame, checkpoint: str, out: str,
                          files_per_batch: int | None = None) -> None:
     """Process every match file available now, publishing the table to ``out``
     after each batch; a later call resumes from ``checkpoint``."""
     points = team_points_stream(table_stream(spark, source, "matches", files_per_batch), teams)
 
+    published = VersionedTable(spark, out)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, teams).write.mode("overwrite").parquet(out)
+        published.write(publish_table(batch, teams), batch_id)
 
     q = (points.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -62,5 +70,5 @@ def league_standings_stream(spark: SparkSession, root: str, checkpoint: str | No
     out = out or scratch_path(spark, "standings_stream")
     teams = read_table(spark, root, "teams")
     run_standings_stream(spark, root, teams, checkpoint, out)
-    return (spark.read.parquet(out)
+    return (published_table(spark, out)
             .orderBy(F.desc("points"), F.col("team_id").cast("string").desc()))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.numeric import EXACT_SUM_TYPE
 from tesela.streaming.sources import table_stream
+from tesela.streaming.versioned import VersionedTable
 
 
 def month_totals_stream(lines: DataFrame) -> DataFrame:
@@ -23,13 +24,20 @@ def month_totals_stream(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("_rev")))
 
 
+def published_table(spark: SparkSession, out: str) -> DataFrame:
+    """The table published after the latest batch."""
+    return VersionedTable(spark, out).latest()
+
+
 def run_month_totals_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
                             files_per_batch: int | None = None) -> None:
     totals = month_totals_stream(table_stream(spark, source, "purchase_orders", files_per_batch))
 
+    published = VersionedTable(spark, out)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("year", "month", "orders", F.col("_rev").cast("double").alias("revenue"))
-         .write.mode("overwrite").parquet(out))
+        published.write(batch.select("year", "month", "orders", F.col("_rev").cast("double").alias("revenue")),
+                        batch_id)
 
     q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -43,7 +51,7 @@ def order_month_totals_stream(spark: SparkSession, root: str, checkpoint: str |
     checkpoint = checkpoint or scratch_path(spark, "month_totals_ckpt")
     out = out or scratch_path(spark, "month_totals")
     run_month_totals_stream(spark, root, checkpoint, out)
-    return spark.read.parquet(out)
+    return published_table(spark, out)
 
 
 ORDER_MONTH_TOTALS_STREAM_SQL = """

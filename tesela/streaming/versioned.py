@@ -1,13 +1,17 @@
-"""Tables written once per micro-batch, so a re-run batch replaces its own
-version and never applies twice.
+"""Tables written once per micro-batch, so a re-run batch never applies twice.
 
 Structured Streaming may run a ``foreachBatch`` batch again after a failure,
 with the same batch id.  Each batch therefore reads the newest version
-written by an earlier batch and writes version ``batch_id`` in full.
+written by an earlier batch and writes version ``batch_id`` in full, into a
+folder of its own for every attempt.  Nothing is overwritten or deleted: an
+interrupted attempt leaves a folder without Spark's ``_SUCCESS`` marker,
+which readers ignore, and repeated attempts of one batch hold equal data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -23,32 +27,35 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Completed versions, oldest first."""
+    def _completed(self) -> dict[int, str]:
+        """Completed attempts: version -> folder (any completed attempt will do)."""
         path, fs = self._fs()
         if not fs.exists(path):
-            return []
+            return {}
         jvm = self.spark.sparkContext._jvm
-        found = []
+        found = {}
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith(VERSION_PREFIX) and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(found)
+                version = int(name[len(VERSION_PREFIX):].split("_")[0])
+                found.setdefault(version, f"{self.root}/{name}")
+        return found
+
+    def versions(self) -> list[int]:
+        """Completed versions, oldest first."""
+        return sorted(self._completed())
 
     def latest_before(self, version: int) -> int | None:
         earlier = [v for v in self.versions() if v < version]
         return earlier[-1] if earlier else None
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:012d}"
-
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version))
+        return self.spark.read.parquet(self._completed()[version])
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        attempt = f"{self.root}/{VERSION_PREFIX}{version:012d}_{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(attempt)
 
     def latest(self) -> DataFrame | None:
         v = self.versions()

@@ -61,7 +61,7 @@ def test_league_stream_resumes(spark, scratch, scale):
     release(paths, folder, PARTS)
     league_stream.run_standings_stream(spark, scratch, teams, ckpt, out, files_per_batch=1)
     want = league.league_standings(spark, root, out=f"{scratch}/batch")
-    assert not compare_rows(*rows_of(spark.read.parquet(out)), *rows_of(want))
+    assert not compare_rows(*rows_of(league_stream.published_table(spark, out)), *rows_of(want))
 
 
 def test_task_stream_resumes(spark, scratch):
@@ -87,7 +87,7 @@ def test_month_totals_stream_resumes(spark, scratch):
     release(paths, folder, PARTS)
     orders_stream.run_month_totals_stream(spark, scratch, ckpt, out, files_per_batch=1)
     from oracle import compare
-    assert not compare(spark.read.parquet(out), root, orders_stream.ORDER_MONTH_TOTALS_STREAM_SQL)
+    assert not compare(orders_stream.published_table(spark, out), root, orders_stream.ORDER_MONTH_TOTALS_STREAM_SQL)
 
 
 def test_catalogue_stream_resumes(spark, scratch):
