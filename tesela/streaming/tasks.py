@@ -30,11 +30,10 @@ def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch
                    has_history: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply a batch of commands; returns (new log rows, stacks, progress).
 
-    The new commands are materialized once (they feed every branch), and the
-    rebuild from history runs only when some user received a late command.
+    The rebuild from history runs only when some user received a late command.
     """
     fresh = (batch.select("seq", "user_id", "op", "task").dropDuplicates(["seq"])
-             .join(log.select("seq"), "seq", "left_anti")).persist()
+             .join(log.select("seq"), "seq", "left_anti"))
     per_user = (fresh.groupBy("user_id").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
                 .join(progress, "user_id", "left")
                 .withColumn("_late", F.col("max_seq").isNotNull() & (F.col("_first") < F.col("max_seq"))))
@@ -75,7 +74,6 @@ def run_task_stream(spark: SparkSession, source: str, checkpoint: str, state: st
         log_t.write(fresh, batch_id)
         progress_t.write(new_progress, batch_id)
         stacks_t.write(new_stacks, batch_id)
-        fresh.unpersist()
 
     q = (table_stream(spark, source, "task_ops", files_per_batch).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
