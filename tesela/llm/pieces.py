@@ -2,10 +2,9 @@
 
 A merge-type vocabulary joins the best-scoring pair of neighbours first.  With
 dropout, a keyed hash decides for every candidate merge whether it is skipped
-when its turn comes, so that the same text gets varied segmentations: another
-one for each seed, and for each of several variants that documents are dealt
-to.  The same seed always gives the same pieces, and every segmentation
-decodes to the original text.
+when its turn comes.  Each seed gives another segmentation of the same words,
+so a new seed for every epoch shows a model varied pieces; the same seed always
+gives the same ones.  Every segmentation decodes to the original text.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from tesela.llm.corpus import narrow
 from tesela.sources.tables import read_table
 
 DROPOUT = 0.1
-VARIANTS = 2
 CACHED_UNITS = 900_000
 SPACE = "▁"  # stands for a space in pieces
 LITERAL = "\ud800"  # no text can hold this code, so it stands for a "▁" of the text itself
@@ -59,15 +57,15 @@ class PieceModel:
         self.spelling = str.maketrans({" ": SPACE, SPACE: LITERAL})
         self.limit = int(dropout * (1 << 32))
         self.seed = seed
-        self.units: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self.units: dict[str, bytes] = {}
 
-    def _segment(self, unit: str, variant: int) -> bytes:
+    def _segment(self, unit: str) -> bytes:
         """Piece ids of one unit as 32-bit integers."""
         # A character that itself means a space in pieces is spelled in bytes.
         symbols: list[str] = [*unit.translate(self.spelling)]
         n, ranks, limit = len(symbols), self.ranks, self.limit
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        key = xxhash.xxh64_intdigest(unit.encode("utf-8", "replace"), self.seed) + variant
+        key = xxhash.xxh64_intdigest(unit.encode("utf-8", "replace"), self.seed)
         agenda = [(ranks[pair], i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in ranks]
         heapify(agenda)
         while agenda:
@@ -93,15 +91,15 @@ class PieceModel:
                 out.extend(self.fallback[b] for b in symbol.replace(LITERAL, SPACE).encode("utf-8", "replace"))
         return np.array(out, "<i4").tobytes()
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; none if it is empty.  Each different unit is segmented once."""
         if not text:
             return np.zeros(0, np.int32)
-        units, known = UNIT.findall(" " + text), self.units[variant % VARIANTS]
-        if len(known) > CACHED_UNITS // VARIANTS:
+        units, known = UNIT.findall(" " + text), self.units
+        if len(known) > CACHED_UNITS:
             known.clear()
         for unit in set(units).difference(known):
-            known[unit] = self._segment(unit, variant % VARIANTS)
+            known[unit] = self._segment(unit)
         return np.frombuffer(b"".join(map(known.__getitem__, units)), "<i4")
 
     def decode(self, pieces: np.ndarray) -> str:
@@ -116,12 +114,11 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     """For each row: key, n_pieces, pieces (ids) and lossless (they decode to the text).
 
     ``model`` is the path of a SentencePiece model file of merge type.  Null
-    and empty texts have no pieces.  A document's variant follows from its key.
+    and empty texts have no pieces.
     """
     with open(model, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), dropout, seed))
-    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"),
-                       F.pmod(F.xxhash64(docs[key]), F.lit(VARIANTS)).cast("int").alias("variant"))
+    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = hash(shared.value)
@@ -130,7 +127,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                found = [pieces.encode(t, v) for t, v in zip(texts, part.column(2).to_pylist())]
+                found = [pieces.encode(t) for t in texts]
                 ends = np.cumsum([0, *map(len, found)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(ends)),
