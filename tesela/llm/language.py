@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.automaton import Automaton, by_length, compile_models, count_grams
-from tesela.llm.corpus import class_sample, fold, narrow
+from tesela.llm.corpus import fold, labelled_texts, narrow
 from tesela.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -48,10 +48,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
     Rows without text or language teach nothing.  The sample is the only data
     that reaches the driver, and its size does not depend on the table's.
     """
-    rows = narrow(docs.where(docs[text].isNotNull()), key, text, lang)
-    sample = class_sample(rows, lang, key, per_language).select(lang, text).toPandas()
+    sample = labelled_texts(docs, docs, lang, per_language, key, text).toPandas()
     texts: dict[str, list[bytes]] = {}
-    for name, body in zip(sample[lang], sample[text]):
+    for name, body in zip(sample["label"], sample["text"]):
         if LETTER.search(body):
             texts.setdefault(name, []).append(_letters(body))
     languages = sorted(texts)
