@@ -34,16 +34,17 @@ LOW = np.uint64(31)    # coder states lie between 2**LOW and 2**(LOW + 32)
 LANES = 4096
 BLOCK_IDS = 1 << 20
 CHECKPOINT_STEPS = 128
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 DOUBLE_SPACE = re.compile(r"\s\s")
 
 
 class WordTokenizer:
     """Encodes whole texts, asking the tokenizer only once for each different word.
 
-    Byte-level tokenizers split texts in front of single spaces before they
-    merge anything, so a text's ids are those of its words, each with the
-    space before it.  Texts with white space in a row are encoded as a whole.
+    Byte-level tokenizers split texts in front of single spaces and line breaks
+    before they merge anything, so a text's ids are those of its words, each
+    with the space or break before it.  Texts with white space in a row are
+    encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -61,12 +62,12 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if DOUBLE_SPACE.search(text):
             return self._ids([text])[0]
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         if new := set(words).difference(self.words):
             new = list(new)
-            self.words.update(zip(new, self._ids([f" {word}" for word in new])))
+            self.words.update(zip(new, self._ids([word if word[:1] == "\n" else f" {word}" for word in new])))
         start = self._ids([first])[0] if first else b""
         return start + b"".join(map(self.words.__getitem__, words))
 
