@@ -120,7 +120,7 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
     symbols = np.full(256, min(len(seen), 255), np.uint8)  # one column stands for every byte never seen
     symbols[seen] = np.arange(len(seen))
     width = len(seen) + (unseen > 0)
-    lower = np.full((1, width, models), 1 / 256)  # below the empty context all bytes are alike
+    lower = np.full((1, width, models), 1 / 256, np.float32)  # below the empty context all bytes are alike
     known, base = np.zeros(1, np.int64), 0
     states, arcs = [], []
     for length, (grams, n) in enumerate(tables):
@@ -135,10 +135,10 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
             break
         suffix, parent, size = spot[kept], parent[kept], np.maximum(total + kinds, 1)
         escape = np.where(total > 0, kinds / size, 1.0)[kept]
-        table = lower[suffix] * escape[:, None, :]
+        table = lower[suffix] * escape[:, None, :].astype(np.float32)
         own = kept[of]
         at = ((np.cumsum(kept) - 1)[of[own]], symbols[grams[own] & 255])
-        share = n[own] / size[of[own]]
+        share = (n[own] / size[of[own]]).astype(np.float32)
         table[at] = table[at] + share if interpolate else np.where(n[own] > 0, share, table[at])
         if length:
             # The arc of the shorter context now leads here instead of to this state's suffix.
@@ -149,5 +149,6 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
         states.append(table)
         base += len(table)
         known, lower = contexts[kept], table
-    weights = np.log(np.concatenate(states)).astype(np.float32).reshape(-1, models)
-    return Automaton(len(tables), symbols, width, np.concatenate(arcs).reshape(-1), weights)
+    weights = np.concatenate(states)
+    np.log(weights, out=weights)
+    return Automaton(len(tables), symbols, width, np.concatenate(arcs).reshape(-1), weights.reshape(-1, models))

@@ -24,7 +24,7 @@ from tesela.llm.corpus import fold, narrow
 from tesela.sources.tables import read_table
 
 ORDER = 6              # a byte is predicted from up to five bytes before it
-CONTEXT_SHARE = 1e-6   # contexts rarer than this share of all bytes do not become states
+CONTEXT_SHARE = 3e-6   # contexts rarer than this share of all bytes do not become states
 END_TOKEN = b""        # no word is empty
 
 
@@ -61,7 +61,7 @@ def learn_automaton(texts: DataFrame, text: str = "text", order: int = ORDER,
                .select("of.length", "of.gram", F.shiftright("of.gram", 8).alias("context"), "n"))
     total = shorter.where("length = 0").agg(F.sum("n").alias("all"))
     contexts = shorter.groupBy("length", "context").agg(F.sum("n").alias("context_n"))
-    kept = contexts.where(F.col("context_n") >= F.greatest(total.scalar() * context_share, F.lit(4)) )
+    kept = contexts.where(F.col("context_n") >= F.greatest(total.scalar() * context_share, F.lit(4)))
     rows = shorter.join(kept.select("length", "context"), ["length", "context"], "left_semi")
     found = rows.union(shorter.where("length = 0").select("length", "context", "gram", "n")).distinct().toPandas()
     tables = []
