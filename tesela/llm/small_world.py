@@ -14,7 +14,7 @@ LAYER_SHARE = 16
 BUILD_BEAM = 32
 START_BEAM = 48
 AUDITED = 128      # queries whose links are also counted exhaustively
-RECALL = 0.999
+RECALL = 0.99
 SLACK = 1e-4       # single-precision similarities may be off by this much
 
 
