@@ -24,7 +24,8 @@ from tesela.llm.corpus import fold, narrow
 from tesela.sources.tables import read_table
 
 ORDER = 6              # a byte is predicted from up to five bytes before it
-CONTEXT_SHARE = 3e-6   # contexts rarer than this share of all bytes do not become states
+CONTEXT_SHARE = 1e-5   # contexts rarer than this share of all bytes do not become states
+COUNTED_ROWS = 1000    # texts counted at once, to bound a task's memory
 END_TOKEN = b""        # no word is empty
 
 
@@ -44,9 +45,10 @@ def learn_automaton(texts: DataFrame, text: str = "text", order: int = ORDER,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            found, n = count_grams([_words(t) for t in batch.column(0).to_pylist()], order)
-            keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+            for at in range(0, batch.num_rows, COUNTED_ROWS):
+                found, n = count_grams([_words(t) for t in batch.column(0).slice(at, COUNTED_ROWS).to_pylist()], order)
+                keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
         for at in range(0, len(keys), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000]), pa.array(counts[at:at + 100_000])],
                                              ["gram", "n"])
