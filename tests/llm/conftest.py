@@ -1,0 +1,13 @@
+import tempfile
+
+import pytest
+
+from tesela.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    shared = tempfile.mkdtemp(prefix="tesela-llm-")
+    session = build_session("local[4]", 4, app_name="tesela-llm-tests", extra={"spark.checkpoint.dir": shared})
+    yield session
+    session.stop()
