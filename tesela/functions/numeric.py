@@ -15,8 +15,16 @@ def _c(col: Column | str) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column, identical on every run and partitioning."""
-    return F.sum(_c(col).cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a double column, identical on every run and partitioning.
+
+    NaN and infinity make the sum NaN or infinite, as in Spark's own ``sum``.
+    Values too large for the decimal type are added as doubles.
+    """
+    value = _c(col).cast("double")
+    fits = F.abs(value) < F.lit(1e20)  # NaN compares as larger than any number
+    total = F.sum(F.when(fits, value).cast(EXACT_SUM_TYPE)).cast("double")
+    others = F.sum(F.when(~fits, value))
+    return F.when(others.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + others)
 
 
 def exact_mean(col: Column | str) -> Column:

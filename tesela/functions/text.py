@@ -64,3 +64,8 @@ def with_canonical(df: DataFrame, col: str, out: str, key=None) -> DataFrame:
     values = df.select(F.col(col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
     mapping = values.select("_text", make(F.col("_text")).alias(out))
     return df.join(mapping, df[col] == mapping["_text"], "left").drop("_text")
+
+
+def canonical_text(value: str) -> str:
+    """Python twin of :func:`canonical` for parameters."""
+    return " ".join(unicodedata.normalize("NFC", value).split()).lower()

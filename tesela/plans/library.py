@@ -160,3 +160,25 @@ SELECT status, count(*) AS loans, count(*) FILTER (WHERE returned_date IS NULL)
        sum(fine) AS total_fine, avg(fine) AS avg_fine
 FROM loans GROUP BY status
 """
+
+
+def loan_overdue_report(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Loans due before ``as_of`` (today when None) and not returned, per degree of the student.
+
+    Loans without a known student make up the row with a null degree.
+    """
+    day = F.lit(as_of).cast("date") if as_of else F.current_date()
+    late = read_table(spark, root, "loans").where(
+        F.col("returned_date").isNull() & (F.expr("try_to_date(due_date, 'yyyy-MM-dd')") < day))
+    # Loans are counted per student first, so a student with very many takes one row in the join.
+    counted = late.groupBy("student_id").agg(F.count("*").alias("loans"), F.sum("fine").alias("fines"))
+    students = read_table(spark, root, "students").select("student_id", "degree")
+    return counted.join(students, "student_id", "left").groupBy("degree").agg(
+        F.sum("loans").alias("overdue_loans"), F.sum("fines").alias("total_fine"))
+
+
+LOAN_OVERDUE_REPORT_SQL = """
+SELECT degree, count(*) AS overdue_loans, sum(fine)::BIGINT AS total_fine
+FROM loans LEFT JOIN students USING (student_id)
+WHERE returned_date IS NULL AND TRY_CAST(due_date AS DATE) < DATE '2024-12-31' GROUP BY degree
+"""

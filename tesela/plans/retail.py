@@ -10,7 +10,6 @@ row before it meets the shopper table.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.dates import day_month_year_text, year_month_text
 from tesela.functions.numeric import EXACT_SUM_TYPE, exact_mean, exact_sum, floor_double, round_half_even
-from tesela.functions.text import canonical, first_word, nfc, with_canonical
+from tesela.functions.text import canonical_text, canonical, first_word, nfc, with_canonical
 from tesela.operators import aggregates, cleaning, relational
 from tesela.operators.relational import once_per_key, top_k, top_n_per_group
 from tesela.operators.scan import forward_fill
@@ -45,11 +44,6 @@ def _shopper_cities(spark: SparkSession, root: str) -> DataFrame:
     return with_canonical(shoppers, "_raw_city", "city").select("shopper_id", "city")
 
 
-def canonical_text(value: str) -> str:
-    """Python twin of :func:`tesela.functions.text.canonical` for parameters."""
-    return " ".join(unicodedata.normalize("NFC", value).split()).lower()
-
-
 # ---------------------------------------------------------------- rankings
 
 def top_product_per_city(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +384,19 @@ WHERE position BETWEEN 1001 AND 1010
 """
 
 
+def order_tail(spark: SparkSession, root: str, n: int) -> DataFrame:
+    """The ``n`` orders with the highest ids, all columns, in id order."""
+    orders = read_table(spark, root, "purchase_orders")
+    last = orders.select("order_id").distinct().orderBy(F.desc("order_id")).limit(n)
+    return once_per_key(orders.join(last, "order_id", "left_semi"), "order_id").select(*orders.columns).orderBy("order_id")
+
+
+ORDER_TAIL_SQL = """
+SELECT DISTINCT ON (order_id) * FROM purchase_orders
+WHERE order_id IN (SELECT DISTINCT order_id FROM purchase_orders ORDER BY order_id DESC LIMIT 2)
+"""
+
+
 def order_sample_exact(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``n`` distinct orders, repeatable for ``seed``."""
     return relational.sample_exact(_orders(spark, root, "total"), "order_id", n, seed)
@@ -574,8 +581,9 @@ SELECT order_id, region, category, quantity, unit_price, discount, quantity * un
 
 def drop_incomplete_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders with no null in any of their columns."""
-    o = once_per_key(read_table(spark, root, "purchase_orders"), "order_id")
-    return cleaning.drop_incomplete(o).select("order_id", "total")
+    # Copies are equal, so the filter comes first and reaches the scan.
+    complete = cleaning.drop_incomplete(read_table(spark, root, "purchase_orders"))
+    return once_per_key(complete, "order_id", ("total",)).select("order_id", "total")
 
 
 DROP_INCOMPLETE_ORDERS_SQL = """

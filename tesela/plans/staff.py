@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.numeric import exact_mean
-from tesela.functions.text import with_canonical
+from tesela.functions.text import canonical_text, with_canonical
 from tesela.operators import aggregates
 from tesela.session import scratch_path
 from tesela.sources import csv_files
@@ -96,7 +96,7 @@ ORDER BY salary DESC, emp_id
 """
 
 
-def employee_tenure_days(spark: SparkSession, root: str, as_of: str | None = "2027-01-01") -> DataFrame:
+def employee_tenure_days(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Whole days from hire date to ``as_of`` (today when None); negative for
     hires still to start."""
     ref = F.lit(as_of).cast("date") if as_of else F.current_date()
@@ -130,7 +130,7 @@ def employee_flags(spark: SparkSession, root: str, department: str = "Ventas",
         "emp_id",
         F.coalesce(F.col("department") == F.lit(department), F.lit(False)).alias("in_sales"),
         F.coalesce(F.col("salary") > F.lit(salary_above), F.lit(False)).alias("high_salary"),
-        F.coalesce(F.col("_city_key") == F.lit(city), F.lit(False)).alias("in_madrid"),
+        F.coalesce(F.col("_city_key") == F.lit(canonical_text(city)), F.lit(False)).alias("in_madrid"),
         F.col("active").alias("is_active"))
 
 

@@ -23,14 +23,19 @@ TIMESTAMP_FORMATS = {
 }
 
 
+RECORDS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV part files.
 
     Values are written verbatim: leading and trailing spaces are kept (the
     writer trims them by default), nulls become empty cells and empty strings
-    a quoted ``""``.  ``mode="overwrite"`` replaces earlier output at ``path``.
+    a quoted ``""``.  Values may hold line breaks, so a file is read by one
+    task; RECORDS_PER_FILE keeps files small enough for that.  ``mode="overwrite"`` replaces earlier output at ``path``.
     """
     (df.write.mode(mode)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .option("header", header)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -45,6 +50,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema)
             .option("header", header)
             .option("mode", "FAILFAST")
+            .option("multiLine", True)
             .options(**QUOTING, **TIMESTAMP_FORMATS, **READ_NULLS)
             .csv(path))
 
@@ -53,6 +59,7 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     """Read a CSV folder letting Spark infer column types (one extra pass)."""
     return (spark.read.option("header", header)
             .option("inferSchema", True)
+            .option("multiLine", True)
             .options(**QUOTING, **TIMESTAMP_FORMATS, **READ_NULLS)
             .csv(path))
 
@@ -85,6 +92,7 @@ def fingerprint(df: DataFrame) -> tuple:
     independent 64-bit hash sums.  Equal tables give equal fingerprints; one
     pass with a map-side aggregate, no shuffle of the rows themselves."""
     cols = [F.col(f"`{c}`") for c in df.columns]
+    cols += [c.isNull() for c in cols]  # the hash skips nulls, so their places are hashed too
     h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()
