@@ -14,13 +14,15 @@ Parquet, so any file system that Spark reaches will do.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ LANES = 4096
 BLOCK_IDS = 1 << 20
 CHECKPOINT_STEPS = 128
 CACHED_WORDS = 1_500_000
-DOUBLE_SPACE = re.compile(r"\s\s")
+SPACES_IN_A_ROW = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 
 
 class WordTokenizer:
@@ -57,22 +59,42 @@ class WordTokenizer:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+        return [array(self.kind.char, x.ids).tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
-        if DOUBLE_SPACE.search(text):
-            return self._ids([text])[0]
-        first, *words = text.replace("\n", " \n").split(" ")
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of different words that follow a space, or bring their own line break."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        if new := set(words).difference(self.words):
-            new = list(new)
-            self.words.update(zip(new, self._ids([word if word[:1] == "\n" else f" {word}" for word in new])))
-        start = self._ids([first])[0] if first else b""
-        return start + b"".join(map(self.words.__getitem__, words))
-
-
-_tokenizers: dict[int, WordTokenizer] = {}  # one for each Python worker, so that tasks share its words
+        known = [*map(self.words.get, words)]
+        new = [i for i, ids in enumerate(known) if ids is None]
+        for i, ids in zip(new, self._ids([words[i] if words[i][:1] == "\n" else f" {words[i]}" for i in new])):
+            known[i] = self.words[words[i]] = ids
+        return known
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """Ids of each text; none for a null.  Arrow finds the different words of all texts together."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, SPACES_IN_A_ROW)
+        parts = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n"), " ")
+        bounds = parts.offsets.to_numpy()
+        words = parts.values.dictionary_encode()
+        known = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = words.indices.to_numpy().copy()
+        which[bounds[:-1]] = np.arange(len(texts)) + len(known)  # no space before the first word of a text
+        known += self._ids(parts.values.take(parts.offsets[:-1]).to_pylist())
+        _, ends, joined = pa.array(known, pa.large_binary()).take(pa.array(which)).buffers()
+        ends, joined = np.frombuffer(ends, np.int64)[bounds].tolist(), memoryview(joined or b"")
+        found = [bytes(joined[a:b]) for a, b in zip(ends, ends[1:])]
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        for row, ids in zip(rows.tolist(), self._ids(texts.take(pa.array(rows)).to_pylist())):
+            found[row] = ids
+        return found
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that its tasks share the words it knows."""
+    return WordTokenizer(definition)
 
 
 def token_ids(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
@@ -83,13 +105,12 @@ def token_ids(docs: DataFrame, definition: str, end_id: int = 0) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = hash(shared.value)
-        tokenizer = _tokenizers.get(name) or _tokenizers.setdefault(name, WordTokenizer(shared.value))
+        tokenizer = worker_tokenizer(shared.value)
         end = np.array([end_id], tokenizer.kind).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [tokenizer.encode(t or "") + end for t in part.column(1).to_pylist()]
+            for at in range(0, batch.num_rows, 5000):
+                part = batch.slice(at, 5000)
+                ids = [found + end for found in tokenizer.encode(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
     return docs.mapInArrow(encode, f"key {docs.schema['key'].dataType.simpleString()}, ids binary")
