@@ -104,14 +104,6 @@ def grouped_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[floa
         for i in range(len(qs))])
 
 
-def magnitude_chunk(v: Column, per_octave: int = 8) -> Column:
-    """A chunk number that never decreases as ``v`` grows: ``per_octave``
-    chunks per doubling of ``|v|``, mirrored for negative values.  Needs no
-    pass over the data, unlike sampled range boundaries."""
-    steps = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_octave))
-    return F.signum(v) * steps
-
-
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
     """One row with columns ``q0, q1, ...``: the interpolated quantiles of ``col``
     (null when it has no values)."""

@@ -4,7 +4,7 @@ table, into one task.
 A window such as ``sum(x) over (partition by user order by seq)`` sends every
 row of a user to one task, and with no partition at all it sends the whole
 table to one task.  Here the ordering key is cut into contiguous chunks
-(ranges of the order key sized to hold a bounded number of rows by default):
+(by default ranges of the order key with about equally many rows):
 
 1. inside each ``(by, chunk)`` slice a small window computes the local running
    value;
@@ -27,10 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A chunk holds about this many rows; the number of chunks is capped so the
-# scan over chunk summaries stays small at any input size.
-ROWS_PER_CHUNK = 1 << 14
-MAX_CHUNKS = 1 << 20
+from tesela.session import materialize
 
 _HOW = ("sum", "min", "max", "last", "count")
 
@@ -40,16 +37,14 @@ def chunk_of(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width))
 
 
-def sized_chunks(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
-    """Chunks along a numeric ordering key holding about ``rows_per_chunk`` rows
-    each (at most ``MAX_CHUNKS`` chunks), from the key's range and the row
-    count: one small aggregate, used as a scalar subquery."""
-    stats = df.agg(F.struct(
-        F.min(order).cast("double").alias("lo"),
-        (F.max(order) - F.min(order) + F.lit(1)).cast("double").alias("span"),
-        F.least(F.lit(float(MAX_CHUNKS)),
-                F.greatest(F.lit(1.0), F.count(F.lit(1)) / F.lit(float(rows_per_chunk)))).alias("chunks"))).scalar()
-    return F.floor((F.col(order).cast("double") - stats["lo"]) * stats["chunks"] / stats["span"])
+def with_chunks(df: DataFrame, order: str, name: str = "_chunk") -> DataFrame:
+    """Add a chunk column: contiguous ranges of ``order`` with about equally many rows.
+
+    Spark samples the key to cut one range for each shuffle partition, so gaps
+    and outliers in the key do not fill one chunk with most of the rows.  The
+    rows are written once, because a second sample could cut them elsewhere.
+    """
+    return materialize(df.repartitionByRange(order).withColumn(name, F.spark_partition_id()))
 
 
 def prefix_scan(
@@ -90,9 +85,8 @@ def prefix_scans(
     aggregate and one join, whichever direction each runs in.
     """
     by = list(by)
-    chunk = chunk if chunk is not None else sized_chunks(df, order)
     ck = "_scan_chunk"
-    base = df.withColumn(ck, chunk)
+    base = with_chunks(df, order, ck) if chunk is None else df.withColumn(ck, chunk)
     locals_, summaries, carries, results = {}, [], [], {}
     for n, spec in enumerate(specs):
         value, how, out, inclusive = spec[:4]
@@ -150,11 +144,6 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order: str, by: Sequence[st
     return out.withColumns({c: F.col(f"_ff_{c}") for c in cols}).drop(*[f"_ff_{c}" for c in cols])
 
 
-def with_chunks(df: DataFrame, order: str, name: str = "_chunk") -> DataFrame:
-    """Add a sized chunk column once, for a chain of scans over the same order."""
-    return df.withColumn(name, sized_chunks(df, order))
-
-
 def row_position(df: DataFrame, order: str, out: str = "position", by: Sequence[str] = (),
                  chunk: Column | None = None) -> DataFrame:
     """1-based position of each row along a unique ``order`` (within ``by``)."""

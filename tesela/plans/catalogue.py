@@ -28,15 +28,12 @@ from pyspark.sql import functions as F
 from tesela.functions.dates import parse_loose_date
 from tesela.functions.numeric import exact_mean
 from tesela.operators.relational import once_per_key
-from tesela.operators.scan import prefix_scans
+from tesela.operators.scan import prefix_scans, with_chunks
 from tesela.session import materialize, scratch_path
 from tesela.sources.tables import read_table
 
 PRODUCT_COLUMNS = ["product_id", "name", "category", "price", "stock", "brand", "tags", "added_on", "active"]
 SET_FIELDS = ["name", "category", "brand", "price", "stock", "active"]
-# change timestamps are cut into chunks of this many microseconds (about a
-# day) when running values are scanned per product
-CHANGE_CHUNK_MICROS = 86_400_000_000
 
 
 def _products(spark: SparkSession, root: str) -> DataFrame:
@@ -306,10 +303,10 @@ def change_effects(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """
     op = F.col("op")
     is_set, is_del = op == "set", op == "delete"
-    chunk = F.floor(F.unix_micros(F.col("changed_at").cast("timestamp")) / F.lit(CHANGE_CHUNK_MICROS))
+    chunk = F.col("_chunk")
     init = snapshot.select("product_id", *[F.col(f).alias(f"init_{f}") for f in SET_FIELDS]) \
         .withColumn("init_exists", F.lit(True))
-    c = changes.join(init, "product_id", "left").withColumn("init_exists", F.coalesce("init_exists", F.lit(False)))
+    c = with_chunks(changes, "ord").join(init, "product_id", "left").withColumn("init_exists", F.coalesce("init_exists", F.lit(False)))
 
     c = c.withColumn("_life_v", F.when(is_set | is_del, F.struct(F.col("ord").alias("o"), is_set.alias("s"))))
     c = c.withColumn("_del_v", F.when(is_del, F.col("ord")))
@@ -390,7 +387,7 @@ def change_effects(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def catalogue_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matched, modified and upserted counts per change kind."""
-    changes = materialize(distinct_changes(read_table(spark, root, "product_changes")))
+    changes = distinct_changes(read_table(spark, root, "product_changes"))
     effects = change_effects(_products(spark, root), changes)
     return effects.groupBy("op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("matched").alias("matched"),

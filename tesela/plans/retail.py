@@ -21,6 +21,7 @@ from tesela.functions.text import canonical_text, canonical, first_word, nfc, wi
 from tesela.operators import aggregates, cleaning, relational
 from tesela.operators.relational import once_per_key, top_k, top_n_per_group
 from tesela.operators.scan import forward_fill
+from tesela.session import materialize
 from tesela.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "shopper_id", "seller_id", "product_id", "product", "category",
@@ -29,9 +30,13 @@ ORDER_COLUMNS = ["order_id", "shopper_id", "seller_id", "product_id", "product",
 NUMERIC_ORDER_COLUMNS = ["quantity", "unit_price", "discount", "total"]
 
 
-def _orders(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """One row per order with the given columns."""
-    return once_per_key(read_table(spark, root, "purchase_orders"), "order_id", cols)
+def _orders(spark: SparkSession, root: str, *cols: str, where: str = "true") -> DataFrame:
+    """One row per order with the given columns.
+
+    Copies are equal, so ``where`` applies to the lines before copies are
+    removed; there it reaches the scan.
+    """
+    return once_per_key(read_table(spark, root, "purchase_orders").where(where), "order_id", cols)
 
 
 def _shoppers(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +53,7 @@ def _shopper_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def top_product_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling product of each shopper city, by units; ties to the smaller id."""
-    orders = _orders(spark, root, "shopper_id", "product_id", "quantity").where(F.col("quantity").isNotNull())
+    orders = _orders(spark, root, "shopper_id", "product_id", "quantity", where="quantity IS NOT NULL")
     per_shopper = orders.groupBy("shopper_id", "product_id").agg(F.sum("quantity").alias("units"))
     cities = _shopper_cities(spark, root)
     per_city = (per_shopper.join(cities, "shopper_id")
@@ -83,13 +88,14 @@ ORDER BY units DESC NULLS LAST, product_id LIMIT 1
 
 def seller_revenue_top3(spark: SparkSession, root: str) -> DataFrame:
     """The three sellers with the most revenue, named from the staff roster."""
-    revenue = (_orders(spark, root, "seller_id", "total").where(F.col("seller_id").isNotNull())
+    revenue = (_orders(spark, root, "seller_id", "total", where="seller_id IS NOT NULL")
                .groupBy("seller_id").agg(exact_sum("total").alias("revenue")))
-    top = top_k(revenue, [F.desc("revenue"), F.asc("seller_id")], 3)
+    top = materialize(top_k(revenue, [F.desc("revenue"), F.asc("seller_id")], 3))
     staff = read_table(spark, root, "employees").select(
         F.col("emp_id").alias("seller_id"), "first_name", "last_name")
-    # the right side of this join is the three-row top list
-    return (staff.join(F.broadcast(top), "seller_id", "right")
+    # Both joins broadcast no more than the three sellers of the list.
+    named = staff.join(F.broadcast(top.select("seller_id")), "seller_id", "left_semi")
+    return (top.join(F.broadcast(named), "seller_id", "left")
             .select(F.col("rank").cast("int").alias("rank"), "seller_id", "first_name", "last_name", "revenue"))
 
 
@@ -104,8 +110,7 @@ FROM t LEFT JOIN employees e ON e.emp_id = t.seller_id WHERE t.rank <= 3
 
 def top_two_products_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """The two highest-revenue products of each customer segment, with units."""
-    orders = (_orders(spark, root, "shopper_id", "product_id", "quantity", "total")
-              .where(F.col("quantity").isNotNull()))
+    orders = _orders(spark, root, "shopper_id", "product_id", "quantity", "total", where="quantity IS NOT NULL")
     per_shopper = orders.groupBy("shopper_id", "product_id").agg(
         F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("revenue"), F.sum("quantity").alias("units"))
     segments = _shoppers(spark, root).select("shopper_id", "segment")
@@ -128,7 +133,7 @@ WHERE rank <= 2
 
 def segment_spend_ranking(spark: SparkSession, root: str, segment: str = "Premium") -> DataFrame:
     """Shoppers of one segment ranked by total spend (orders with a quantity)."""
-    spend = (_orders(spark, root, "shopper_id", "quantity", "total").where(F.col("quantity").isNotNull())
+    spend = (_orders(spark, root, "shopper_id", "total", where="quantity IS NOT NULL")
              .groupBy("shopper_id").agg(exact_sum("total").alias("total_spend")))
     members = _shoppers(spark, root).where(F.col("segment") == F.lit(segment)).select("shopper_id")
     return (relational.semi_join(spend, members, "shopper_id")
@@ -553,7 +558,8 @@ def order_impute_chain(spark: SparkSession, root: str) -> DataFrame:
     """Mode fill, forward fill, rounded mean quantity, product mean price, line total."""
     o = _orders(spark, root, "region", "category", "quantity", "unit_price", "discount", "product_id")
     step1 = cleaning.fill_mode(o, ["region", "category"])
-    step2 = forward_fill(step1, ["quantity", "unit_price", "discount"], "order_id")
+    # The mean below reads the filled rows a second time.
+    step2 = materialize(forward_fill(step1, ["quantity", "unit_price", "discount"], "order_id"))
     step3 = cleaning.fill_mean(step2, ["quantity"], rounded=True)
     step4 = cleaning.fill_group_mean(step3, "unit_price", "product_id")
     return step4.select("order_id", "region", "category", "quantity", "unit_price", "discount",
@@ -654,7 +660,7 @@ WHERE o.total > 1000 AND o.quantity IS NOT NULL
 
 def shopper_order_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean spend and order count of every known shopper who ordered."""
-    stats = (_orders(spark, root, "shopper_id", "quantity", "total").where(F.col("quantity").isNotNull())
+    stats = (_orders(spark, root, "shopper_id", "total", where="quantity IS NOT NULL")
              .groupBy("shopper_id").agg(exact_mean("total").alias("avg_spend"), F.count(F.lit(1)).alias("orders")))
     return relational.semi_join(stats, _shoppers(spark, root).select("shopper_id"), "shopper_id")
 
@@ -694,7 +700,7 @@ WHERE EXISTS (SELECT 1 FROM purchase_orders o WHERE o.shopper_id = s.shopper_id
 
 def shoppers_with_many_orders(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
     """Shopper ids (known or not) with more than ``min_orders`` distinct orders."""
-    return (_orders(spark, root, "shopper_id").where(F.col("shopper_id").isNotNull())
+    return (_orders(spark, root, "shopper_id", where="shopper_id IS NOT NULL")
             .groupBy("shopper_id").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") > F.lit(min_orders)))
 
@@ -710,7 +716,7 @@ def shopper_orders_nested(spark: SparkSession, root: str) -> DataFrame:
 
     Orders are grouped into arrays map-side first, then merged per shopper.
     """
-    orders = _orders(spark, root, "shopper_id", "order_date", "total").where(F.col("shopper_id").isNotNull())
+    orders = _orders(spark, root, "shopper_id", "order_date", "total", where="shopper_id IS NOT NULL")
     lists = orders.groupBy("shopper_id").agg(
         F.array_sort(F.collect_list(F.struct("order_id", "order_date", "total"))).alias("orders"))
     return (_shoppers(spark, root).select("shopper_id", "name").join(lists, "shopper_id", "left")
@@ -727,10 +733,16 @@ SELECT s.shopper_id, s.name, coalesce(l.orders, []) AS orders FROM shoppers s LE
 
 
 def order_shopper_right_join(spark: SparkSession, root: str) -> DataFrame:
-    """Every shopper with each of their orders; shoppers without orders get one null row."""
-    orders = _orders(spark, root, "shopper_id", "total")
-    return (orders.join(_shoppers(spark, root).select("shopper_id"), "shopper_id", "right")
-            .select("shopper_id", "order_id", "total"))
+    """Every shopper with each of their orders; shoppers without orders get one null row.
+
+    An inner join, whose busiest shopper adaptive execution can split, and the
+    shoppers without orders.
+    """
+    orders = _orders(spark, root, "shopper_id", "total", where="shopper_id IS NOT NULL")
+    shoppers = _shoppers(spark, root).select("shopper_id")
+    matched = orders.join(shoppers, "shopper_id").select("shopper_id", "order_id", "total")
+    ordered = read_table(spark, root, "purchase_orders").select("shopper_id").distinct()
+    return matched.unionByName(relational.anti_join(shoppers, ordered, "shopper_id"), allowMissingColumns=True)
 
 
 ORDER_SHOPPER_RIGHT_JOIN_SQL = """

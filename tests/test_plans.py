@@ -14,6 +14,14 @@ def test_date_filter_is_pushed_to_the_scan(spark):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in p
 
 
+def test_filters_reach_the_scan_before_copies_are_removed(spark):
+    root = data_dir("sf0.001")
+    for job, column in ((retail.top_product_per_city, "quantity"), (retail.top_two_products_per_segment, "quantity"),
+                        (retail.segment_spend_ranking, "quantity"), (retail.shopper_order_stats, "quantity"),
+                        (retail.shoppers_with_many_orders, "shopper_id"), (retail.shopper_orders_nested, "shopper_id")):
+        assert f"PushedFilters: [IsNotNull({column})" in plan(job(spark, root)), job.__name__
+
+
 def test_scan_reads_only_needed_columns(spark):
     p = plan(retail.order_category_summary(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<order_id:bigint,category:string,total:double>" in p

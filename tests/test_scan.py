@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tesela.operators.scan import chunk_of, forward_fill, prefix_scan, prefix_scans
+from tesela.operators.scan import chunk_of, forward_fill, prefix_scan, prefix_scans, with_chunks
 
 
 def sequential(rows, how, reverse, inclusive):
@@ -85,3 +85,18 @@ def test_scan_plan_has_no_unpartitioned_window_over_rows(spark):
     df = spark.range(100).withColumn("v", F.col("id") % 5)
     plan = prefix_scan(df, "v", "sum", "id", "s")._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan
+
+
+@pytest.mark.parametrize("outlier", [10**15, 7])
+def test_chunks_hold_similar_numbers_of_rows(spark, outlier):
+    # An outlier far away, or one key with nearly all rows, must not fill one chunk.
+    rows = spark.range(40_000).select(F.col("id").alias("seq"), F.lit(1).alias("user"))
+    rows = rows.union(spark.createDataFrame([(outlier + 40_000, 2)], "seq long, user int"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keeps small ranges apart
+    try:
+        chunks = with_chunks(rows, "seq").groupBy("user", "_chunk").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    target = 40_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(r["count"] for r in chunks) < 3 * target
