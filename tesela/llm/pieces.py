@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -106,7 +107,10 @@ class PieceModel:
         return b"".join(map(self.bytes_.__getitem__, pieces.tolist()))[1:].decode("utf-8", "replace")
 
 
-_models: dict[int, PieceModel] = {}  # one for each Python worker, so that tasks share its units
+@lru_cache(maxsize=1)
+def worker_model(model: bytes, dropout: float, seed: int) -> PieceModel:
+    """One model for each Python worker, so that its tasks share the units it has segmented."""
+    return PieceModel(model, dropout, seed)
 
 
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", dropout: float = DROPOUT,
@@ -121,8 +125,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = hash(shared.value)
-        pieces = _models.get(name) or _models.setdefault(name, PieceModel(*shared.value))
+        pieces = worker_model(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
