@@ -158,11 +158,13 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000)
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows, with the number of rows and whether all
     those rows are identical (what a unique index would reject)."""
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != key])
+    rest = [F.col(f"`{c}`") for c in df.columns if c != key]
+    # The hash skips nulls, so it takes in which columns are null as well.
+    row = F.xxhash64(*rest, *[c.isNull() for c in rest])
     return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("_versions"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_least"), F.max(row).alias("_most"))
             .filter(F.col("copies") >= 2)
-            .select(key, "copies", (F.col("_versions") == 1).alias("identical")))
+            .select(key, "copies", (F.col("_least") == F.col("_most")).alias("identical")))
 
 
 def bucket_counts(df: DataFrame, col: str, bounds: Sequence[float], default: str,

@@ -22,14 +22,6 @@ def once_per_key(df: DataFrame, key: str | Sequence[str], cols: Sequence[str] |
     return df.dropDuplicates(keys)
 
 
-def first_match(df: DataFrame, pred: Column, order_by: Sequence[str]) -> DataFrame:
-    """The first row satisfying ``pred`` in ``order_by`` order, or no row.
-
-    Runs as a distributed top-1 (each task keeps its best candidate).
-    """
-    return df.filter(pred).orderBy(*order_by).limit(1)
-
-
 def mask_cells(df: DataFrame, expected: dict[str, object]) -> DataFrame:
     """Keep every row; a checked cell that differs from its expected value becomes null."""
     return df.withColumns({c: F.when(F.col(c) == F.lit(v), F.col(c)) for c, v in expected.items()})

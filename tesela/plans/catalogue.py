@@ -209,6 +209,53 @@ FROM b WHERE product_id IN (SELECT product_id FROM ok)
 """
 
 
+def upsert_documents(snapshot: DataFrame, batch: DataFrame, on_insert: dict[str, Column],
+                     key: str = "product_id") -> DataFrame:
+    """Update the documents that exist and insert the others.
+
+    ``batch`` holds one row per key; its non-null fields replace stored ones.
+    ``on_insert`` gives fields that only new documents get, as expressions over
+    the batch's columns.
+    """
+    fields = [c for c in batch.columns if c in snapshot.columns and c != key]
+    new = batch.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in fields],
+                       *[value.alias(f"_insert_{c}") for c, value in on_insert.items()])
+    stored = snapshot.withColumn("_stored", F.lit(True))
+    both = stored.join(new, stored[key] == F.col("_key"), "full_outer")
+    values = {c: F.col(c) for c in snapshot.columns}
+    values[key] = F.coalesce(key, "_key")
+    values |= {c: F.coalesce(f"_new_{c}", c) for c in fields}
+    values |= {c: F.when(F.col("_stored"), values[c]).otherwise(F.col(f"_insert_{c}")) for c in on_insert}
+    return both.select(*[value.alias(c) for c, value in values.items()])
+
+
+def catalogue_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue after the latest ``set`` change of each product.
+
+    Products that did not exist start without tags, and with the day of the
+    change as the day they were added.
+    """
+    sets = read_table(spark, root, "product_changes").where(F.col("op") == "set")
+    latest = sets.groupBy("product_id").agg(
+        F.max_by(F.struct("changed_at", *SET_FIELDS), F.struct("changed_at", "change_id")).alias("_last"))
+    return upsert_documents(_products(spark, root), latest.select("product_id", "_last.*"), {
+        "tags": F.array().cast("array<string>"), "added_on": F.date_format("changed_at", "yyyy-MM-dd")})
+
+
+CATALOGUE_UPSERT_SQL = """
+WITH s AS (SELECT DISTINCT ON (product_id) * FROM product_changes WHERE op = 'set'
+           ORDER BY product_id, changed_at DESC NULLS LAST, change_id DESC NULLS LAST),
+p AS (SELECT *, true AS stored FROM products)
+SELECT coalesce(p.product_id, s.product_id) AS product_id, coalesce(s.name, p.name) AS name,
+       coalesce(s.category, p.category) AS category, coalesce(s.price, p.price) AS price,
+       coalesce(s.stock, p.stock) AS stock, coalesce(s.brand, p.brand) AS brand,
+       CASE WHEN stored THEN p.tags ELSE []::VARCHAR[] END AS tags,
+       CASE WHEN stored THEN p.added_on ELSE strftime(s.changed_at, '%Y-%m-%d') END AS added_on,
+       coalesce(s.active, p.active) AS active
+FROM p FULL JOIN s ON p.product_id = s.product_id
+"""
+
+
 # ---------------------------------------------------------------- change feed
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

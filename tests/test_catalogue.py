@@ -5,10 +5,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from replay import replay_catalogue
-from tesela.plans.catalogue import change_effects, distinct_changes, merge_changes
+from tesela.plans.catalogue import change_effects, distinct_changes, merge_changes, upsert_documents
+from tesela.sources.json_files import load_json_arrays
 from tesela.sources.schemas import SCHEMAS
 
 PRODUCT_DDL = SCHEMAS["products"]
@@ -76,3 +78,21 @@ def test_odd_tables_match_replay(spark):
     changes = [{k: _clean(v) for k, v in r.asDict().items()}
                for r in spark.read.parquet(f"{root}/product_changes.parquet").collect()]
     check(spark, products, changes)
+
+
+def test_upsert_gives_some_fields_to_new_documents_only(spark):
+    stored = spark.createDataFrame([(1, "pen", "old"), (2, "ink", None)], "product_id long, name string, tag string")
+    batch = spark.createDataFrame([(2, "blue ink"), (3, "cap"), (1, None)], "product_id long, name string")
+    found = upsert_documents(stored, batch, {"tag": F.lit("new")})
+    assert sorted(map(tuple, found.collect())) == [(1, "pen", "old"), (2, "blue ink", None), (3, "cap", "new")]
+
+
+def test_json_load_reports_skipped_files(spark, tmp_path):
+    # Made-up files: one good, one cut short on purpose.
+    (tmp_path / "good.json").write_text('[{"product_id": 1, "name": null}]')
+    (tmp_path / "cut.json").write_text('[{"product_id": 2, "na')
+    paths = [str(tmp_path / name) for name in ("good.json", "cut.json", "absent.json")]
+    docs, report = load_json_arrays(spark, paths, "product_id long, name string")
+    assert [tuple(r) for r in docs.collect()] == [(1, None)]
+    assert sorted((r["path"].rsplit("/", 1)[-1], r["problem"]) for r in report.collect()) == [
+        ("absent.json", "missing"), ("cut.json", "malformed")]
