@@ -43,9 +43,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16, "AKIA"),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+# A key reaches to its END line.  Without one it takes the headers and base64 lines that follow and the shorter
+# line after them; line breaks may be escaped.  Possessive loops need no stack, however long the key.
+_BREAK = r"(?:\s|\\[nr])*+"
+_KEY_BODY = (r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+             rf"(?:{_BREAK}(?:[A-Za-z0-9+/=]{{16,}}+|[A-Za-z0-9+/=]++(?=\s*\z)))*+"
+             rf"(?:(?<=[A-Za-z0-9+/=]{{16}}){_BREAK}[A-Za-z0-9+/=]++)?)")
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, "PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY, 0, 0, "PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0, "eyJ"),
 )
 RUN = 256

@@ -117,6 +117,24 @@ def test_secrets_are_redacted(spark):
     assert texts == ["see [assign] now", "clean"]
 
 
+def test_private_keys_are_redacted_with_their_body(spark):
+    # Made-up keys: random base64 without any meaning.
+    draw = random.Random(12)
+    line = lambda size: "".join(draw.choices("ABCDEFabcdef0123456789+/", k=size))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join([*(line(64) for _ in range(20)), line(10) + "=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    long = "\n".join(line(64) for _ in range(5000))
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{headers}{body}\n{end}", f"{begin}\n{long}\n{end}",
+            f"{begin}\n{body}\n{end}".replace("\n", "\\n"), f"{begin}\n{body}", f"{begin}\n{headers}{body}", f"{begin}\n{long}",
+            f"{begin}\n{body}".replace("\n", "\\n")]
+    texts = [f"before {key}\n, after - it" for key in keys] + [f"cut {begin}\nMIIE", f"{begin} is how a key starts"]
+    docs = documents(spark, texts)
+    found = secrets.with_findings(docs, secrets.scan_unseen(docs)).orderBy("doc_id")
+    clean = [r[0] for r in found.select(secrets.redacted(F.col("text"), F.col("found"))).collect()]
+    assert clean == ["before [private_key]\n, after - it"] * len(keys) + ["cut [private_key]", "[private_key] is how a key starts"]
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(300, 16))
