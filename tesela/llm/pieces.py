@@ -1,10 +1,11 @@
 """SentencePiece segmentation with seeded merge-dropout.
 
 A merge-type vocabulary joins the best-scoring pair of neighbours first.  With
-dropout, a keyed hash decides for every candidate merge whether it is skipped
-when its turn comes.  Each seed gives another segmentation of the same words,
-so a new seed for every epoch shows a model varied pieces; the same seed always
-gives the same ones.  Every segmentation decodes to the original text.
+dropout, a hash of the seed, the document's key and the word's position decides
+for every candidate merge whether it is skipped when its turn comes.  A word
+that occurs again, in the same document or another, is thus segmented anew; the
+same seed always gives the same pieces.  Every segmentation decodes to the
+original text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 from operator import add
 
 import numpy as np
@@ -27,10 +29,12 @@ from tesela.sources.tables import read_table
 
 DROPOUT = 0.1
 CACHED_UNITS = 900_000
+LONG_UNIT = 32  # longer ones hardly ever skip the same merges twice
 SPACE = "▁"  # stands for a space in pieces
 LITERAL = "\ud800"  # no text can hold this code, so it stands for a "▁" of the text itself
 UNIT = re.compile(r"\n| *[^ \n]+| +")  # no piece reaches over the border of two units
 MASK = (1 << 64) - 1
+NEVER = 1 << 62
 
 
 class PieceModel:
@@ -56,24 +60,40 @@ class PieceModel:
         # The better a piece's score, the sooner it is merged.
         self.ranks = {piece: int(-self.scores[i]) for piece, i in self.ids.items() if len(piece) > 1}
         self.spelling = str.maketrans({" ": SPACE, SPACE: LITERAL})
-        self.limit = int(dropout * (1 << 32))
+        # How many merges go through before the next is skipped, for each value of 16 random bits.
+        with np.errstate(divide="ignore"):
+            gaps = np.log((np.arange(1 << 16) + 0.5) / (1 << 16)) / np.log1p(-dropout) if dropout else np.full(1 << 16, NEVER)
+        self.gaps = gaps.astype(np.int64)
+        self.gap_list: list[int] = self.gaps.tolist()
         self.seed = seed
-        self.units: dict[str, bytes] = {}
+        # By unit, or by unit and skipped merges: piece ids, and the number of merges tried.
+        self.units: dict[str | tuple, tuple[bytes, int]] = {}
 
-    def _segment(self, unit: str) -> bytes:
-        """Piece ids of one unit as 32-bit integers."""
+    def _skips(self, skip: int, draw: int) -> Iterator[int]:
+        """The numbers of the merges that one occurrence skips, from ``skip`` on."""
+        while True:
+            yield skip
+            draw = draw * 6364136223846793005 + 1442695040888963407 & MASK
+            skip += 1 + self.gap_list[draw >> 48]
+
+    def _segment(self, unit: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """Piece ids of one unit as 32-bit integers, and how many merges were tried.
+
+        ``skips`` yields the numbers of the merges to skip, in order and without end.
+        """
         # A character that itself means a space in pieces is spelled in bytes.
         symbols: list[str] = [*unit.translate(self.spelling)]
-        n, ranks, limit = len(symbols), self.ranks, self.limit
+        n, ranks, tried, skip = len(symbols), self.ranks, 0, next(skips)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        key = xxhash.xxh64_intdigest(unit.encode("utf-8", "replace"), self.seed)
         agenda = [(ranks[pair], i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in ranks]
         heapify(agenda)
         while agenda:
-            rank, left, right, joined = heappop(agenda)
+            _, left, right, joined = heappop(agenda)
             if symbols[left] + symbols[right] != joined or not symbols[left] or not symbols[right]:
                 continue  # one side has merged with another neighbour meanwhile
-            if limit and ((key ^ (rank << 20 | left)) * 0x9E3779B97F4A7C15 & MASK) >> 32 < limit:
+            tried += 1
+            if tried > skip:
+                skip = next(skips)
                 continue
             symbols[left], symbols[right] = joined, ""
             follower, previous = after[right], before[left]
@@ -90,18 +110,48 @@ class PieceModel:
                 out.append(ids[symbol])
             else:
                 out.extend(self.fallback[b] for b in symbol.replace(LITERAL, SPACE).encode("utf-8", "replace"))
-        return np.array(out, "<i4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a whole text; none if it is empty.  Each different unit is segmented once."""
+        return np.array(out, "<i4").tobytes(), tried
+
+    def _draws(self, count: int, key: int) -> np.ndarray:
+        """64 random bits for each position in the document ``key``."""
+        start = xxhash.xxh64_intdigest((key & MASK).to_bytes(8, "little"), self.seed)
+        bits = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start)
+        bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return bits ^ (bits >> np.uint64(31))
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Piece ids of a whole text; none if it is empty.
+
+        Every occurrence of a unit skips merges of its own, drawn for ``key``
+        and its position.  Units that skip the same merges are segmented once.
+        """
         if not text:
             return np.zeros(0, np.int32)
         units, known = UNIT.findall(" " + text), self.units
         if len(known) > CACHED_UNITS:
             known.clear()
         for unit in set(units).difference(known):
-            known[unit] = self._segment(unit)
-        return np.frombuffer(b"".join(map(known.__getitem__, units)), "<i4")
+            known[unit] = self._segment(unit, repeat(NEVER))
+        draws = self._draws(len(units), key)
+        found = list(map(known.__getitem__, units))
+        tried = np.fromiter((f[1] for f in found), np.int64, len(found))
+        first = self.gaps[draws >> np.uint64(48)]
+        out = [f[0] for f in found]
+        varied = np.flatnonzero(first < tried)
+        for i, skip, draw in zip(varied.tolist(), first[varied].tolist(), draws[varied].tolist()):
+            unit, merges = units[i], found[i][1]
+            skips = self._skips(skip, draw)
+            if len(unit) > LONG_UNIT:
+                out[i] = self._segment(unit, skips)[0]
+                continue
+            name: tuple = (unit,)
+            while (skip := next(skips)) < merges:
+                name += (skip,)
+                if name not in known:
+                    known[name] = self._segment(unit, chain(name[1:], repeat(NEVER)))
+                out[i], merges = known[name]
+        return np.frombuffer(b"".join(out), "<i4")
 
     def decode(self, pieces: np.ndarray) -> str:
         return b"".join(map(self.bytes_.__getitem__, pieces.tolist()))[1:].decode("utf-8", "replace")
@@ -122,7 +172,8 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     """
     with open(model, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), dropout, seed))
-    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"),
+                       F.xxhash64(docs[key]).alias("draw"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = worker_model(*shared.value)
@@ -130,7 +181,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                found = [pieces.encode(t) for t in texts]
+                found = list(map(pieces.encode, texts, part.column(2).to_pylist()))
                 ends = np.cumsum([0, *map(len, found)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(ends)),

@@ -186,6 +186,21 @@ def test_pieces_equal_the_library_without_dropout_and_decode_with_it():
     assert len({tuple(v.encode("international understanding").tolist()) for v in varied}) > 1
 
 
+def test_pieces_of_a_repeated_word_vary_within_and_between_documents(spark):
+    pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = documents(spark, [" international" * 400] * 2 + ["international" * 300])
+    found = [r.pieces for r in pieces.encode_pieces(docs, path).orderBy("doc_id").collect()]
+    again = [r.pieces for r in pieces.encode_pieces(docs.repartition(3), path).orderBy("doc_id").collect()]
+    assert found == again and found[0] != found[1]
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    words = [model.encode("international", key).tobytes() for key in range(2000)]
+    draws = [int(model._draws(1, key)[0]) for key in range(2000)]
+    assert len(set(words)) > 5
+    assert words == [model._segment(" international", model._skips(model.gap_list[d >> 48], d))[0] for d in draws]
+
+
 def test_model_scores_and_base_scores(spark):
     texts = sentences(200, 30, 9) + [None, ""]
     docs = documents(spark, texts).withColumn("training", F.col("doc_id") % 5 != 0)
