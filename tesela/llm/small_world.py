@@ -13,8 +13,7 @@ DEGREE = 12        # links a vector makes when it is added; it takes as many fro
 LAYER_SHARE = 16
 BUILD_BEAM = 32
 START_BEAM = 48
-AUDITED = 128      # queries whose links are also counted exhaustively
-RECALL = 0.99
+AUDITED = 512      # queries with links that are also compared exhaustively
 SLACK = 1e-4       # single-precision similarities may be off by this much
 
 
@@ -132,42 +131,55 @@ class SmallWorld:
         """Pairs (query, vector) with a cosine of ``least`` or more in double precision.
 
         ``own`` says that the queries are the graph's own vectors; they start
-        at themselves, and that pair is left out.  A beam full of hits is
-        widened.  A sample of queries is audited against all vectors; while
-        fewer than RECALL of their links are found, all beams are doubled.
-        Beams as wide as the shard give way to an exhaustive comparison.
+        at themselves, and that pair is left out.  Queries drawn at random are
+        compared with all vectors until AUDITED of them have links, not counting
+        those with so many that their beams are widened anyway.  Where links are
+        rare this covers every query.  The others are searched in the graph,
+        unless it misses a single link of an audited query.
         """
         queries = exact.astype(np.float32)
-        start = np.arange(len(queries))[:, None] if own else self.enter(queries)
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        true = queries[audited] @ self.vectors.T >= least
-        beam = START_BEAM
-        while beam < len(self.vectors):
-            found_i, found_j = [], []
-            todo, width = np.arange(len(queries)), beam
-            while len(todo) and width < len(self.vectors):
-                ids, likeness = self.search(queries[todo], width, start[todo])
-                full = likeness[:, -1] >= least - SLACK
-                i, k = np.nonzero((likeness >= least - SLACK) & ~full[:, None])
-                found_i.append(todo[i])
-                found_j.append(ids[i, k])
-                todo, width = todo[full], width * 4
-            i, j = self._compare(queries, todo, least)
-            i, j = np.concatenate([*found_i, i]), np.concatenate([*found_j, j])
-            got = np.zeros((len(queries), 1), np.int64)
-            np.add.at(got[:, 0], i, 1)
-            if got[audited, 0].sum() >= RECALL * true.sum():
-                break
-            beam *= 2
+        order = np.random.default_rng(0).permutation(len(queries))
+        done, telling, true = 0, 0, [np.zeros((2, 0), np.int64)]
+        while done < len(order) and telling < AUDITED:
+            true.append(self._sure(exact, *self._compare(queries, order[done:done + 512], least), least, own))
+            links = np.unique(true[-1][0], return_counts=True)[1]
+            telling += int((links < START_BEAM).sum())
+            done += 512
+        audited, rest = np.hstack(true), order[done:]
+        if not len(rest):
+            return audited[0], audited[1]
+        asked = np.concatenate([np.unique(audited[0]), rest])
+        found = self._sure(exact, *self._walked(queries, asked, least, own), least, own)
+        name = lambda pairs: pairs[0] * len(self.vectors) + pairs[1]
+        if np.isin(name(audited), name(found)).all():
+            found = found[:, np.isin(found[0], rest)]
         else:
-            i, j = self._compare(queries, np.arange(len(queries)), least)
+            found = self._sure(exact, *self._compare(queries, rest, least), least, own)
+        return tuple(np.hstack([audited, found]))
+
+    def _walked(self, queries: np.ndarray, todo: np.ndarray, least: float, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Candidates that the graph gives for the queries ``todo``; a beam full of hits is widened."""
+        start = np.arange(len(queries))[:, None] if own else self.enter(queries)
+        found_i, found_j, width = [], [], START_BEAM
+        while len(todo) and width < len(self.vectors):
+            ids, likeness = self.search(queries[todo], width, start[todo])
+            full = likeness[:, -1] >= least - SLACK
+            i, k = np.nonzero((likeness >= least - SLACK) & ~full[:, None])
+            found_i.append(todo[i])
+            found_j.append(ids[i, k])
+            todo, width = todo[full], width * 4
+        i, j = self._compare(queries, todo, least)
+        return np.concatenate([*found_i, i]), np.concatenate([*found_j, j])
+
+    def _sure(self, exact: np.ndarray, i: np.ndarray, j: np.ndarray, least: float, own: bool) -> np.ndarray:
+        """The candidates that hold in double precision, without a vector's pair with itself."""
         keep = i != j if own else np.ones(len(i), bool)
         i, j = i[keep], j[keep]
         sure = np.zeros(len(i), bool)
         for at in range(0, len(i), 100_000):
             part = slice(at, at + 100_000)
             sure[part] = np.einsum("ij,ij->i", exact[i[part]], self.exact[j[part]]) >= least
-        return i[sure], j[sure]
+        return np.stack([i[sure], j[sure]])
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         found = [np.zeros((2, 0), np.int64)]

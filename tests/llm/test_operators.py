@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tesela.llm import automaton, components, embeddings, language, language_model, pieces, quality, secrets, simhash
-from tesela.llm import token_archive, toxicity, winnowing
+from tesela.llm import small_world, token_archive, toxicity, winnowing
 
 VOCABULARY = ["red", "Blue", "é9", "stone", "river", "1", "of", "the", "ñu", "cloud"]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -152,6 +152,21 @@ def test_vector_links_equal_brute_force(spark):
     assert few_in_a_shard == same.sum() - len(unit)
 
 
+def test_vector_links_that_the_graph_misses_are_found():
+    # A third of the vectors are copies of one; fifty others have a twin each, to which no path leads.
+    draw = np.random.default_rng(13)
+    base = draw.normal(size=(2000, 16))
+    vectors = small_world.unit(np.concatenate([np.repeat(base[:1], 1000, 0), base[1:], base[1:51]]))
+    world = small_world.SmallWorld(vectors)
+    twins = np.r_[1000:1050, len(vectors) - 50:len(vectors)]
+    world.layers[0][np.isin(world.layers[0], twins)] = -1
+    world.layers[0][twins] = -1
+    same = vectors @ vectors.T >= 0.98
+    for own in (True, False):
+        i, j = world.within(vectors, 0.98, own)
+        assert len(i) == len(set(zip(i.tolist(), j.tolist()))) == same.sum() - own * len(vectors)
+
+
 def test_token_archive_round_trip(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
