@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.corpus import saved
-from tesela.llm.language import UNDETERMINED, identify, learn_languages
+from tesela.llm.language import UNDETERMINED, has_letter, identify, learn_languages
 from tesela.llm.pieces import encode_pieces
 from tesela.llm.secrets import redacted, scan_unseen, with_findings
 from tesela.llm.simhash import near_duplicates
@@ -23,8 +23,10 @@ from tesela.sources.tables import read_table
 
 def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
-    found = identify(spark, learn_languages(docs), docs["text"])
-    return docs.where(found["lang"] != UNDETERMINED)
+    model = learn_languages(docs)
+    if not model.languages:  # nothing to learn from, so only the letters tell
+        return docs.where(has_letter(docs["text"]))
+    return docs.where(identify(spark, model, docs["text"])["lang"] != UNDETERMINED)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

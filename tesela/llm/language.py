@@ -65,6 +65,16 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
     return LanguageModel(languages, automaton)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, as ``identify`` sees it; false for null."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct (lang, score) for each text.
 

@@ -52,6 +52,13 @@ def test_language_of_held_out_texts(spark):
     assert docs.select(language.identify(spark, empty, F.col("text"))["lang"].alias("l")).distinct().collect()[0].l == "und"
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(0, "some words", None), (1, "12 !", None), (2, None, None), (3, "é", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [0, 3]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(1000, 1000 + i) for i in range(1, 200)]
