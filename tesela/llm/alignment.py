@@ -15,7 +15,9 @@ pairs only.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,30 +30,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.corpus import narrow, saved
-from tesela.llm.token_archive import WordTokenizer
 from tesela.llm.words import batches_of, utf8
 from tesela.sources.tables import read_table
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 WALK = 512  # tokens of the first tokenizer that one walk covers
-PAIR = 1 << 32  # a pair of ids is first * PAIR + second
+ID_BITS = 20            # a pair of ids is first << ID_BITS | second
+CACHED_WORDS = 500_000
+SPACES_IN_A_ROW = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 
 
-class BytePairs(WordTokenizer):
-    """A byte-level tokenizer, and the bytes that each of its ids stands for."""
+# How byte-level tokenizers of this kind cut texts before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class BytePairs:
+    """A byte-level tokenizer, and the bytes that each of its ids stands for.
+
+    ``definition`` is its JSON text.  Ids must follow the order of its merges.
+    Strings of special tokens inside texts are plain text.
+    """
 
     def __init__(self, definition: str):
-        super().__init__(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings inside texts are plain text
+        import tiktoken
+
+        model = json.loads(definition)["model"]
         # In its vocabulary a printable Latin-1 byte is itself; the others follow from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in plain}
         letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.spelling = [bytes(letters[c] for c in name) if name and all(c in letters for c in name) else b"" for name in names]
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        order = [model["vocab"][m] for m in merged]
+        if order != sorted(order):
+            raise ValueError("the tokenizer's ids do not follow the order of its merges")
+        ranks = {bytes(letters[c] for c in name): model["vocab"][name] for name in [*letters, *merged]}
+        self.encoding = tiktoken.Encoding("byte pairs", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        spelling = {i: name for name, i in ranks.items()}
+        self.spelling = pa.array([spelling.get(i, b"") for i in range(max(spelling) + 1)], pa.large_binary())
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit integers."""
+        return [array("i", ids).tobytes() for ids in map(self.encoding.encode_ordinary, texts)]
 
 
-class Pieces(WordTokenizer):
+class Pieces:
     """A SentencePiece model of merge type, and the bytes that each of its ids stands for.
 
     No piece reaches over a line break, so text after one is encoded without the
@@ -62,25 +84,61 @@ class Pieces(WordTokenizer):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.before = len(self.model.encode("\n"))
-        self.kind = np.dtype("<u2") if self.model.get_piece_size() <= 1 << 16 else np.dtype("<u4")
-        self.words: dict[str, bytes] = {}
-        self.spelling = []
+        self.before = 4 * len(self.model.encode("\n"))
+        spelling = []
         for i in range(self.model.get_piece_size()):
             name = self.model.id_to_piece(i)
             hidden = self.model.is_control(i) or self.model.is_unknown(i)
-            self.spelling.append(bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else
-                                 b"" if hidden else name.replace("▁", " ").encode())
+            spelling.append(bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else
+                            b"" if hidden else name.replace("▁", " ").encode())
+        self.spelling = pa.array(spelling, pa.large_binary())
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode(["\n" + t for t in texts], num_threads=1)
-        return [np.array(ids[self.before:], self.kind).tobytes() for ids in found]
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit integers."""
+        return [array("i", ids).tobytes()[self.before:] for ids in self.model.encode(["\n" + t for t in texts], num_threads=1)]
+
+
+class TwoTokenizers:
+    """Encodes texts with both tokenizers, each different word once.
+
+    Neither joins anything over a single space or a line break, so a text's ids
+    are those of its words.  Texts with white space in a row are encoded whole.
+    """
+
+    def __init__(self, definition: str, model: bytes):
+        self.both = BytePairs(definition), Pieces(model)
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+
+    def _ids(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        return [*zip(*(t.ids(texts) for t in self.both))]
+
+    def encode(self, texts: pa.Array) -> list[Tokens]:
+        """Tokens of " " + text by both tokenizers; none for null and empty texts."""
+        empty = pc.equal(pc.fill_null(texts, ""), "")
+        texts = pc.if_else(empty, "", pc.binary_join_element_wise(" ", texts, ""))
+        whole = pc.match_substring_regex(texts, SPACES_IN_A_ROW)
+        parts = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n"), " ")
+        bounds = parts.offsets.to_numpy()
+        words = parts.values.dictionary_encode()
+        # Words are without the space before them, but keep a line break; the first of a text is always empty.
+        names = words.dictionary.to_pylist()
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = [w for w in names if w not in self.words]
+        self.words.update(zip(new, self._ids([w if w[:1] == "\n" else f" {w}" for w in new])))
+        known = [self.words[w] for w in names]
+        which = words.indices.to_numpy().copy()
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        which[bounds[:-1]] = len(known)
+        which[bounds[rows]] = len(known) + 1 + np.arange(len(rows))
+        known += [(b"", b""), *self._ids(texts.take(pa.array(rows)).to_pylist())]
+        return [Tokens.of(tokenizer, ids, which, bounds) for tokenizer, ids in zip(self.both, zip(*known))]
 
 
 @lru_cache(maxsize=1)
-def worker_tokenizers(definition: str, model: bytes) -> tuple[BytePairs, Pieces]:
-    """One pair of tokenizers for each Python worker, so that its tasks share the words they know."""
-    return BytePairs(definition), Pieces(model)
+def worker_tokenizers(definition: str, model: bytes) -> TwoTokenizers:
+    """One pair of tokenizers for each Python worker, so that its tasks share the words it knows."""
+    return TwoTokenizers(definition, model)
 
 
 @dataclass(frozen=True)
@@ -93,11 +151,12 @@ class Tokens:
     joined: bytes     # what the tokens of the whole batch stand for
 
     @staticmethod
-    def of(tokenizer: BytePairs | Pieces, texts: pa.Array) -> Tokens:
-        found = tokenizer.encode(texts)
-        ids = np.frombuffer(b"".join(found), tokenizer.kind).astype(np.int64)
-        bounds = np.cumsum([0, *(len(f) // tokenizer.kind.itemsize for f in found)])
-        _, ends, joined = pa.array(tokenizer.spelling, pa.large_binary()).take(pa.array(ids)).buffers()
+    def of(tokenizer: BytePairs | Pieces, words: tuple[bytes, ...], which: np.ndarray, texts: np.ndarray) -> Tokens:
+        """Put texts together from the ids of words; text i is which[texts[i]:texts[i + 1]]."""
+        _, ends, joined = pa.array(words, pa.large_binary()).take(pa.array(which)).buffers()
+        bounds = np.frombuffer(ends, np.int64)[texts] // 4
+        ids = np.frombuffer(joined or b"", np.int32)[:bounds[-1]]
+        _, ends, joined = tokenizer.spelling.take(pa.array(ids)).buffers()
         ends = np.frombuffer(ends, np.int64)[1:len(ids) + 1]
         return Tokens(ids, bounds, ends, bytes(joined or b"")[:ends[-1] if len(ends) else 0])
 
@@ -132,6 +191,12 @@ def walk(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return links_a[:size], links_b[:size], np.sort(cut_a), np.sort(cut_b)
 
 
+@lru_cache(maxsize=1)
+def decimals(top: int) -> pa.Array:
+    """The numbers below ``top`` in decimal, once with each mark that can follow: , | and ;"""
+    return pa.array([b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(top)], pa.large_binary())
+
+
 @dataclass(frozen=True)
 class Alignment:
     """Aligned tokens of a batch: links (positions in a and b) and the last tokens of each group."""
@@ -144,29 +209,35 @@ class Alignment:
     cuts_b: np.ndarray
 
     @staticmethod
-    def of(texts: pa.Array, first: BytePairs, second: Pieces) -> Alignment:
+    def of(texts: pa.Array, tokenizers: TwoTokenizers) -> Alignment:
         """Align " " + text.  Null and empty texts, and those that a tokenizer changes, have no tokens."""
+        a, b = tokenizers.encode(texts)
         bodies = [b" " + t if t else b"" for t in utf8(texts)]
-        a, b = (Tokens.of(t, pa.array(bodies, pa.binary()).cast(pa.string())) for t in (first, second))
         if a.joined == b.joined == b"".join(bodies):
             return Alignment(a, b, *walk(a, b))
         kept = [body == x == y for body, x, y in zip(bodies, a.spelled(), b.spelled())]
-        return Alignment.of(pc.if_else(pa.array(kept), texts, None), first, second)
+        return Alignment.of(pc.if_else(pa.array(kept), texts, None), tokenizers)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different pairs of linked ids of each text, in order of texts: text, pair and how often."""
+        code = self.a.owner[self.links_a] << 2 * ID_BITS | self.a.ids[self.links_a].astype(np.int64) << ID_BITS | self.b.ids[self.links_b]
+        code.sort()
+        new = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[:len(code)])
+        return code[new] >> 2 * ID_BITS, code[new] & (1 << 2 * ID_BITS) - 1, np.diff(np.append(new, len(code)))
 
     def group_texts(self) -> list[bytes]:
         """For each text its groups as decimal ids: ``a1,a2|b1;a3|b2,b3``."""
-        top = int(max(self.a.ids.max(initial=0), self.b.ids.max(initial=0))) + 1
-        table = pa.array([b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(top)], pa.large_binary())
-        groups_a = np.searchsorted(self.cuts_a, np.arange(len(self.a.ids)))  # the group of each token
-        groups_b = np.searchsorted(self.cuts_b, np.arange(len(self.b.ids)))
+        top = 1 << int(max(self.a.ids.max(initial=0), self.b.ids.max(initial=0))).bit_length()
+        # The group of each token.
+        groups_a, groups_b = (np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=-1)) for cuts in (self.cuts_a, self.cuts_b))
         upto_a = self.cuts_a + 1  # tokens up to the end of each group
         before_b = np.concatenate([[0], self.cuts_b + 1])
-        written = np.empty(len(self.a.ids) + len(self.b.ids), np.int64)
-        marks_a, marks_b = np.zeros(len(self.a.ids), np.int64), np.zeros(len(self.b.ids), np.int64)
+        written = np.empty(len(self.a.ids) + len(self.b.ids), np.int32)
+        marks_a, marks_b = np.zeros(len(self.a.ids), np.int32), np.zeros(len(self.b.ids), np.int32)
         marks_a[self.cuts_a], marks_b[self.cuts_b] = top, 2 * top
         written[np.arange(len(self.a.ids)) + before_b[groups_a]] = self.a.ids + marks_a
         written[np.arange(len(self.b.ids)) + upto_a[groups_b]] = self.b.ids + marks_b
-        _, ends, joined = table.take(pa.array(written)).buffers()
+        _, ends, joined = decimals(top).take(pa.array(written)).buffers()
         ends, joined = np.frombuffer(ends, np.int64)[self.a.bounds + self.b.bounds].tolist(), memoryview(joined or b"")
         return [bytes(joined[x:max(x, y - 1)]) for x, y in zip(ends, ends[1:])]
 
@@ -191,7 +262,7 @@ def aligned_tokens(docs: DataFrame, definition: str, model: str, key: str = "doc
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = worker_tokenizers(*shared.value)
         for batch in batches_of(batches, 1, BATCH_BYTES):
-            found = Alignment.of(batch.column(1), *tokenizers)
+            found = Alignment.of(batch.column(1), tokenizers)
             columns = []
             for tokens, cuts in ((found.a, found.cuts_a), (found.b, found.cuts_b)):
                 columns.append((tokens.ids, tokens.bounds))
@@ -217,11 +288,10 @@ def _blocks(rows: DataFrame, shared) -> DataFrame:
         tokenizers = worker_tokenizers(*shared.value)
         number = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(batches_of(batches, 1, BATCH_BYTES), number):
-            found = Alignment.of(batch.column(1), *tokenizers)
+            found = Alignment.of(batch.column(1), tokenizers)
             a, b, n = found.a, found.b, batch.num_rows
-            pairs, which = np.unique(a.ids[found.links_a] * PAIR + b.ids[found.links_b], return_inverse=True)
-            own, times = np.unique(a.owner[found.links_a] * max(1, len(pairs)) + which, return_counts=True)
-            owner, which = np.divmod(own, max(1, len(pairs)))
+            owner, own, times = found.pairs()
+            pairs, which = np.unique(own, return_inverse=True)
             digests = [hashlib.sha256(t).hexdigest() if t else "" for t in found.group_texts()]
             lists = [batch.column(0), np.diff(a.bounds), np.diff(b.bounds), np.bincount(a.owner[found.cuts_a], minlength=n), digests,
                      pairs, np.bincount(which, minlength=len(pairs)).astype(np.int32),
@@ -238,7 +308,7 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     """How many documents link each pair of ids, and the most that any pair with the same first id has."""
     counts = blocks.select(F.explode(F.arrays_zip("pairs", "held")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(
         F.sum("x.held").alias("n"))
-    first = F.shiftright("pair", 32)
+    first = F.shiftright("pair", ID_BITS)
     best = counts.groupBy(first.alias("first")).agg(F.max("n").alias("most"))
     return counts.join(best, first == F.col("first")).select("pair", "n", "most")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,25 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def lean_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes the shuffle files of each job as soon as it has ended.
+
+    For operators that write several tables in turn, whose shuffles would
+    otherwise stay on the executors' disks together.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The part of a document in a fixed split: the CRC-32 of its id as text, modulo ``parts``.
 

@@ -58,6 +58,19 @@ def sequences(words: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.nda
     return total[at], at
 
 
+def rolled(words: np.ndarray, length: int, base: int = FIRST) -> np.ndarray:
+    """Hashes of all sequences of ``length`` words, also those that reach into the next text.
+
+    The effort does not depend on ``length``.
+    """
+    count = len(words) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(base, 1 << max(20, len(words).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * up[:len(words)], dtype=np.uint64)])
+    return mixed((sums[length:] - sums[:-length]) * down[:count])
+
+
 def utf8(texts: pa.Array, lower: bool = False) -> list[bytes]:
     """The bytes of each text, none for a null; A to Z become lower case if asked."""
     found = [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
