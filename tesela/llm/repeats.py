@@ -7,8 +7,8 @@ where each comes first.  Recurring windows that follow each other there make up
 a passage, and passages are the phrases to search for.
 
 Documents are then read in blocks.  Every block gets the passages that its
-documents repeat, compiled into an Aho-Corasick automaton whose letters are
-whole words, and streams its documents past it.  The automaton holds one seed
+documents repeat, compiled into an Aho-Corasick automaton that reads whole
+words, and streams its documents past it.  The automaton holds one seed
 of SEED words for every SEED + 1 words of a passage; wherever a document has a
 seed, the match is extended word by word, so what is removed has been compared
 as text, not by hash.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ GRAM = 6
 SEED = 10              # 2 * SEED <= WINDOW, so that every window of a passage holds a whole seed
 BATCH_BYTES = 1_000_000
 BLOCK_BYTES = 6_000_000
-SHARD_WORDS = 500_000  # words of passages in one automaton
+SHARD_WORDS = 500_000  # words of passages in one automaton, about
+DIGIT_BITS = 6         # 64 digits, and at most four for a word
 STARTS = 28            # bits of a place that count words; the others count documents
 PIECE = 8              # passages are handed out in pieces of 2**PIECE windows
 
@@ -118,46 +120,53 @@ def passages(texts: DataFrame, firsts: DataFrame, window: int = WINDOW) -> DataF
 
 
 class Phrases:
-    """An automaton over some passages, whose letters are whole words."""
+    """An automaton over some passages that reads whole words.
+
+    Each word is a number, spelled in as many digits for all words.  Few
+    different digits keep the automaton fast, and each place of a number has
+    digits of its own, so that no match begins inside a word.
+    """
 
     def __init__(self, texts: list[bytes], places: list[int]):
         import ahocorasick
 
         passages = [t.split() for t in texts]
-        self.letters = {word: i for i, word in enumerate({w for p in passages for w in p}, 1)}
+        self.numbers = {word: i for i, word in enumerate({w for p in passages for w in p}, 1)}
+        self.digits = -(-len(self.numbers).bit_length() // DIGIT_BITS)
         self.passages, self.places = [self.spell(p) for p in passages], places
         seeds = defaultdict(list)
-        for i, letters in enumerate(self.passages):
-            text = self._text(letters)
-            for at in range(0, len(letters) - SEED + 1, SEED + 1):
-                seeds[text[at:at + SEED]].append((i, at))
+        for i, numbers in enumerate(self.passages):
+            text, d = self._text(numbers), self.digits
+            for at in range(0, len(numbers) - SEED + 1, SEED + 1):
+                seeds[text[at * d:(at + SEED) * d]].append((i, at))
         self.automaton = ahocorasick.Automaton()
         for seed, found in seeds.items():
             self.automaton.add_word(seed, found)
         self.automaton.make_automaton()
 
     def spell(self, words: list[bytes]) -> np.ndarray:
-        """One letter for each word; 0 if no passage has it."""
-        return np.fromiter((self.letters.get(w, 0) for w in words), np.uint32, len(words))
+        """The number of each word; 0 if no passage has it."""
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
 
-    @staticmethod
-    def _text(letters: np.ndarray) -> str:
-        # Codes from D800 to DFFF are no characters.
-        return (letters + (letters >= 0xD800) * np.uint32(0x800)).astype("<u4").tobytes().decode("utf-32-le")
+    def _text(self, numbers: np.ndarray) -> str:
+        places = np.arange(self.digits)
+        digits = numbers[:, None] >> DIGIT_BITS * places & (1 << DIGIT_BITS) - 1
+        return (digits + (places << DIGIT_BITS)).astype(np.uint8).tobytes().decode("latin-1")
 
     def repeated(self, words: list[bytes], place: int, window: int) -> Iterator[tuple[int, int]]:
         """Stretches (start, end) of a text whose windows all occur earlier; ``place`` is where it starts."""
-        letters = self.spell(words)
+        numbers = self.spell(words)
         reached: dict[tuple[int, int], int] = {}
-        for end, found in self.automaton.iter(self._text(letters)):
+        for end, found in self.automaton.iter(self._text(numbers)):
+            end //= self.digits
             start = end - SEED + 1
             for i, at in found:
                 shift = start - at
                 if reached.get((i, shift), -1) > end:
                     continue  # inside a match that another seed has found
                 passage = self.passages[i]
-                low, high = max(0, -shift), min(len(passage), len(letters) - shift)
-                differ = np.flatnonzero(passage[low:high] != letters[low + shift:high + shift]) + low
+                low, high = max(0, -shift), min(len(passage), len(numbers) - shift)
+                differ = np.flatnonzero(passage[low:high] != numbers[low + shift:high + shift]) + low
                 turn = np.searchsorted(differ, at)
                 first = int(differ[turn - 1]) + 1 if turn else low
                 last = int(differ[turn]) if turn < len(differ) else high
@@ -182,7 +191,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     spark = docs.sparkSession
     with lean_shuffles(spark):
         texts = numbered(docs.select(docs[key].alias("key"), docs[text].alias("text")))
-        known = saved(prints(texts.select("row", "text"), window), "prints")
+        # Read twice, because all windows of a corpus take more room than its texts.
+        known = prints(texts.select("row", "text"), window)
         recurring = known.groupBy("print").count().where("count > 1")
         suspects = saved(known.join(recurring, "print", "left_semi"), "recurring-prints")
         # A struct, so that one frequent print is not dealt to a single task.
@@ -197,8 +207,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             block(F.col("place")).alias("block"), F.shiftright("first", PIECE).alias("piece")).distinct()
         found = passages(texts.select("row", "text"), firsts.select(F.col("first").alias("place")), window)
         handed = saved(asked.join(found, "piece").select("block", "place", "words"), "passages")
-        return saved(_scan(texts.withColumn("block", F.floor(F.col("row") / per_block)), handed, window), "without-repeats"
-                     ).withColumnRenamed("key", key)
+        return _scan(texts.withColumn("block", F.floor(F.col("row") / per_block)), handed, window).withColumnRenamed("key", key)
 
 
 def _scan(texts: DataFrame, handed: DataFrame, window: int) -> DataFrame:
