@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +55,11 @@ def numbered(docs: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(parts), "part").select((F.col("id") + F.col("shift")).alias("row"), "key", "text")
 
 
-def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, only: bool = False) -> DataFrame:
     """Windows of (row, text), those in a row with one print together: print, place and marks.
 
-    place is that of the first window; marks has a hash for each of them.
+    place is that of the first window; marks has a hash for each of them.  With
+    ``only``, the result has the prints alone.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +86,9 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFram
                 again = np.flatnonzero(marks[lag:] == marks[:-lag]) + lag
                 new[again[since[again] >= lag]] = True
             first = np.flatnonzero(new)
+            if only:
+                yield pa.RecordBatch.from_arrays([pa.array(least[first].view(np.int64))], ["print"])
+                continue
             begins = np.searchsorted(owner, np.arange(batch.num_rows))
             rows = batch.column(0).to_numpy()
             places = (rows[own[first]] << STARTS) + at[first] - begins[own[first]]
@@ -92,7 +96,7 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFram
                 [pa.array(least[first].view(np.int64)), pa.array(places),
                  pa.ListArray.from_arrays(pa.array([*first, len(at)], pa.int32()), pa.array(marks))], ["print", "place", "marks"])
 
-    return texts.mapInArrow(read, "print long, place long, marks array<int>")
+    return texts.mapInArrow(read, "print long" if only else "print long, place long, marks array<int>")
 
 
 def passages(texts: DataFrame, firsts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -134,10 +138,11 @@ class Phrases:
         self.numbers = {word: i for i, word in enumerate({w for p in passages for w in p}, 1)}
         self.digits = -(-len(self.numbers).bit_length() // DIGIT_BITS)
         self.passages, self.places = [self.spell(p) for p in passages], places
+        self.texts = [self._text(p) for p in self.passages]
         seeds = defaultdict(list)
-        for i, numbers in enumerate(self.passages):
-            text, d = self._text(numbers), self.digits
-            for at in range(0, len(numbers) - SEED + 1, SEED + 1):
+        d = self.digits
+        for i, text in enumerate(self.texts):
+            for at in range(0, len(text) // d - SEED + 1, SEED + 1):
                 seeds[text[at * d:(at + SEED) * d]].append((i, at))
         self.automaton = ahocorasick.Automaton()
         for seed, found in seeds.items():
@@ -156,20 +161,29 @@ class Phrases:
     def repeated(self, words: list[bytes], place: int, window: int) -> Iterator[tuple[int, int]]:
         """Stretches (start, end) of a text whose windows all occur earlier; ``place`` is where it starts."""
         numbers = self.spell(words)
+        # Words that no passage has cut the text; only stretches that hold a window are read on.
+        cuts = np.concatenate([[-1], np.flatnonzero(numbers == 0), [len(numbers)]])
+        wide = np.flatnonzero(np.diff(cuts) > window)
+        if not len(wide):
+            return
+        text, d = self._text(numbers), self.digits
         reached: dict[tuple[int, int], int] = {}
-        for end, found in self.automaton.iter(self._text(numbers)):
-            end //= self.digits
+        stretches = zip((cuts[wide] + 1).tolist(), cuts[wide + 1].tolist())
+        for end, found in chain.from_iterable(self.automaton.iter(text, a * d, b * d) for a, b in stretches):
+            end //= d
             start = end - SEED + 1
             for i, at in found:
                 shift = start - at
                 if reached.get((i, shift), -1) > end:
                     continue  # inside a match that another seed has found
                 passage = self.passages[i]
-                low, high = max(0, -shift), min(len(passage), len(numbers) - shift)
-                differ = np.flatnonzero(passage[low:high] != numbers[low + shift:high + shift]) + low
-                turn = np.searchsorted(differ, at)
-                first = int(differ[turn - 1]) + 1 if turn else low
-                last = int(differ[turn]) if turn < len(differ) else high
+                first, last = 0, len(passage)
+                if shift < 0 or not text.startswith(self.texts[i], shift * d):  # not the whole passage
+                    low, high = max(0, -shift), min(len(passage), len(numbers) - shift)
+                    differ = np.flatnonzero(passage[low:high] != numbers[low + shift:high + shift]) + low
+                    turn = np.searchsorted(differ, at)
+                    first = int(differ[turn - 1]) + 1 if turn else low
+                    last = int(differ[turn]) if turn < len(differ) else high
                 reached[i, shift] = last + shift
                 moved = place + shift - self.places[i]  # how much later the text has it
                 if last - first >= window and moved:
@@ -191,10 +205,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     spark = docs.sparkSession
     with lean_shuffles(spark):
         texts = numbered(docs.select(docs[key].alias("key"), docs[text].alias("text")))
-        # Read twice, because all windows of a corpus take more room than its texts.
-        known = prints(texts.select("row", "text"), window)
-        recurring = known.groupBy("print").count().where("count > 1")
-        suspects = saved(known.join(recurring, "print", "left_semi"), "recurring-prints")
+        # Texts are read twice, because all windows of a corpus take more room than they do.
+        recurring = saved(prints(texts.select("row", "text"), window, only=True).groupBy("print").count().where("count > 1")
+                          .select("print"), "recurring-prints")
+        suspects = saved(prints(texts.select("row", "text"), window).join(recurring, "print", "left_semi"), "suspects")
         # A struct, so that one frequent print is not dealt to a single task.
         windows = suspects.select("print", "place", F.posexplode("marks").alias("i", "mark")).select(
             F.struct("print", "mark").alias("window"), (F.col("place") + F.col("i")).alias("place"))
@@ -203,8 +217,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
         per_block = max(1, int(BLOCK_BYTES * rows / max(1, size or 0)))
         block = lambda place: F.floor(F.shiftright(place, STARTS) / per_block)
-        asked = windows.join(firsts, "window").where("place != first").select(
-            block(F.col("place")).alias("block"), F.shiftright("first", PIECE).alias("piece")).distinct()
+        asked = saved(windows.join(firsts, "window").where("place != first").select(
+            block(F.col("place")).alias("block"), F.shiftright("first", PIECE).alias("piece")).distinct(), "asked-passages")
         found = passages(texts.select("row", "text"), firsts.select(F.col("first").alias("place")), window)
         handed = saved(asked.join(found, "piece").select("block", "place", "words"), "passages")
         return _scan(texts.withColumn("block", F.floor(F.col("row") / per_block)), handed, window).withColumnRenamed("key", key)
