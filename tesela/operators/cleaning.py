@@ -9,6 +9,8 @@ of anything larger than one value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +71,8 @@ def fill_group_mean(df: DataFrame, col: str, key: str) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any column (or in ``subset``)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null in any column (or in ``subset``); NaN is a value."""
+    return df.where(reduce(and_, [F.col(f"`{c}`").isNotNull() for c in subset or df.columns]))
 
 
 def inject_nulls(df: DataFrame, cols: Sequence[str], key: str, rate: float, seed: int) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from tesela.functions.dates import parse_loose_date
 from tesela.functions.numeric import exact_mean
 from tesela.operators.relational import once_per_key
-from tesela.operators.scan import prefix_scans, with_chunks
 from tesela.session import materialize, scratch_path
 from tesela.sources.tables import read_table
 
@@ -334,108 +333,3 @@ def catalogue_apply_changes(spark: SparkSession, root: str, out: str | None = No
     out = out or scratch_path(spark, "catalogue_snapshot")
     nxt.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
-
-
-def change_effects(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """For every change: did its product exist just before (``matched``), did it
-    alter a stored value or remove the product (``modified``), did it create
-    the product (``upserted``).
-
-    The state just before each change comes from three chunked running scans
-    per product (lifecycle and last set values; effective increments and
-    multipliers; the last stock and price base points), never from a replay.
-    A set price equal to the current price counts as unmodified when it agrees
-    to twelve significant digits, since the current price is a product of
-    multipliers.
-    """
-    op = F.col("op")
-    is_set, is_del = op == "set", op == "delete"
-    chunk = F.col("_chunk")
-    init = snapshot.select("product_id", *[F.col(f).alias(f"init_{f}") for f in SET_FIELDS]) \
-        .withColumn("init_exists", F.lit(True))
-    c = with_chunks(changes, "ord").join(init, "product_id", "left").withColumn("init_exists", F.coalesce("init_exists", F.lit(False)))
-
-    c = c.withColumn("_life_v", F.when(is_set | is_del, F.struct(F.col("ord").alias("o"), is_set.alias("s"))))
-    c = c.withColumn("_del_v", F.when(is_del, F.col("ord")))
-    specs = [("_life_v", "last", "_life", False), ("_del_v", "last", "_del", False)]
-    for f in ("name", "category", "brand", "active"):
-        c = c.withColumn(f"_v_{f}", F.when(is_set & F.col(f).isNotNull(),
-                                           F.struct(F.col("ord").alias("o"), F.col(f).alias("v"))))
-        specs.append((f"_v_{f}", "last", f"_last_{f}", False))
-    c = prefix_scans(c, specs, "ord", by=["product_id"], chunk=chunk)
-    matched = F.coalesce(F.col("_life.s"), F.col("init_exists"))
-    seg_existing = F.col("_del").isNull() & F.col("init_exists")
-    c = c.withColumn("matched", matched)
-
-    amount = F.col("amount")
-    eff_inc = (op == "inc") & F.col("matched") & amount.isNotNull()
-    eff_mul = (op == "mul") & F.col("matched") & amount.isNotNull()
-    c = c.withColumns({
-        "_inc_a": F.when(eff_inc, amount), "_inc_n": F.when(eff_inc, F.lit(1)),
-        "_mul_log": F.when(eff_mul & (amount != 0), F.log(F.abs(amount))),
-        "_mul_neg": F.when(eff_mul & (amount < 0), F.lit(1)),
-        "_mul_zero": F.when(eff_mul & (amount == 0), F.lit(1)),
-        "_mul_n": F.when(eff_mul, F.lit(1)),
-    })
-    c = prefix_scans(c, [(n, "sum", f"{n}_before", False)
-                         for n in ("_inc_a", "_inc_n", "_mul_log", "_mul_neg", "_mul_zero", "_mul_n")],
-                     "ord", by=["product_id"], chunk=chunk)
-
-    def reset(field: str, sums: list[str]) -> Column:
-        return F.when(is_del | (is_set & F.col(field).isNotNull()), F.struct(
-            F.col("ord").alias("o"), is_set.alias("s"), F.col(field).cast("double").alias("v"),
-            *[F.col(f"{n}_before").alias(n) for n in sums]))
-
-    c = c.withColumns({"_rs_stock": reset("stock", ["_inc_a", "_inc_n"]),
-                       "_rs_price": reset("price", ["_mul_log", "_mul_neg", "_mul_zero", "_mul_n"])})
-    c = prefix_scans(c, [("_rs_stock", "last", "_stock_reset", False), ("_rs_price", "last", "_price_reset", False)],
-                     "ord", by=["product_id"], chunk=chunk)
-
-    def since(name: str, field: str) -> Column:
-        base = F.coalesce(F.col(f"{field}.{name}"), F.lit(0))
-        return F.col(f"{name}_before") - base
-
-    def base_value(field: str, reset_col: str) -> Column:
-        r = F.col(reset_col)
-        return F.when(r.isNotNull(), F.when(F.col(f"{reset_col}.s"), F.col(f"{reset_col}.v"))) \
-            .when(F.col("init_exists"), F.col(f"init_{field}").cast("double"))
-
-    stock_base = base_value("stock", "_stock_reset")
-    inc_n = since("_inc_n", "_stock_reset")
-    stock_now = F.when(inc_n > 0, F.coalesce(stock_base, F.lit(0.0)) + since("_inc_a", "_stock_reset")) \
-        .otherwise(stock_base)
-    price_base = base_value("price", "_price_reset")
-    mul_n = since("_mul_n", "_price_reset")
-    zeros = since("_mul_zero", "_price_reset")
-    sign = F.when(since("_mul_neg", "_price_reset") % 2 == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
-    factor = F.when(zeros > 0, F.lit(0.0)).otherwise(sign * F.exp(since("_mul_log", "_price_reset")))
-    price_now = F.when(mul_n > 0, F.coalesce(price_base, F.lit(0.0)) * factor).otherwise(price_base)
-
-    def current(f: str) -> Column:
-        last = F.col(f"_last_{f}")
-        in_seg = last.isNotNull() & (F.col("_del").isNull() | (F.col(f"_last_{f}.o") > F.col("_del")))
-        return F.when(in_seg, F.col(f"_last_{f}.v")).when(seg_existing, F.col(f"init_{f}"))
-
-    changed = [F.col(f).isNotNull() & ~F.col(f).eqNullSafe(current(f)) for f in ("name", "category", "brand", "active")]
-    changed.append(F.col("stock").isNotNull() & ~F.col("stock").cast("double").eqNullSafe(stock_now))
-    changed.append(F.col("price").isNotNull() & (price_now.isNull() | (
-        F.abs(F.col("price") - price_now) > F.lit(1e-12) * F.greatest(F.abs(F.col("price")), F.abs(price_now)))))
-    set_modified = changed[0]
-    for x in changed[1:]:
-        set_modified = set_modified | x
-    modified = F.col("matched") & (
-        is_del
-        | (eff_inc & ((amount != 0) | stock_now.isNull()))
-        | (eff_mul & (price_now.isNull() | ((amount != 1) & (price_now != 0))))
-        | (is_set & set_modified))
-    return c.select("change_id", "product_id", "op", "matched", modified.alias("modified"),
-                    (is_set & ~F.col("matched")).alias("upserted"))
-
-
-def catalogue_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Matched, modified and upserted counts per change kind."""
-    changes = distinct_changes(read_table(spark, root, "product_changes"))
-    effects = change_effects(_products(spark, root), changes)
-    return effects.groupBy("op").agg(
-        F.count(F.lit(1)).alias("changes"), F.count_if("matched").alias("matched"),
-        F.count_if("modified").alias("modified"), F.count_if("upserted").alias("upserted"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.text import canonical, with_canonical
+from tesela.operators.asof import as_of
 from tesela.operators.relational import once_per_key, top_k
 from tesela.operators.scan import prefix_scan
 from tesela.session import scratch_path
@@ -133,6 +134,41 @@ SELECT rank::INTEGER AS rank, player_id, name, goals FROM (
 """
 
 
+def team_goals_by_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per team, each credited to its scorer's team when the match was recorded.
+
+    Goals of players without a team at that time, or whose team text names no
+    team, are summed in one more row without a team.
+    """
+    counted = resolved_matches(spark, root).where(F.col("home_id").isNotNull() & F.col("away_id").isNotNull())
+    goals = counted.select("recorded_at", F.explode("scorers").alias("player_key", "goals"))
+    log = once_per_key(read_table(spark, root, "players"), "seq", ["player_id", "updated_at", "team"]).withColumn(
+        "player_key", F.col("player_id").cast("string"))
+    scored = goals.join(log.select("player_key").distinct(), "player_key", "left_semi")
+    credited = as_of(scored, log, "player_key", "recorded_at", "updated_at", ["team"], tie="seq")
+    per_text = credited.groupBy("team").agg(F.sum(F.coalesce("goals", F.lit(0))).alias("goals"))
+    teams = _teams(spark, root)
+    ids = resolve_texts(per_text, teams, "team")
+    totals = per_text.join(ids, per_text["team"] == ids["team"], "left").groupBy("team_id").agg(F.sum("goals").alias("goals"))
+    zero = F.coalesce("goals", F.lit(0)).cast("bigint").alias("goals")
+    every = F.broadcast(teams).join(totals, "team_id", "left").select("team_id", "name", zero)
+    return every.unionByName(totals.where("team_id IS NULL").select("team_id", F.lit(None).cast("string").alias("name"), zero))
+
+
+TEAM_GOALS_BY_SCORER_SQL = _RESOLVED_SQL + """,
+pl AS (SELECT DISTINCT ON (seq) player_id::VARCHAR AS k, seq, updated_at, team FROM players),
+g AS (SELECT row_number() OVER () AS n, recorded_at, e.key AS k, coalesce(e.value, 0) AS goals
+      FROM (SELECT recorded_at, unnest(map_entries(scorers)) AS e FROM r)),
+c AS (SELECT g.n, any_value(g.goals) AS goals, max_by(pl.team, (pl.updated_at, pl.seq)) AS team
+      FROM g LEFT JOIN pl ON pl.k = g.k AND pl.updated_at <= g.recorded_at
+      WHERE g.k IN (SELECT k FROM pl) GROUP BY g.n),
+i AS (SELECT t.team_id, c.goals FROM c LEFT JOIN t ON t.k = lower(trim(regexp_replace(nfc_normalize(c.team), '\\s+', ' ', 'g')))),
+s AS (SELECT team_id, sum(goals) AS goals FROM i GROUP BY team_id)
+SELECT t.team_id, t.name, coalesce(s.goals, 0)::BIGINT AS goals FROM t LEFT JOIN s USING (team_id)
+UNION ALL SELECT NULL, NULL, goals::BIGINT FROM s WHERE team_id IS NULL
+"""
+
+
 def match_history(spark: SparkSession, root: str) -> DataFrame:
     """Played, resolved matches with both team names, newest round first."""
     teams = F.broadcast(_teams(spark, root))

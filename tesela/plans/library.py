@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesela.functions.dates import parse_loose_date
 from tesela.functions.numeric import exact_mean
 from tesela.functions.text import with_canonical
 from tesela.operators import aggregates
-from tesela.session import scratch_path
-from tesela.sources.schemas import schema_of
+from tesela.operators.relational import once_per_key
+from tesela.operators.scan import prefix_scan
+from tesela.session import materialize, scratch_path
+from tesela.sources.schemas import SCHEMAS, schema_of
 from tesela.sources.tables import read_table, table_path
 
 
@@ -182,3 +185,91 @@ SELECT degree, count(*) AS overdue_loans, sum(fine)::BIGINT AS total_fine
 FROM loans LEFT JOIN students USING (student_id)
 WHERE returned_date IS NULL AND TRY_CAST(due_date AS DATE) < DATE '2024-12-31' GROUP BY degree
 """
+
+
+def merge_categories(categories: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply updates, one row per update_id, to the categories; returns the next ones and a report.
+
+    An update sets the location of its category.  A category that does not
+    exist yet is created with the update's name and description and no books.
+    The report has one row: updates, matched, modified and inserted.
+    """
+    order = F.col("update_id")
+    last = updates.groupBy("category_id").agg(
+        F.count("*").alias("_updates"), F.max_by(F.struct("location"), order).alias("_last"),
+        F.min_by(F.struct("name", "description"), order).alias("_first"))
+    stored = categories.select(F.col("category_id").alias("_id"), "name", "description", F.col("location").alias("_location"),
+                               "book_count", F.lit(True).alias("_stored"))
+    both = stored.join(last, F.col("_id").eqNullSafe(F.col("category_id")), "full_outer")
+    is_new = F.col("_stored").isNull()
+    merged = both.select(
+        F.coalesce("_id", "category_id").alias("category_id"),
+        *[F.when(is_new, F.col(f"_first.{c}")).otherwise(F.col(c)).alias(c) for c in ("name", "description")],
+        F.when(F.col("_last").isNotNull(), F.col("_last.location")).otherwise(F.col("_location")).alias("location"),
+        F.when(is_new, F.lit(0).cast("bigint")).otherwise(F.col("book_count")).alias("book_count"))
+
+    # An update modifies its category if the location differs from what the one before left.
+    start = categories.select(F.lit(None).cast("bigint").alias("update_id"), "category_id", "location", F.lit(True).alias("_start"))
+    moves = updates.select("update_id", "category_id", "location").unionByName(start, allowMissingColumns=True)
+    moves = moves.withColumns({"_at": F.struct("update_id", "category_id"), "_is": F.struct("location")})
+    seen = prefix_scan(moves, "_is", "last", "_at", "_was", by=["category_id"], inclusive=False).where("_start IS NULL")
+    found = F.col("_was").isNotNull()
+    report = seen.agg(F.count("*").alias("updates"), F.count_if(found).alias("matched"),
+                      F.count_if(found & ~F.col("_was.location").eqNullSafe(F.col("location"))).alias("modified"),
+                      F.count_if(~found).alias("inserted"))
+    return merged, report
+
+
+def catalogue_category_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the library's categories; writes the next categories and a report of what the updates did."""
+    updates = materialize(once_per_key(read_table(spark, root, "category_updates"), "update_id"))
+    merged, report = merge_categories(read_table(spark, root, "categories"), updates)
+    out = out or scratch_path(spark, "categories")
+    report.write.parquet(f"{out}/report")
+    merged.write.parquet(f"{out}/categories")
+    return spark.read.schema(SCHEMAS["categories"]).parquet(f"{out}/categories")
+
+
+CATALOGUE_CATEGORY_UPSERT_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM category_updates),
+l AS (SELECT category_id, arg_max_null(location, update_id) AS location, arg_min_null(name, update_id) AS name,
+             arg_min_null(description, update_id) AS description FROM u GROUP BY category_id)
+SELECT category_id, c.name, c.description, CASE WHEN l.category_id IS NULL THEN c.location ELSE l.location END AS location, c.book_count
+FROM categories c LEFT JOIN l USING (category_id)
+UNION ALL SELECT category_id, name, description, location, 0 FROM l WHERE category_id NOT IN (SELECT category_id FROM categories)
+"""
+
+
+def library_copies_needed(spark: SparkSession, root: str) -> DataFrame:
+    """For every book the most copies out on one day, and how many the stock falls short of that.
+
+    Loans are counted per book and day on which they begin or end, and a
+    chunked running sum of these changes gives the number out, so a book that is
+    lent all the time spreads over many tasks.
+    """
+    loans = read_table(spark, root, "loans").where("book_id IS NOT NULL")
+    begin, end = parse_loose_date("loan_date"), parse_loose_date("returned_date")
+    dated = loans.select("book_id", begin.alias("begin"), end.alias("end"), "returned_date").where(
+        F.col("begin").isNotNull() & (F.col("returned_date").isNull() | (F.col("end") > F.col("begin"))))
+    edges = F.array(F.struct(F.col("begin").alias("day"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("day"), F.lit(-1).alias("change")))
+    changes = dated.select("book_id", F.inline(edges)).where("day IS NOT NULL").groupBy("book_id", "day").agg(
+        F.sum("change").alias("change"))
+    out = prefix_scan(changes, "change", "sum", "day", "out", by=["book_id"]).where("out > 0")
+    # Of days with equally many, the first.
+    peaks = out.groupBy("book_id").agg(F.max("out").alias("peak"), F.max_by("day", F.struct("out", -F.unix_date("day"))).alias("peak_date"))
+    peak = F.coalesce("peak", F.lit(0)).cast("bigint")
+    return read_table(spark, root, "books").select("book_id", "stock").join(peaks, "book_id", "left").select(
+        "book_id", peak.alias("peak_loans"), "peak_date", "stock", F.greatest(peak - F.col("stock"), F.lit(0)).cast("bigint").alias("missing_copies"))
+
+
+LIBRARY_COPIES_NEEDED_SQL = """
+WITH l AS (SELECT book_id, try_strptime(loan_date, '%Y-%m-%d')::DATE AS b, try_strptime(returned_date, '%Y-%m-%d')::DATE AS e,
+                  returned_date FROM loans WHERE book_id IS NOT NULL),
+ok AS (SELECT * FROM l WHERE b IS NOT NULL AND (returned_date IS NULL OR e > b)),
+d AS (SELECT book_id, b AS day, 1 AS c FROM ok UNION ALL SELECT book_id, e, -1 FROM ok WHERE e IS NOT NULL),
+n AS (SELECT book_id, day, sum(sum(c)) OVER (PARTITION BY book_id ORDER BY day) AS out FROM d GROUP BY book_id, day),
+p AS (SELECT DISTINCT ON (book_id) book_id, out, day FROM n WHERE out > 0 ORDER BY book_id, out DESC, day)
+SELECT b.book_id, coalesce(p.out, 0)::BIGINT AS peak_loans, p.day AS peak_date, b.stock,
+       greatest(coalesce(p.out, 0) - b.stock, 0)::BIGINT AS missing_copies FROM books b LEFT JOIN p USING (book_id)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.dates import day_month_year_text, year_month_text
-from tesela.functions.numeric import EXACT_SUM_TYPE, exact_mean, exact_sum, floor_double, round_half_even
+from tesela.functions.numeric import exact_mean, exact_sum, floor_double, round_half_even
 from tesela.functions.text import canonical_text, canonical, first_word, nfc, with_canonical
 from tesela.operators import aggregates, cleaning, relational
 from tesela.operators.relational import once_per_key, top_k, top_n_per_group
@@ -112,11 +112,11 @@ def top_two_products_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """The two highest-revenue products of each customer segment, with units."""
     orders = _orders(spark, root, "shopper_id", "product_id", "quantity", "total", where="quantity IS NOT NULL")
     per_shopper = orders.groupBy("shopper_id", "product_id").agg(
-        F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("revenue"), F.sum("quantity").alias("units"))
+        exact_sum("total").alias("revenue"), F.sum("quantity").alias("units"))
     segments = _shoppers(spark, root).select("shopper_id", "segment")
     per_segment = (per_shopper.join(segments, "shopper_id")
                    .groupBy("segment", "product_id")
-                   .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("units").alias("units")))
+                   .agg(exact_sum("revenue").alias("revenue"), F.sum("units").alias("units")))
     top = top_n_per_group(per_segment, ["segment"], [F.desc("revenue"), F.asc("product_id")], 2)
     return top.select("segment", F.col("rank").cast("int").alias("rank"), "product_id", "revenue", "units")
 
@@ -770,13 +770,11 @@ SELECT shopper_id FROM shoppers WHERE
 def catalogue_city_sales(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and mean sale per shopper city, largest revenue first."""
     per_shopper = (_orders(spark, root, "shopper_id", "quantity", "total").groupBy("shopper_id")
-                   .agg(F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("sales"),
-                        F.sum("quantity").alias("units"), F.count("total").alias("n")))
+                   .agg(exact_sum("total").alias("sales"), F.sum("quantity").alias("units"), F.count("total").alias("n")))
     cities = _shopper_cities(spark, root)
     per_city = (per_shopper.join(cities, "shopper_id").groupBy("city")
-                .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("n").alias("n")))
-    return (per_city.select("city", F.col("sales").cast("double").alias("total_sales"), "units",
-                            (F.col("sales").cast("double") / F.col("n")).alias("avg_sale"))
+                .agg(exact_sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("n").alias("n")))
+    return (per_city.select("city", F.col("sales").alias("total_sales"), "units", (F.col("sales") / F.col("n")).alias("avg_sale"))
             .orderBy(F.desc("total_sales")))
 
 
@@ -813,7 +811,9 @@ def ingest_orders(spark: SparkSession, source: str, out: str) -> DataFrame:
     pass; returns the clean rows."""
     from tesela.sources.schemas import SCHEMAS
     lines = spark.read.schema(SCHEMAS["purchase_orders"]).parquet(source)
-    one = once_per_key(lines, "order_id").withColumn("_status", canonical_status(F.col("status")))
+    # Lines without an id are no copies of each other.
+    known = once_per_key(lines.where("order_id IS NOT NULL"), "order_id")
+    one = known.unionByName(lines.where("order_id IS NULL")).withColumn("_status", canonical_status(F.col("status")))
     reason = (F.when(F.col("order_id").isNull(), F.lit("missing order_id"))
               .when(F.col("product_id").isNull(), F.lit("missing product_id"))
               .when(F.col("order_date").isNull(), F.lit("missing order_date"))

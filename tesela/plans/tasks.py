@@ -83,6 +83,68 @@ FROM students s LEFT JOIN l ON l.user_id = s.student_id
 """
 
 
+def matched_pops(ops: DataFrame, carry: list[str], key: str = "user_id", seq: str = "seq", op: str = "op") -> DataFrame:
+    """Every pop that removed something, with the push it removed.
+
+    ``ops`` holds one row per command (``seq`` unique).  Returns key, seq and
+    ``carry`` of the pop, and a struct ``push`` with those of its push.
+
+    A pop that leaves a stack at height h - 1 removes what the last push to
+    height h put there.  So pushes are carried forward per height: each pop is
+    paired inside its chunk of the log where possible, and only what is still
+    open at a chunk's end goes on to the next.
+    """
+    step = F.when(F.col(op) == "push", F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
+    chunk = F.col("_chunk")
+    s = with_chunks(ops.withColumn("_d", step), seq)
+    s = prefix_scan(s, "_d", "sum", seq, "_s", by=[key], chunk=chunk)
+    s = prefix_scan(s, "_s", "min", seq, "_least", by=[key], chunk=chunk, inclusive=False)
+    before = F.col("_s") - F.col("_d") - F.least(F.lit(0).cast("bigint"), F.coalesce("_least", F.lit(0)))
+    is_push = F.col(op) == "push"
+    s = s.withColumn("_height", F.when(is_push, before + 1).otherwise(before)).where("_height > 0")
+    s = s.withColumn("_push", F.when(is_push, F.struct(seq, *carry)))
+    paired = prefix_scan(s, "_push", "last", seq, "push", by=[key, "_height"], chunk=chunk)
+    return paired.where(~is_push).select(key, seq, *carry, "push")
+
+
+def completed_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Every task a user completed: each pop with the push it removed, and both times."""
+    ops = once_per_key(read_table(spark, root, "task_ops"), "seq", ["user_id", "op", "task", "ts"])
+    return matched_pops(ops, ["ts", "task"]).select(
+        "user_id", F.col("push.seq").alias("push_seq"), F.col("seq").alias("pop_seq"), F.col("push.task").alias("task"),
+        F.col("push.ts").alias("pushed_at"), F.col("ts").alias("completed_at"))
+
+
+COMPLETED_TASKS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) seq, user_id, op, task, ts FROM task_ops),
+s AS (SELECT *, CASE WHEN op = 'push' THEN 1 ELSE -1 END AS d,
+             sum(CASE WHEN op = 'push' THEN 1 ELSE -1 END) OVER (PARTITION BY user_id ORDER BY seq) AS s FROM c),
+m AS (SELECT *, s - d - least(0, coalesce(min(s) OVER (PARTITION BY user_id ORDER BY seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS before FROM s),
+h AS (SELECT *, CASE WHEN op = 'push' THEN before + 1 ELSE before END AS height FROM m),
+p AS (SELECT *, lag(seq) OVER w AS push_seq, lag(task) OVER w AS pushed, lag(ts) OVER w AS pushed_at FROM h WHERE height > 0
+      WINDOW w AS (PARTITION BY user_id, height ORDER BY seq))
+SELECT user_id, push_seq, seq AS pop_seq, pushed AS task, pushed_at, ts AS completed_at FROM p WHERE op <> 'push'
+"""
+
+
+def pending_task_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's pending tasks, one row for each with its position, top first.
+
+    Students without pending tasks have one row without a position.  Unlike
+    :func:`user_task_report` no row grows with a user's stack.
+    """
+    students = read_table(spark, root, "students").select("student_id", "name", "email")
+    pending = stack_survivors(_commands(spark, root)).select(F.col("user_id").alias("student_id"), "position", "task")
+    return students.join(pending, "student_id", "left")
+
+
+PENDING_TASK_ROWS_SQL = f"""
+WITH p AS ({PENDING_TASKS_SQL})
+SELECT s.student_id, s.name, s.email, p.position, p.task FROM students s LEFT JOIN p ON p.user_id = s.student_id
+"""
+
+
 def entity_key_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every stored key: ``usuario:<id>`` per student, ``tareas:<id>`` per
     user with a non-empty task list."""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tesela.session import materialize
+
 CORRUPT = "_corrupt_record"
 
 
@@ -47,7 +49,7 @@ def load_json_arrays(spark: SparkSession, paths: Sequence[str], schema: StructTy
            .withColumn("_file", F.input_file_name()))
     # Cut lineage after one parse so the corrupt-record column can be queried
     # on its own and the files are not parsed twice.
-    raw = raw.checkpoint(eager=True)
+    raw = materialize(raw)
     bad_files = raw.where(F.col(CORRUPT).isNotNull()).select("_file").distinct()
     docs = (raw.join(bad_files, "_file", "left_anti").where(F.col(CORRUPT).isNull())
             .select(*[f.name for f in schema.fields]))

@@ -43,6 +43,8 @@ SCHEMAS: dict[str, str] = {
         "loan_id BIGINT, book_id BIGINT, student_id BIGINT, loan_date STRING, due_date STRING, "
         "returned_date STRING, status STRING, fine BIGINT"
     ),
+    "categories": "category_id BIGINT, name STRING, description STRING, location STRING, book_count BIGINT",
+    "category_updates": "update_id BIGINT, category_id BIGINT, name STRING, description STRING, location STRING",
     "task_ops": "seq BIGINT, user_id BIGINT, ts TIMESTAMP_NTZ, op STRING, task STRING",
     "teams": "team_id BIGINT, name STRING, city STRING, coach STRING, founded INT",
     "players": (

@@ -41,8 +41,9 @@ def publish_table(points: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def published_table(spark: SparkSession, out: str) -> DataFrame:
-    """The table published after the latest batch."""
-    return VersionedTable(spark, out).latest()
+    """The table published after the latest batch; without rows before the first."""
+    latest = VersionedTable(spark, out).latest()
+    return latest if latest is not None else spark.createDataFrame([], "team_id BIGINT, name STRING, points BIGINT")
 
 
 def run_standings_stream(spark: SparkSession, source: str, teams: DataFrame, checkpoint: str, out: str,

@@ -13,20 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.functions.numeric import EXACT_SUM_TYPE
+from tesela.functions.numeric import exact_sum
 from tesela.streaming.sources import table_stream
 from tesela.streaming.versioned import VersionedTable
 
 
+TOTALS_SCHEMA = "year INT, month INT, orders BIGINT, revenue DOUBLE"
+
+
 def month_totals_stream(lines: DataFrame) -> DataFrame:
     orders = lines.dropDuplicates(["order_id"])
     return (orders.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("total").cast(EXACT_SUM_TYPE)).alias("_rev")))
+            .agg(F.count(F.lit(1)).alias("orders"), exact_sum("total").alias("revenue")))
 
 
 def published_table(spark: SparkSession, out: str) -> DataFrame:
-    """The table published after the latest batch."""
-    return VersionedTable(spark, out).latest()
+    """The table published after the latest batch; without rows before the first."""
+    latest = VersionedTable(spark, out).latest()
+    return latest if latest is not None else spark.createDataFrame([], TOTALS_SCHEMA)
 
 
 def run_month_totals_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -36,8 +40,7 @@ def run_month_totals_stream(spark: SparkSession, source: str, checkpoint: str, o
     published = VersionedTable(spark, out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(batch.select("year", "month", "orders", F.col("_rev").cast("double").alias("revenue")),
-                        batch_id)
+        published.write(batch, batch_id)
 
     q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from replay import replay_catalogue
-from tesela.plans.catalogue import change_effects, distinct_changes, merge_changes, upsert_documents
+from tesela.plans.catalogue import distinct_changes, merge_changes, upsert_documents
+from tesela.plans.history import change_effects
 from tesela.sources.json_files import load_json_arrays
 from tesela.sources.schemas import SCHEMAS
 
