@@ -167,6 +167,7 @@ class Phrases:
         if not len(wide):
             return
         text, d = self._text(numbers), self.digits
+        side = (window - SEED) // 2 * d
         reached: dict[tuple[int, int], int] = {}
         stretches = zip((cuts[wide] + 1).tolist(), cuts[wide + 1].tolist())
         for end, found in chain.from_iterable(self.automaton.iter(text, a * d, b * d) for a, b in stretches):
@@ -176,9 +177,14 @@ class Phrases:
                 shift = start - at
                 if reached.get((i, shift), -1) > end:
                     continue  # inside a match that another seed has found
-                passage = self.passages[i]
+                # A window around the seed has half of its other words at least on one side of it.
+                passage, phrase = self.passages[i], self.texts[i]
+                right, left = phrase[(at + SEED) * d:(at + SEED) * d + side], phrase[max(0, at * d - side):at * d]
+                if not (len(right) == side and text.startswith(right, (end + 1) * d)
+                        or len(left) == side and start * d >= side and text.startswith(left, start * d - side)):
+                    continue
                 first, last = 0, len(passage)
-                if shift < 0 or not text.startswith(self.texts[i], shift * d):  # not the whole passage
+                if shift < 0 or not text.startswith(phrase, shift * d):  # not the whole passage
                     low, high = max(0, -shift), min(len(passage), len(numbers) - shift)
                     differ = np.flatnonzero(passage[low:high] != numbers[low + shift:high + shift]) + low
                     turn = np.searchsorted(differ, at)
