@@ -1,22 +1,23 @@
 """SentencePiece segmentation with seeded merge-dropout.
 
 A merge-type vocabulary joins the best-scoring pair of neighbours first.  With
-dropout, a hash of the seed, the document's key and the word's position decides
-for every candidate merge whether it is skipped when its turn comes.  A word
-that occurs again, in the same document or another, is thus segmented anew; the
-same seed always gives the same pieces.  Every segmentation decodes to the
-original text.
+dropout, a hash of the seed, the document's key, the word's position and the
+number of the candidate decides whether a merge is skipped when its turn comes.
+A word that occurs again, in the same document or another, is thus segmented
+anew; the same seed always gives the same pieces.  Every segmentation decodes to
+the original text.
+
+All words of a batch go through their agendas together: in each turn NumPy
+takes the best candidate of every word, skips or merges it, and lets finished
+words drop out.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.corpus import narrow
+from tesela.llm.words import batches_of
 from tesela.sources.tables import read_table
 
 DROPOUT = 0.1
-CACHED_UNITS = 900_000
-LONG_UNIT = 32  # longer ones hardly ever skip the same merges twice
-SPACE = "▁"  # stands for a space in pieces
-LITERAL = "\ud800"  # no text can hold this code, so it stands for a "▁" of the text itself
-UNIT = re.compile(r"\n| *[^ \n]+| +")  # no piece reaches over the border of two units
-MASK = (1 << 64) - 1
-NEVER = 1 << 62
+BATCH_BYTES = 1_000_000
+LONG_WORD = 40  # characters; longer words go through their agendas one by one
+SPACE = "▁"     # stands for a space in pieces
+NONE = np.int32(2**31 - 1)
+
+
+def mixed(bits: np.ndarray) -> np.ndarray:
+    """Spreads every input bit over the whole 64-bit word."""
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> np.uint64(31))
 
 
 class PieceModel:
@@ -44,122 +50,177 @@ class PieceModel:
         import sentencepiece
 
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.ids: dict[str, int] = {}
-        self.scores, self.bytes_, self.fallback = [], [], [0] * 256
+        ids: dict[str, int] = {}
+        spelling, self.fallback = [], np.zeros(256, np.int32)
         for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
-            self.scores.append(source.get_score(i))
             if source.is_byte(i):
                 self.fallback[int(piece[3:5], 16)] = i
-                self.bytes_.append(bytes([int(piece[3:5], 16)]))
+                spelling.append(bytes([int(piece[3:5], 16)]))
             elif source.is_control(i) or source.is_unknown(i):
-                self.bytes_.append(b"")
+                spelling.append(b"")
             else:
-                self.ids[piece] = i
-                self.bytes_.append(piece.replace(SPACE, " ").encode())
-        # The better a piece's score, the sooner it is merged.
-        self.ranks = {piece: int(-self.scores[i]) for piece, i in self.ids.items() if len(piece) > 1}
-        self.spelling = str.maketrans({" ": SPACE, SPACE: LITERAL})
-        # How many merges go through before the next is skipped, for each value of 16 random bits.
-        with np.errstate(divide="ignore"):
-            gaps = np.log((np.arange(1 << 16) + 0.5) / (1 << 16)) / np.log1p(-dropout) if dropout else np.full(1 << 16, NEVER)
-        self.gaps = gaps.astype(np.int64)
-        self.gap_list: list[int] = self.gaps.tolist()
-        self.seed = seed
-        # By unit, or by unit and skipped merges: piece ids, and the number of merges tried.
-        self.units: dict[str | tuple, tuple[bytes, int]] = {}
-
-    def _skips(self, skip: int, draw: int) -> Iterator[int]:
-        """The numbers of the merges that one occurrence skips, from ``skip`` on."""
-        while True:
-            yield skip
-            draw = draw * 6364136223846793005 + 1442695040888963407 & MASK
-            skip += 1 + self.gap_list[draw >> 48]
-
-    def _segment(self, unit: str, skips: Iterator[int]) -> tuple[bytes, int]:
-        """Piece ids of one unit as 32-bit integers, and how many merges were tried.
-
-        ``skips`` yields the numbers of the merges to skip, in order and without end.
-        """
-        # A character that itself means a space in pieces is spelled in bytes.
-        symbols: list[str] = [*unit.translate(self.spelling)]
-        n, ranks, tried, skip = len(symbols), self.ranks, 0, next(skips)
+                ids[piece] = i
+                spelling.append(piece.replace(SPACE, " ").encode())
+        self.spelling = pa.array(spelling, pa.large_binary())
+        # Characters of pieces that are no pieces themselves get numbers after those.
+        alone = sorted({c for piece in ids for c in piece}.difference(ids))
+        self.pieces = len(spelling)
+        numbers = ids | {c: self.pieces + i for i, c in enumerate(alone)}
+        self.characters = np.full(0x110000, -1, np.int32)
+        for c, i in numbers.items():
+            if len(c) == 1 and c != SPACE:  # one of the text itself is spelled in bytes
+                self.characters[ord(c)] = i
+        self.characters[ord(" ")] = numbers[SPACE]
+        # The better a piece's score, the lower its rank and the sooner it is merged.
+        order = sorted((p for p in ids if len(p) > 1), key=lambda p: -source.get_score(ids[p]))
+        self.ranked = np.array([ids[p] for p in order], np.int32)
+        pairs = sorted((numbers[p[:k]] << 32 | numbers[p[k:]], rank) for rank, p in enumerate(order)
+                       for k in range(1, len(p)) if p[:k] in numbers and p[k:] in numbers)
+        self.pairs, self.ranks = np.array([p for p, _ in pairs]), np.array([r for _, r in pairs], np.int32)
+        self.limit, self.seed = np.uint64(int(dropout * (2**64 - 1))), seed
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that two neighbours make, or NONE."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NONE)
+
+    def _skipped(self, draws: np.ndarray, turn: int) -> np.ndarray:
+        """Whether words with these random bits skip their candidate number ``turn``."""
+        return mixed(draws + np.uint64(turn * 0x9E3779B97F4A7C15 & 2**64 - 1)) < self.limit
+
+    def _merge_together(self, symbols: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Segment words of equally many characters, one a row: the symbol where each piece starts, and -2 elsewhere."""
+        count, length = symbols.shape
+        done = symbols.copy()
+        if length < 2:
+            return done
+        rows = np.arange(count)
+        after = np.tile(np.arange(1, length + 1), (count, 1))
+        before = np.tile(np.arange(-1, length - 1), (count, 1))
+        agenda = np.full((count, length), NONE)
+        agenda[:, :-1] = self._rank(symbols[:, :-1], symbols[:, 1:])
+        turn = 0
+        while len(rows):
+            left = agenda[rows, :].argmin(1) if len(rows) < count else agenda.argmin(1)
+            rank = agenda[rows, left]
+            going = rank < NONE
+            rows, left, rank = rows[going], left[going], rank[going]
+            agenda[rows, left] = NONE
+            merging = ~self._skipped(draws[rows], turn)
+            turn += 1
+            at, left, rank = rows[merging], left[merging], rank[merging]
+            right = after[at, left]
+            follower, previous = after[at, right], before[at, left]
+            done[at, left], done[at, right] = self.ranked[rank], -2
+            agenda[at, right] = NONE
+            after[at, left] = follower
+            inside = follower < length
+            a, x, y = at[inside], left[inside], follower[inside]
+            before[a, y] = x
+            agenda[a, x] = self._rank(done[a, x], done[a, y])
+            inside = previous >= 0
+            a, x, y = at[inside], previous[inside], left[inside]
+            agenda[a, x] = self._rank(done[a, x], done[a, y])
+        return done
+
+    def _merge_alone(self, symbols: np.ndarray, draw: np.uint64) -> np.ndarray:
+        """The same for a single word of any length."""
+        done, n, turn = symbols.tolist(), len(symbols), 0
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(ranks[pair], i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in ranks]
+        ranks = self._rank(symbols[:-1], symbols[1:])
+        agenda = [(int(ranks[i]), i, i + 1, done[i], done[i + 1]) for i in np.flatnonzero(ranks < NONE).tolist()]
         heapify(agenda)
+
+        def consider(left: int, right: int) -> None:
+            rank = int(self._rank(np.array([done[left]]), np.array([done[right]]))[0])
+            if rank < NONE:
+                heappush(agenda, (rank, left, right, done[left], done[right]))
+
+        draws = np.array([draw])
         while agenda:
-            _, left, right, joined = heappop(agenda)
-            if symbols[left] + symbols[right] != joined or not symbols[left] or not symbols[right]:
+            rank, left, right, *both = heappop(agenda)
+            if [done[left], done[right]] != both:
                 continue  # one side has merged with another neighbour meanwhile
-            tried += 1
-            if tried > skip:
-                skip = next(skips)
+            turn += 1
+            if self._skipped(draws, turn - 1)[0]:
                 continue
-            symbols[left], symbols[right] = joined, ""
+            done[left], done[right] = int(self.ranked[rank]), -2
             follower, previous = after[right], before[left]
             after[left] = follower
             if follower < n:
                 before[follower] = left
-                if (pair := joined + symbols[follower]) in ranks:
-                    heappush(agenda, (ranks[pair], left, follower, pair))
-            if previous >= 0 and (pair := symbols[previous] + joined) in ranks:
-                heappush(agenda, (ranks[pair], previous, left, pair))
-        ids, out = self.ids, []
-        for symbol in symbols:
-            if symbol in ids:
-                out.append(ids[symbol])
-            else:
-                out.extend(self.fallback[b] for b in symbol.replace(LITERAL, SPACE).encode("utf-8", "replace"))
-        return np.array(out, "<i4").tobytes(), tried
+                consider(left, follower)
+            if previous >= 0:
+                consider(previous, left)
+        return np.array(done, np.int32)
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, and where those of each text begin and end.
+
+        No piece reaches over the border of two words.  A word is a line break,
+        or anything else up to the next one or the next space, with the spaces
+        before it.
+        """
+        bodies = [" " + t if t else "" for t in texts]
+        raw = "".join(bodies).encode("utf-8", "replace")
+        codes = np.frombuffer(raw.decode().encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, bodies)])
+        symbols = self.characters[codes]
+        ahead = np.concatenate([[10], codes[:-1]])[:len(codes)]
+        new = (codes == 10) | (ahead == 10) | ((codes == 32) & (ahead != 32))
+        new[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+        starts = np.flatnonzero(new)
+        lengths = np.diff(np.append(starts, len(codes)))
+        # 64 random bits for each word, by the document's key and its position in the document.
+        first = np.searchsorted(starts, bounds)
+        salts = np.array([xxhash.xxh64_intdigest((k & 2**64 - 1).to_bytes(8, "little"), self.seed) for k in keys], np.uint64)
+        place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first)) + 1
+        draws = mixed(place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.repeat(salts, np.diff(first)))
+
+        order = np.argsort(lengths, kind="stable")
+        cuts = np.flatnonzero(np.diff(lengths[order], prepend=0, append=0))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            own, length = order[a:b], int(lengths[order[a]])
+            if length > LONG_WORD:
+                for word in own.tolist():
+                    at = slice(int(starts[word]), int(starts[word]) + length)
+                    symbols[at] = self._merge_alone(symbols[at], draws[word])
+            elif length > 1:
+                at = starts[own][:, None] + np.arange(length)
+                symbols[at] = self._merge_together(symbols[at], draws[own])
 
-    def _draws(self, count: int, key: int) -> np.ndarray:
-        """64 random bits for each position in the document ``key``."""
-        start = xxhash.xxh64_intdigest((key & MASK).to_bytes(8, "little"), self.seed)
-        bits = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start)
-        bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return bits ^ (bits >> np.uint64(31))
+        # Characters without a piece are spelled in bytes.
+        widths = 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        spelled = (symbols == -1) | (symbols >= self.pieces)
+        counts = np.where(spelled, widths, symbols >= 0)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.repeat(symbols, counts)
+        wide = np.flatnonzero(spelled)
+        if len(wide):
+            within = np.arange(counts[wide].sum()) - np.repeat(np.cumsum(counts[wide]) - counts[wide], counts[wide])
+            byte = np.repeat((np.cumsum(widths) - widths)[wide], counts[wide]) + within
+            ids[np.repeat(ends[wide], counts[wide]) + within] = self.fallback[np.frombuffer(raw, np.uint8)[byte]]
+        return ids, ends[bounds]
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Piece ids of a whole text; none if it is empty.
+        """Piece ids of a whole text; none if it is empty."""
+        return self.encode_all([text], [key])[0]
 
-        Every occurrence of a unit skips merges of its own, drawn for ``key``
-        and its position.  Units that skip the same merges are segmented once.
-        """
-        if not text:
-            return np.zeros(0, np.int32)
-        units, known = UNIT.findall(" " + text), self.units
-        if len(known) > CACHED_UNITS:
-            known.clear()
-        for unit in set(units).difference(known):
-            known[unit] = self._segment(unit, repeat(NEVER))
-        draws = self._draws(len(units), key)
-        found = list(map(known.__getitem__, units))
-        tried = np.fromiter((f[1] for f in found), np.int64, len(found))
-        first = self.gaps[draws >> np.uint64(48)]
-        out = [f[0] for f in found]
-        varied = np.flatnonzero(first < tried)
-        for i, skip, draw in zip(varied.tolist(), first[varied].tolist(), draws[varied].tolist()):
-            unit, merges = units[i], found[i][1]
-            skips = self._skips(skip, draw)
-            if len(unit) > LONG_UNIT:
-                out[i] = self._segment(unit, skips)[0]
-                continue
-            name: tuple = (unit,)
-            while (skip := next(skips)) < merges:
-                name += (skip,)
-                if name not in known:
-                    known[name] = self._segment(unit, chain(name[1:], repeat(NEVER)))
-                out[i], merges = known[name]
-        return np.frombuffer(b"".join(out), "<i4")
+    def decode_all(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """The texts that pieces stand for."""
+        _, ends, joined = self.spelling.take(pa.array(ids)).buffers()
+        ends, joined = np.frombuffer(ends, np.int64)[bounds].tolist(), memoryview(joined or b"")
+        return [bytes(joined[a + 1:b]) for a, b in zip(ends, ends[1:])]
 
     def decode(self, pieces: np.ndarray) -> str:
-        return b"".join(map(self.bytes_.__getitem__, pieces.tolist()))[1:].decode("utf-8", "replace")
+        return self.decode_all(pieces, np.array([0, len(pieces)]))[0].decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
 def worker_model(model: bytes, dropout: float, seed: int) -> PieceModel:
-    """One model for each Python worker, so that its tasks share the units it has segmented."""
+    """One model for each Python worker, so that its tasks share the tables made from it."""
     return PieceModel(model, dropout, seed)
 
 
@@ -177,17 +238,13 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = worker_model(*shared.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column(1).to_pylist()
-                found = list(map(pieces.encode, texts, part.column(2).to_pylist()))
-                ends = np.cumsum([0, *map(len, found)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(ends)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found))),
-                     pa.array([pieces.decode(p) == t for p, t in zip(found, texts)])],
-                    ["key", "n_pieces", "pieces", "lossless"])
+        for batch in batches_of(batches, 1, BATCH_BYTES):
+            texts = batch.column(1).to_pylist()
+            ids, bounds = pieces.encode_all(texts, batch.column(2).to_pylist())
+            same = [found == t.encode() for found, t in zip(pieces.decode_all(ids, bounds), texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                 pa.array(same)], ["key", "n_pieces", "pieces", "lossless"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(encode, f"key {kind}, n_pieces long, pieces array<int>, lossless boolean").withColumnRenamed("key", key)

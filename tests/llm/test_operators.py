@@ -217,10 +217,17 @@ def test_pieces_of_a_repeated_word_vary_within_and_between_documents(spark):
     assert found == again and found[0] != found[1]
     with open(path, "rb") as file:
         model = pieces.PieceModel(file.read())
-    words = [model.encode("international", key).tobytes() for key in range(2000)]
-    draws = [int(model._draws(1, key)[0]) for key in range(2000)]
-    assert len(set(words)) > 5
-    assert words == [model._segment(" international", model._skips(model.gap_list[d >> 48], d))[0] for d in draws]
+    assert len({model.encode("international", key).tobytes() for key in range(2000)}) > 5
+
+
+def test_long_words_are_segmented_like_others():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = pieces.PieceModel(file.read(), dropout=0.2)
+    text = "".join(random.Random(14).choices("abcdefghij", k=30))
+    symbols, draws = model.characters[[ord(c) for c in text]], np.arange(50, dtype=np.uint64)
+    together = model._merge_together(np.tile(symbols, (50, 1)), draws)
+    assert all(np.array_equal(row, model._merge_alone(symbols, draw)) for row, draw in zip(together, draws))
+    assert model.decode(model.encode(text * 40)) == text * 40
 
 
 def test_model_scores_and_base_scores(spark):
