@@ -115,6 +115,8 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
     matching, escape method C without exclusion).
     """
     models = tables[0][1].shape[1]
+    if not len(tables[0][0]):  # nothing was counted, so all bytes are alike
+        tables = [(np.array([END]), np.zeros((1, models))), *tables[1:]]
     seen = np.unique(np.append(tables[0][0], END))
     unseen = 256 - len(seen)
     symbols = np.full(256, min(len(seen), 255), np.uint8)  # one column stands for every byte never seen

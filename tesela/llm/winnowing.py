@@ -178,11 +178,13 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document.
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (digest of the
-    items' ids, sorted as text) and contaminated.
+    items' ids, sorted as text) and contaminated.  Texts with equal or null
+    ids are documents of their own.
     """
     docs, items = (narrow(read_table(spark, root, name), key, "text")
                    for name, key in (("documents", "doc_id"), ("benchmark", "item_id")))
-    return benchmark_hits(docs, items).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    own = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return benchmark_hits(own, items, doc_key="row").select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
