@@ -29,16 +29,23 @@ def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(identify(spark, model, docs["text"])["lang"] != UNDETERMINED)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart even if their doc_id is null or repeated; only copies of a whole row share it."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+
+
 def deduplicated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates: the one with the smallest id, nulls first."""
+    rows = with_row_key(docs)
+    first = near_duplicates(rows, key="_row").where("_row = component").select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    hits = benchmark_hits(docs, read_table(spark, root, "benchmark")).where("n_hit > 0")
-    return docs.join(hits.select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    hits = benchmark_hits(rows, read_table(spark, root, "benchmark"), doc_key="_row").where("n_hit > 0")
+    return rows.join(hits.select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
