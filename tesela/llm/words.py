@@ -26,7 +26,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(2)
+@lru_cache(6)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64, and of its inverse."""
     up, down = (np.full(size, x, np.uint64) for x in (base, pow(base, -1, 2**64)))
