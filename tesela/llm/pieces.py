@@ -30,7 +30,7 @@ from tesela.llm.words import batches_of
 from tesela.sources.tables import read_table
 
 DROPOUT = 0.1
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 250_000
 LONG_WORD = 40  # characters; longer words go through their agendas one by one
 SPACE = "▁"     # stands for a space in pieces
 NONE = np.int32(2**31 - 1)

@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Digits, letters in lower case and everything beyond ASCII.
 ALPHANUMERIC = np.array([b > 127 or chr(b).isdigit() or "a" <= chr(b) <= "z" for b in range(256)])
@@ -26,7 +27,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(6)
+@lru_cache(3)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64, and of its inverse."""
     up, down = (np.full(size, x, np.uint64) for x in (base, pow(base, -1, 2**64)))
@@ -80,7 +81,7 @@ def utf8(texts: pa.Array, lower: bool = False) -> list[bytes]:
 def batches_of(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text; a longer text is alone in its batch."""
     for batch in batches:
-        lengths = np.array([len(t) for t in utf8(batch.column(text))], np.int64)
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
         ends = np.cumsum(lengths)
         # A long text starts a batch of its own, and the next one starts another.
         cuts = np.flatnonzero((np.diff(ends // size) > 0) | (lengths[1:] > size)) + 1
