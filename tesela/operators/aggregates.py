@@ -1,8 +1,8 @@
 """Aggregations and table profiles.
 
 Every statistic is computed with partial (map-side) aggregation; exact
-quantiles are found by ranking distinct values with a distributed sort and a
-chunked running count, never by gathering a column into one task.
+quantiles are found by narrowing the range of values around them, never by
+gathering a column into one task.
 """
 
 from __future__ import annotations
@@ -65,51 +65,62 @@ def describe_basic(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(entries))
 
 
-def magnitude_chunk(v: Column, per_octave: int = 8) -> Column:
-    """A chunk number that never decreases as ``v`` grows: ``per_octave``
-    chunks per doubling of ``|v|``, mirrored for negative values.  Needs no
-    pass over the data, unlike sampled range boundaries."""
-    steps = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_octave))
-    return F.signum(v) * steps
-
-
-def grouped_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
-    """Quantiles of ``value`` per ``group`` by linear interpolation (as pandas).
+def quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles of numeric columns by linear interpolation (as pandas): ``column_name, q0, q1, ...``.
 
     For ``n`` values sorted as v0..v(n-1), quantile q sits at position
-    ``q*(n-1)`` and is interpolated between its two neighbours.  Values are
-    counted per distinct value map-side, ranked by a chunked running count
-    (chunks are magnitude ranges of the value, so no task sorts more than one
-    range), and the two neighbours of each position are picked by an
-    aggregate.  Returns ``group, q0, q1, ...``.
+    ``q*(n-1)``, between two neighbours.  A first pass keeps a sketch of fixed
+    size for each column and gives a narrow range of values that must hold both
+    neighbours.  A second pass counts the values below the range, and each
+    distinct value inside it; only these few are ranked, by a chunked running
+    count.  Values may lie as close together as they like.  Columns without
+    values have null quantiles.
     """
-    v = F.col(value).cast("double")
-    counts = (long.select(group, v.alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    ranked = prefix_scan(counts, "_n", "sum", "_v", "_hi", by=[group], chunk=magnitude_chunk(F.col("_v")))
-    totals = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
-    r = ranked.join(totals, group).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    # The sketch's rank is off by at most n / accuracy; the rest leaves room for rounding.
+    slack = 3.0 / accuracy
+    edges = [min(max(q + side * slack, 0.0), 1.0) for q in qs for side in (-1, 1)]
+    x = {c: F.col(f"`{c}`").cast("double") for c in cols}
+    sketch = df.agg(*[f(x[c]).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in (
+        ("n", F.count), ("lo", F.min), ("hi", F.max), ("e", lambda v: F.percentile_approx(v, edges, accuracy)))]).first()
+    ranges = []
+    for i, c in enumerate(cols):
+        for j, q in enumerate(qs):
+            if sketch[f"n{i}"]:
+                # A short column is ranked as a whole, since the slack may be less than one row.
+                short = sketch[f"n{i}"] < accuracy
+                low = sketch[f"lo{i}"] if short or edges[2 * j] == 0 else sketch[f"e{i}"][2 * j]
+                high = sketch[f"hi{i}"] if short or edges[2 * j + 1] == 1 else sketch[f"e{i}"][2 * j + 1]
+                ranges.append((c, i, j, q * (sketch[f"n{i}"] - 1), float(low), float(high)))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    if not ranges:
+        return names.select("column_name", *[F.lit(None).cast("double").alias(f"q{j}") for j in range(len(qs))])
+
+    # A value below a range is counted there without being told apart; one above it is left out.
+    inside = F.array(*[
+        F.when(x[c] <= high, F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(at).alias("at"),
+                                      F.when(x[c] >= low, x[c]).alias("v")))
+        for c, i, j, at, low, high in ranges])
+    counts = (df.select(F.inline(F.array_compact(inside))).groupBy("i", "j", "at", "v").agg(F.count(F.lit(1)).alias("n")))
+    # Nulls sort first, so the values below each range take the first ranks.
+    ranked = prefix_scan(counts, "n", "sum", "v", "above", by=["i", "j"])
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("_v")))
+        return F.max(F.when((F.col("above") - F.col("n") <= rank) & (rank < F.col("above")), F.col("v")))
 
-    aggs = []
-    for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_total") - F.lit(1))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [value_at(lo).alias(f"_a{i}"), value_at(hi).alias(f"_b{i}"), F.max(pos - lo).alias(f"_f{i}")]
-    picked = r.groupBy(group).agg(*aggs)
-    return picked.select(group, *[
-        (F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}")
-        for i in range(len(qs))])
+    found = ranked.groupBy("i", "j", "at").agg(value_at(F.floor("at")).alias("a"), value_at(F.ceil("at")).alias("b"))
+    part = F.col("at") - F.floor("at")
+    # Equal neighbours need no interpolation, which infinite ones would turn into NaN.
+    value = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + part * (F.col("b") - F.col("a")))
+    label = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("i") + 1)
+    rows = found.groupBy(label.alias("column_name")).agg(
+        *[F.max(F.when(F.col("j") == j, value)).alias(f"q{j}") for j in range(len(qs))])
+    return names.join(rows, "column_name", "left")
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
     """One row with columns ``q0, q1, ...``: the interpolated quantiles of ``col``
     (null when it has no values)."""
-    one = grouped_quantiles(df.select(F.lit(0).alias("_g"), F.col(col)), "_g", col, qs)
-    single = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    return single.join(one, "_g", "left").drop("_g")
+    return quantiles(df, [col], qs).drop("column_name")
 
 
 def to_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -120,12 +131,12 @@ def to_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max per
-    column, computed from one long-format pass over the input."""
+    column."""
     long = to_long(df, cols)
     basic = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    quart = grouped_quantiles(long, "column_name", "v", (0.25, 0.5, 0.75))
+    quart = quantiles(df, cols, (0.25, 0.5, 0.75))
     return (basic.join(quart, "column_name", "left")
             .select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
                     F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))

@@ -11,8 +11,10 @@ which readers ignore, and repeated attempts of one batch hold equal data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
@@ -53,9 +55,20 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._completed()[version])
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, by: Sequence[str] = ()) -> None:
         attempt = f"{self.root}/{VERSION_PREFIX}{version:012d}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(attempt)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(attempt)
+
+    def newest_parts(self, schema: str, by: str) -> DataFrame:
+        """For versions that hold some parts of the table only: each part (value
+        of the partition column ``by``) from the newest version that has it."""
+        folders = list(self._completed().values())
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, v string").option("basePath", self.root).parquet(*folders)
+        # Reads no column data; one row for each part.
+        newest = rows.groupBy(by).agg(F.max("v").alias("v"))
+        return rows.join(F.broadcast(newest), [by, "v"], "left_semi").drop("v")
 
     def latest(self) -> DataFrame | None:
         v = self.versions()
