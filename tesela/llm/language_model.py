@@ -16,30 +16,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.automaton import Automaton, compile_models, count_grams
-from tesela.llm.corpus import fold, narrow
+from tesela.llm.corpus import fold, narrow, saved
 from tesela.sources.tables import read_table
 
-ORDER = 6              # a byte is predicted from up to five bytes before it
-CONTEXT_SHARE = 1e-5   # contexts rarer than this share of all bytes do not become states
-COUNTED_ROWS = 1000    # texts counted at once, to bound a task's memory
-END_TOKEN = b""        # no word is empty
+ORDER = 6                # a byte is predicted from up to five bytes before it
+LEAST = 4                # contexts seen less often do not become states
+BLOCK_BYTES = 8_000_000  # texts scored with one automaton
+COUNTED_ROWS = 1000      # texts counted at once, to bound a task's memory
+SENT_ROWS = 100_000
+END_TOKEN = b""          # no word is empty
 
 
 def _words(text: str | None) -> bytes:
     return b" ".join((text or "").encode("utf-8", "replace").lower().split())
 
 
-def learn_automaton(texts: DataFrame, text: str = "text", order: int = ORDER,
-                    context_share: float = CONTEXT_SHARE) -> Automaton:
-    """Count byte sequences over all rows of ``texts`` and compile the automaton.
+def context_table(texts: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST) -> DataFrame:
+    """All byte contexts that occur ``least`` times or more in ``texts``: length, context and its arcs.
 
-    A context must make up ``context_share`` of all bytes, so there are at most
-    1 / context_share contexts of each length and what reaches the driver stays
-    bounded, whatever the size of the corpus.  Null texts count as empty.
+    ``next`` lists the bytes that followed, each in the lowest eight bits of
+    its count.  The table grows with the corpus and stays distributed.  The
+    empty context is always there unless ``texts`` has no rows.  Null texts
+    count as empty.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,30 +52,56 @@ def learn_automaton(texts: DataFrame, text: str = "text", order: int = ORDER,
                 found, n = count_grams([_words(t) for t in batch.column(0).slice(at, COUNTED_ROWS).to_pylist()], order)
                 keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-        for at in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000]), pa.array(counts[at:at + 100_000])],
+        for at in range(0, len(keys), SENT_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + SENT_ROWS]), pa.array(counts[at:at + SENT_ROWS])],
                                              ["gram", "n"])
 
     grams = (narrow(texts, text).mapInArrow(count, "gram long, n long")
              .groupBy("gram").agg(F.sum("n").alias("n")))
-    # The same counts for every shorter sequence, each with its context.
+    # The same counts for every shorter sequence.
     lengths = F.array(*[F.struct(F.lit(k).alias("length"),
                                  F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
                         for k in range(order)])
-    shorter = (grams.select(F.explode(lengths).alias("of"), "n").groupBy("of").agg(F.sum("n").alias("n"))
-               .select("of.length", "of.gram", F.shiftright("of.gram", 8).alias("context"), "n"))
-    total = shorter.where("length = 0").agg(F.sum("n").alias("all"))
-    contexts = shorter.groupBy("length", "context").agg(F.sum("n").alias("context_n"))
-    kept = contexts.where(F.col("context_n") >= F.greatest(total.scalar() * context_share, F.lit(4)))
-    rows = shorter.join(kept.select("length", "context"), ["length", "context"], "left_semi")
-    found = rows.union(shorter.where("length = 0").select("length", "context", "gram", "n")).distinct().toPandas()
+    shorter = grams.select(F.explode(lengths).alias("of"), "n").groupBy("of").agg(F.sum("n").alias("n"))
+    arc = F.shiftleft("n", 8).bitwiseOR(F.col("of.gram").bitwiseAND(F.lit(255)))
+    return (shorter.groupBy("of.length", F.shiftright("of.gram", 8).alias("context"))
+            .agg(F.sum("n").alias("n"), F.collect_list(arc).alias("next"))  # 256 arcs at most
+            .where((F.col("n") >= least) | (F.col("length") == 0)).select("length", "context", "next"))
+
+
+def block_automaton(lengths: np.ndarray, contexts: np.ndarray, arcs: pa.ListArray, order: int = ORDER) -> Automaton:
+    """The automaton of the contexts that a block of texts passes through."""
+    sizes = np.diff(arcs.offsets.to_numpy())
+    packed = arcs.flatten().to_numpy()
+    of, grams = np.repeat(lengths, sizes), np.repeat(contexts, sizes) << 8 | packed & 255
     tables = []
     for k in range(order):
-        part = found[found["length"] == k].sort_values("gram")
-        tables.append((part["gram"].to_numpy(np.int64), part["n"].to_numpy(float)[:, None]))
+        own, n = grams[of == k], (packed[of == k] >> 8).astype(float)
+        by_gram = np.argsort(own)
+        tables.append((own[by_gram], n[by_gram, None]))
     return compile_models(tables, 0, interpolate=True)
 
 
+def _wanted(block: int, words: dict[bytes, int], contexts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """What a block needs to know: its distinct words, with their count in training, and its byte contexts."""
+    names, counts = list(words), list(words.values())
+    for at in range(0, len(names), SENT_ROWS):
+        part = names[at:at + SENT_ROWS]
+        empty = pa.nulls(len(part))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(part), pa.int32()), pa.array(part, pa.binary()), pa.array(counts[at:at + SENT_ROWS], pa.int64()),
+             empty.cast(pa.int32()), empty.cast(pa.int64())], ["block", "word", "n", "length", "context"])
+    keys = np.unique(np.concatenate(contexts))
+    for length in range(ORDER - 1, -1, -1):
+        keys = np.unique(keys & ((1 << 8 * length) - 1))
+        for at in range(0, len(keys), SENT_ROWS):
+            part = keys[at:at + SENT_ROWS]
+            empty = pa.nulls(len(part))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), block, np.int32)), empty.cast(pa.binary()), empty.cast(pa.int64()),
+                 pa.array(np.full(len(part), length, np.int32)), pa.array(part)], ["block", "word", "n", "length", "context"])
+
+
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row of ``docs`` with models learnt from the rows whose column ``training`` is true.
 
@@ -80,55 +109,62 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     train_tokens, base_score and score; scores are log10 probabilities.  Null
     texts count as empty, so they hold the end token only.
 
-    Word frequencies can be as many as the corpus has words, so they are never
-    broadcast.  Documents are dealt into blocks; each block asks for the
-    frequencies of its own distinct words and gets them beside its texts.
+    Word frequencies and byte contexts grow with the corpus, so they are never
+    broadcast.  Documents are dealt into blocks of about ``BLOCK_BYTES``; each
+    block asks for the words and contexts that occur in it, gets them beside
+    its texts, and compiles its own part of the automaton.
     """
-    spark: SparkSession = docs.sparkSession
-    model = spark.sparkContext.broadcast(learn_automaton(docs.where(docs[training]), text))
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    states = context_table(docs.where(docs[training]), text)
+    size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64(docs[key], docs[text]), F.lit(blocks)).cast("int").alias("block"),
                        docs[key].alias("key"), docs[training].alias("training"), docs[text].alias("text"))
     rows = rows.repartition(blocks, "block")
 
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, dict[bytes, int]] = {}
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[dict[bytes, int], list[np.ndarray]]] = {}
         for batch in batches:
-            for block, learn, body in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
-                words = found.setdefault(block, {})
-                for word in [*_words(body).split(), END_TOKEN]:
-                    words[word] = words.get(word, 0) + learn
-        for block, words in found.items():
-            names, counts = list(words), list(words.values())
-            for at in range(0, len(names), 100_000):
-                part = names[at:at + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(part), pa.int32()), pa.array(part, pa.binary()),
-                     pa.array(counts[at:at + 100_000], pa.int64())], ["block", "word", "n"])
-
+            for at in range(0, batch.num_rows, COUNTED_ROWS):
+                block, learn, texts = (batch.column(i).slice(at, COUNTED_ROWS).to_pylist() for i in (0, 2, 3))
+                bodies: dict[int, list[bytes]] = {}
+                for of, counts, body in zip(block, learn, map(_words, texts)):
+                    words = found.setdefault(of, ({}, []))[0]
+                    for word in [*body.split(), END_TOKEN]:
+                        words[word] = words.get(word, 0) + counts
+                    bodies.setdefault(of, []).append(body)
+                for of, own in bodies.items():
+                    found[of][1].append(np.unique(count_grams(own, ORDER)[0] >> 8))
+        for block, (words, contexts) in found.items():
+            yield from _wanted(block, words, contexts)
+
+    asked = saved(rows.mapInArrow(wanted, "block int, word binary, n long, length int, context long"), "wanted")
     # A word has one row for each block at most.
-    words = rows.mapInArrow(vocabulary, "block int, word binary, n long")
-    counted = words.withColumn("n", F.expr("sum(n) over (partition by word)"))
+    words = asked.where("word IS NOT NULL").select("block", "word", "n")
     totals = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").agg(
         F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).alias("of"))
+    contexts = asked.where("word IS NULL").select("block", "length", "context").join(states, ["length", "context"])
+    known = words.withColumn("n", F.expr("sum(n) over (partition by word)")).unionByName(contexts, allowMissingColumns=True)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        counts = dict(zip(known.column("word").to_pylist(), known.column("n").to_pylist()))
-        logs = {word: float(np.log10(n + 1)) for word, n in counts.items()} if texts.num_rows else {}
+        is_word = known.column("word").is_valid()
+        words, contexts = known.filter(is_word), known.filter(pc.invert(is_word))
+        logs = dict(zip(words.column("word").to_pylist(), np.log10(words.column("n").to_numpy() + 1).tolist()))
+        automaton = block_automaton(contexts.column("length").to_numpy().astype(np.int64),
+                                    contexts.column("context").to_numpy().astype(np.int64),
+                                    contexts.column("next").combine_chunks())
         bodies = [_words(t) for t in texts.column("text").to_pylist()]
         out = []
         for body in bodies:
-            tokens = [*body.split(), END_TOKEN]
-            values = [logs[token] for token in tokens]
-            out.append((len(tokens), len(tokens) - values.count(0.0), sum(values)))
+            values = [logs[token] for token in [*body.split(), END_TOKEN]]
+            out.append((len(values), len(values) - values.count(0.0), sum(values)))
         n, hits, base = zip(*out) if out else ((), (), ())
         return pa.table({"key": texts.column("key"), "training": texts.column("training"),
                          "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(hits, pa.int64()),
                          "base": pa.array(base, pa.float64()),
-                         "score": pa.array(model.value.score(bodies)[:, 0] / np.log(10))})
+                         "score": pa.array(automaton.score(bodies)[:, 0] / np.log(10))})
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = rows.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    scored = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"key {kind}, training boolean, n_tokens long, n_known long, base double, score double")
     return (scored.withColumn("of", totals.scalar())
             .select(F.col("key").alias(key), F.col("training").alias(training), "n_tokens", "n_known",

@@ -3,6 +3,7 @@
 All texts, labels and credentials here are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
@@ -265,3 +266,28 @@ def test_folds_follow_the_checksum(spark):
     from tesela.llm.corpus import fold
     assert spark.range(20).select(fold(F.col("id"), 5)).toPandas().iloc[:, 0].tolist() == [
         zlib.crc32(str(i).encode()) % 5 for i in range(20)]
+
+
+def test_language_model_equals_plain_recursion(spark):
+    """Witten-Bell smoothing written out: every context seen four times or more, whatever its share of the corpus."""
+    words = ["uno", "dos", "tres", "cuatro", "Árbol"]
+    texts = [" ".join(words[(i * k + k) % 5] for k in range(1, 3 + i % 7)) for i in range(40)] + ["", None, "zzz q"]
+    docs = spark.createDataFrame([(i, t, i % 5 != 0) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
+    body = lambda t: b"\0" * 5 + " ".join((t or "").split()).encode().lower() + b"\0"
+    seen = {}
+    for i, t in enumerate(texts):
+        for at in range(5, len(body(t))) if i % 5 else ():
+            for length in range(6):
+                after = seen.setdefault(body(t)[at - length:at], {})
+                after[body(t)[at]] = after.get(body(t)[at], 0) + 1
+
+    def chance(context, byte, length):
+        if length < 0:
+            return 1 / 256
+        lower, after = chance(context, byte, length - 1), seen.get(context[5 - length:], {})
+        total = sum(after.values())
+        return (after.get(byte, 0) + len(after) * lower) / (total + len(after)) if total >= 4 or not length else lower
+
+    expected = [sum(math.log10(chance(body(t)[at - 5:at], body(t)[at], 5)) for at in range(5, len(body(t)))) for t in texts]
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, "training").collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
