@@ -24,6 +24,7 @@ FILTERS = 16
 HALF = 128         # chunks are two halves long and overlap by one
 EPOCHS = 6
 RATE = 0.01
+LONG = 200_000     # bytes of text that are read at once
 
 
 @dataclass
@@ -57,14 +58,25 @@ class QualityModel:
         return np.hstack([np.add.reduceat(chunks, starts) / counts, np.maximum.reduceat(chunks, starts),
                           np.minimum.reduceat(chunks, starts)])
 
+    def _pool_long(self, text: bytes) -> np.ndarray:
+        """As :meth:`_combine` for one text, read in runs of chunks to bound memory."""
+        run, halves = LONG // HALF, -(-len(text) // HALF)
+        total, top, low = np.zeros(FILTERS), np.zeros(FILTERS), np.full(FILTERS, np.inf)
+        for at in range(0, halves - 1, run):
+            # Filters at the end of a run read on into the next; the chunk that this adds is left out.
+            chunks = self._respond([text[at * HALF:(at + run + 1) * HALF + WIDTH]])[0][:run]
+            total, top, low = total + chunks.sum(0), np.maximum(top, chunks.max(0)), np.minimum(low, chunks.min(0))
+        return np.hstack([total / (halves - 1), top, low])[None]
+
     def score(self, texts: list[str | None]) -> np.ndarray:
         bodies, out, at = [(t or "").encode("utf-8", "replace") for t in texts], np.zeros(len(texts)), 0
         while at < len(bodies):
             end, size = at, 0
-            while end < len(bodies) and (end == at or size + len(bodies[end]) < 200_000):
+            while end < len(bodies) and (end == at or size + len(bodies[end]) < LONG):
                 size += len(bodies[end])
                 end += 1
-            logits = self._combine(*self._respond(bodies[at:end])) @ self.weights + self.bias
+            pooled = self._pool_long(bodies[at]) if size > LONG else self._combine(*self._respond(bodies[at:end]))
+            logits = pooled @ self.weights + self.bias
             out[at:end] = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             at = end
         return out
