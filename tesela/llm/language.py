@@ -9,7 +9,6 @@ read once for all languages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from tesela.sources.tables import read_table
 UNDETERMINED = "und"
 ORDER = 5              # a byte is predicted from up to four bytes before it
 SAMPLE_PER_LANGUAGE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters stay; every other ASCII byte becomes a space.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -36,6 +34,10 @@ class LanguageModel:
     automaton: Automaton | None
 
 
+def _has_letter(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
+
+
 def _letters(text: str) -> bytes:
     words = text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY).split()
     return b" ".join(words)
@@ -51,7 +53,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
     sample = labelled_texts(docs, docs, lang, per_language, key, text).toPandas()
     texts: dict[str, list[bytes]] = {}
     for name, body in zip(sample["label"], sample["text"]):
-        if LETTER.search(body):
+        if _has_letter(body):
             texts.setdefault(name, []).append(_letters(body))
     languages = sorted(texts)
     if not languages:
@@ -66,13 +68,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
 
 
 def has_letter(text: Column) -> Column:
-    """Whether a text has a letter, as ``identify`` sees it; false for null."""
-
-    @F.pandas_udf("boolean")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
-
-    return found(text)
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
@@ -93,7 +90,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
         for batch in batches:
             names = np.full(len(batch), UNDETERMINED, object)
             scores = np.zeros(len(batch))
-            rows = [i for i, t in enumerate(batch) if t is not None and LETTER.search(t)]
+            rows = [i for i, t in enumerate(batch) if _has_letter(t)]
             if rows and known.automaton is not None:
                 texts = [_letters(batch.iat[i]) for i in rows]
                 logs = known.automaton.score(texts)
