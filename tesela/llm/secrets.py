@@ -86,17 +86,13 @@ def find_spans(text: Column, rule: Rule, rank: int = 0) -> Column:
         return F.aggregate(part, start, step, lambda state: state["found"])
 
     # Arrays grow by copying, so runs of RUN candidates are located one by one, each from its own offset.
-    def split(parts: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int")),
-                           lambda i: F.slice(parts, i * RUN + 1, RUN))
-
     def all_located(runs: Column) -> Column:
         sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, part: total + length(part)))
         offsets = F.aggregate(sizes, F.array(F.lit(0)), lambda so_far, size: F.concat(
             so_far, F.array(F.element_at(so_far, -1) + size)))
         return F.flatten(F.zip_with(runs, F.slice(offsets, 1, F.size(runs)), located))
 
-    spans = _once(_once(candidates, split), all_located)
+    spans = _once(_once(candidates, _runs), all_located)
     hinted = text.contains(rule.hint) & text.rlike(rule.pattern) if rule.hint else text.rlike(rule.pattern)
     return F.when(hinted, spans).otherwise(F.array().cast(SPANS))
 
@@ -149,18 +145,43 @@ def with_findings(docs: DataFrame, ledger: DataFrame, text: str = "text", to: st
 
 
 def redacted(text: Column, found: Column) -> Column:
-    """The text with every finding replaced by its kind in brackets; overlapping findings become one."""
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
-        cut = F.struct(F.concat(state["out"], gap, mark).alias("out"), span["end"].alias("at"))
-        longer = F.struct(state["out"].alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
-        return F.when(span["start"] >= state["at"], cut).otherwise(longer)
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(found) > 0, F.aggregate(found, start, step, rest)).otherwise(text)
+    """The text with every finding replaced by its kind in brackets; overlapping findings become one.
+
+    Looking up a place in a text takes time in line with its length, so the
+    text is first cut at every ``RUN`` findings.
+    """
+
+    def filled(run: Column, at: Column) -> Column:
+
+        def fill(part: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                gap = F.substring(part, state["at"] - at + 1, span["start"] - state["at"])
+                mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
+                cut = F.struct(F.concat(state["out"], gap, mark).alias("out"), span["end"].alias("at"))
+                longer = F.struct(state["out"].alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
+                return F.when(span["start"] >= state["at"], cut).otherwise(longer)
+
+            return F.aggregate(run, F.struct(F.lit("").alias("out"), at.alias("at")), step, lambda state: state["out"])
+
+        return _once(F.substring(text, at + 1, F.greatest(at, _last_end(run)) - at), fill)
+
+    def joined(runs: Column) -> Column:
+        ends = F.aggregate(runs, F.array(F.lit(0)), lambda so_far, run: F.concat(
+            so_far, F.array(F.greatest(F.element_at(so_far, -1), _last_end(run)))))
+        return _once(ends, lambda at: F.concat(F.array_join(F.zip_with(runs, F.slice(at, 1, F.size(runs)), filled), ""),
+                                               F.substring(text, F.element_at(at, -1) + 1, F.length(text))))
+
+    return F.when(F.size(found) > 0, _once(_runs(found), joined)).otherwise(text)
+
+
+def _runs(items: Column) -> Column:
+    """A non-empty array cut into arrays of ``RUN`` elements."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int")),
+                       lambda i: F.slice(items, i * RUN + 1, RUN))
+
+
+def _last_end(spans: Column) -> Column:
+    return F.array_max(F.transform(spans, lambda span: span["end"]))
 
 
 def _listed(spans: Column) -> Column:

@@ -291,3 +291,35 @@ def test_language_model_equals_plain_recursion(spark):
     expected = [sum(math.log10(chance(body(t)[at - 5:at], body(t)[at], 5)) for at in range(5, len(body(t)))) for t in texts]
     found = {r.doc_id: r.score for r in language_model.score_texts(docs, "training").collect()}
     assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+
+
+def test_long_texts_score_the_same_in_runs():
+    draw = np.random.default_rng(4)
+    model = quality.QualityModel(draw.normal(size=(quality.WIDTH, 256, quality.FILTERS)).astype(np.float32),
+                                 draw.normal(size=3 * quality.FILTERS).astype(np.float32), 0.0)
+    for size in (quality.LONG + 1, 3 * quality.LONG // quality.HALF * quality.HALF, 450_003):
+        text = draw.integers(97, 120, size, dtype=np.uint8).tobytes()
+        assert model._pool_long(text)[0] == pytest.approx(model._combine(*model._respond([text]))[0], rel=1e-4)
+
+
+def test_signs_that_are_no_letters(spark):
+    model = language.LanguageModel([], None)
+    texts = ["½ ² Ⅷ _ 7", "ñ", "字", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in docs.select(language.has_letter(F.col("text"))).collect()] == [False, True, True, False, False]
+    assert [language._has_letter(t) for t in texts] == [False, True, True, False, False]
+    assert {r[0] for r in docs.select(language.identify(spark, model, F.col("text"))["lang"]).collect()} == {"und"}
+
+
+def test_redacting_thousands_of_findings(spark):
+    """Made-up findings, some of which overlap, in one text."""
+    draw, text, spans, at = random.Random(2), "año " * 30_000, [], 0
+    while at < 119_000:
+        at += draw.randint(0, 9)
+        spans.append((at, 0, at + draw.randint(1, 12), "hex"))
+    want, done = "", 0
+    for start, _, end, _ in spans:
+        want += text[done:start] + "[hex]" if start >= done else ""
+        done = max(done, end)
+    docs = spark.createDataFrame([(text, spans), ("clean", []), (None, [])], f"text string, found {secrets.SPANS}")
+    assert [r[0] for r in docs.select(secrets.redacted(F.col("text"), F.col("found"))).collect()] == [want + text[done:], "clean", None]
