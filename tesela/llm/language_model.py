@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.llm.automaton import Automaton, compile_models, count_grams
-from tesela.llm.corpus import fold, narrow, saved
+from tesela.llm.corpus import fold, lean_shuffles, narrow, saved
 from tesela.sources.tables import read_table
 
 ORDER = 6                # a byte is predicted from up to five bytes before it
@@ -114,7 +114,9 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     block asks for the words and contexts that occur in it, gets them beside
     its texts, and compiles its own part of the automaton.
     """
-    states = context_table(docs.where(docs[training]), text)
+    spark: SparkSession = docs.sparkSession
+    with lean_shuffles(spark):
+        states = saved(context_table(docs.where(docs[training]), text), "contexts")
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64(docs[key], docs[text]), F.lit(blocks)).cast("int").alias("block"),
@@ -137,7 +139,8 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
         for block, (words, contexts) in found.items():
             yield from _wanted(block, words, contexts)
 
-    asked = saved(rows.mapInArrow(wanted, "block int, word binary, n long, length int, context long"), "wanted")
+    with lean_shuffles(spark):
+        asked = saved(rows.mapInArrow(wanted, "block int, word binary, n long, length int, context long"), "wanted")
     # A word has one row for each block at most.
     words = asked.where("word IS NOT NULL").select("block", "word", "n")
     totals = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").agg(
