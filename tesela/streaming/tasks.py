@@ -1,15 +1,19 @@
 """Per-user task stacks maintained from the command stream.
 
-Each micro-batch is merged into the stored stacks with ``foreachBatch``.
-Commands are de-duplicated by ``seq`` against a stored command log, so a
-re-delivered command applies once, also across restarts.  For a user whose
-new commands all come after the highest ``seq`` already applied, the stored
-survivors are themselves a valid push log, so replaying "survivors, then the
-new commands" through the batch stack rebuild gives the new stack.  A user
-who receives a command older than one already applied is rebuilt from the
-logged history instead, so commands always apply in ``seq`` order.  Every
-batch writes complete new versions of log, stacks and progress under its
-batch id, so a batch that runs again after a failure applies nothing twice.
+Each micro-batch is merged into the stored stacks with ``foreachBatch``.  The
+state is kept in buckets of users, and a batch reads and rewrites only the
+buckets of its own users.  Next to the tasks on a user's stack it holds the
+highest ``seq`` applied, so a command with a higher one is known to be new.
+
+Only commands with a lower ``seq`` need the command log, which is cut into
+spans of ``seq``: those that are logged are copies sent again and are dropped.
+What remains of them came late, and their users are rebuilt from the log, so
+commands always apply in ``seq`` order.  For all other users the tasks on the
+stack are themselves a valid log of pushes; replaying these and then the new
+commands gives the new stack.
+
+Every batch writes its parts under its batch id and reads those of earlier
+batches only, so a batch that runs again after a failure applies nothing twice.
 """
 
 from __future__ import annotations
@@ -17,80 +21,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesela.operators.relational import once_per_key
 from tesela.plans.tasks import stack_survivors
+from tesela.session import materialize, scratch_path
 from tesela.streaming.sources import table_stream
-from tesela.streaming.versioned import VersionedTable
+from tesela.streaming.versioned import PartedTable
 
-STACK_SCHEMA = "user_id BIGINT, position INT, task STRING, seq BIGINT"
-PROGRESS_SCHEMA = "user_id BIGINT, max_seq BIGINT"
-LOG_SCHEMA = "seq BIGINT, user_id BIGINT, op STRING, task STRING"
+BUCKETS = 16          # of users; more suit a state of many gigabytes
+LOG_SPAN = 1_000_000  # values of seq in one part of the log
+MARK = 0              # position of the row that holds the highest seq applied
+COMMAND = ["seq", "user_id", "op", "task"]
 
 
-def merge_commands(stacks: DataFrame, progress: DataFrame, log: DataFrame, batch: DataFrame,
-                   has_history: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply a batch of commands; returns (new log rows, stacks, progress).
+def stored_stacks(spark: SparkSession, state: str) -> PartedTable:
+    return PartedTable(spark, f"{state}/stacks", "user_id bigint, position int, task string, seq bigint, bucket int", "bucket")
 
-    The rebuild from history runs only when some user received a late command.
+
+def stored_log(spark: SparkSession, state: str) -> PartedTable:
+    return PartedTable(spark, f"{state}/log", "seq bigint, user_id bigint, op string, task string, span int", "span")
+
+
+def _parts(rows: DataFrame, part: str) -> list[int]:
+    """The parts that ``rows`` belong to, a few numbers however many rows there are."""
+    return [r[0] for r in rows.select(part).distinct().collect()]
+
+
+def merge_commands(stacks: PartedTable, log: PartedTable, batch: DataFrame, version: int, buckets: int = BUCKETS) -> None:
+    """Apply a batch of commands to the stored stacks and log, as ``version`` of both.
+
+    ``buckets`` must be the same for all batches of one state folder.  Commands
+    without a user or ``seq`` are left out.
     """
-    fresh = (batch.select("seq", "user_id", "op", "task").dropDuplicates(["seq"])
-             .join(log.select("seq"), "seq", "left_anti"))
-    per_user = (fresh.groupBy("user_id").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
-                .join(progress, "user_id", "left")
-                .withColumn("_late", F.col("max_seq").isNotNull() & (F.col("_first") < F.col("max_seq"))))
-    in_order = per_user.where(~F.col("_late")).select("user_id")
-    late = per_user.where(F.col("_late")).select("user_id")
-
-    fast = stack_survivors(
-        stacks.join(in_order, "user_id", "left_semi").select("seq", "user_id", F.lit("push").alias("op"), "task")
-        .unionByName(fresh.join(in_order, "user_id", "left_semi")))
-    kept = stacks.join(per_user.select("user_id"), "user_id", "left_anti")
-    new_stacks = kept.unionByName(fast)
-    if has_history and late.limit(1).count():
-        new_stacks = new_stacks.unionByName(
-            stack_survivors(log.unionByName(fresh).join(late, "user_id", "left_semi")))
-    new_progress = (progress.unionByName(per_user.select("user_id", F.col("_last").alias("max_seq")))
-                    .groupBy("user_id").agg(F.max("max_seq").alias("max_seq")))
-    return fresh, new_stacks, new_progress
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    commands = once_per_key(batch.dropna(subset=["seq", "user_id"]), "seq", COMMAND).withColumns(
+        {"bucket": bucket, "span": F.floor(F.col("seq") / LOG_SPAN).cast("int")})
+    # Read by several steps below, which must agree on what the batch holds.
+    commands = materialize(commands)
+    stored = stacks.read(_parts(commands, "bucket"), before=version)
+    marks = stored.where(F.col("position") == MARK)
+    applied = commands.join(marks.select("user_id", F.col("seq").alias("applied")), "user_id", "left")
+    new = applied.where(F.col("applied").isNull() | (F.col("seq") > F.col("applied"))).drop("applied")
+    lower = applied.where(F.col("seq") <= F.col("applied")).drop("applied")
+    late = None
+    if spans := _parts(lower, "span"):
+        late = materialize(lower.join(log.read(spans, before=version).select("seq"), "seq", "left_anti"))
+        new = new.unionByName(late)
+    users = new.select("user_id").distinct()
+
+    tasks = stored.where(F.col("position") != MARK)
+    replayed = tasks.join(users, "user_id", "left_semi").withColumn("op", F.lit("push")).select(COMMAND).unionByName(
+        new.select(COMMAND))
+    if late is not None and not late.isEmpty():
+        rebuilt = late.select("user_id").distinct()
+        history = log.read(before=version).select(COMMAND).unionByName(new.select(COMMAND))
+        replayed = replayed.join(rebuilt, "user_id", "left_anti").unionByName(history.join(rebuilt, "user_id", "left_semi"))
+    highest = (marks.select("user_id", "seq").unionByName(new.select("user_id", "seq"))
+               .groupBy("user_id").agg(F.max("seq").alias("seq"))
+               .select("user_id", F.lit(MARK).alias("position"), F.lit(None).cast("string").alias("task"), "seq"))
+    # Every touched bucket has a mark, so none is left out for having no tasks.
+    state = (tasks.join(users, "user_id", "left_anti").drop("bucket")
+             .unionByName(stack_survivors(replayed)).unionByName(highest))
+    log.write(log.read(_parts(new, "span"), before=version).unionByName(new.select(*COMMAND, "span")), version)
+    stacks.write(state.withColumn("bucket", bucket), version)
 
 
 def run_task_stream(spark: SparkSession, source: str, checkpoint: str, state: str,
-                    files_per_batch: int | None = None) -> None:
-    stacks_t = VersionedTable(spark, f"{state}/stacks")
-    progress_t = VersionedTable(spark, f"{state}/progress")
-    log_t = VersionedTable(spark, f"{state}/log")
-
-    def before(table: VersionedTable, batch_id: int, schema: str) -> DataFrame:
-        prev = table.latest_before(batch_id)
-        return table.read(prev) if prev is not None else spark.createDataFrame([], schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        log = spark.createDataFrame([], LOG_SCHEMA)
-        for v in log_t.versions():
-            if v < batch_id:
-                log = log.unionByName(log_t.read(v))
-        fresh, new_stacks, new_progress = merge_commands(
-            before(stacks_t, batch_id, STACK_SCHEMA), before(progress_t, batch_id, PROGRESS_SCHEMA), log, batch,
-            has_history=progress_t.latest_before(batch_id) is not None)
-        log_t.write(fresh, batch_id)
-        progress_t.write(new_progress, batch_id)
-        stacks_t.write(new_stacks, batch_id)
-
-    q = (table_stream(spark, source, "task_ops", files_per_batch).writeStream.foreachBatch(merge)
+                    files_per_batch: int | None = None, buckets: int = BUCKETS) -> None:
+    stacks, log = stored_stacks(spark, state), stored_log(spark, state)
+    q = (table_stream(spark, source, "task_ops", files_per_batch).writeStream
+         .foreachBatch(lambda batch, batch_id: merge_commands(stacks, log, batch, batch_id, buckets))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def current_stacks(spark: SparkSession, state: str) -> DataFrame:
-    latest = VersionedTable(spark, f"{state}/stacks").latest()
-    if latest is None:
-        return spark.createDataFrame([], "user_id BIGINT, position INT, task STRING")
-    return latest.select("user_id", "position", "task")
+    """Pending tasks of every user: user_id, position (1 for the top) and task."""
+    return stored_stacks(spark, state).read().where(F.col("position") != MARK).select("user_id", "position", "task")
 
 
 def pending_tasks_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
                          state: str | None = None) -> DataFrame:
     """Pending tasks per user after streaming the whole command log."""
-    from tesela.session import scratch_path
     checkpoint = checkpoint or scratch_path(spark, "tasks_ckpt")
     state = state or scratch_path(spark, "tasks_state")
     run_task_stream(spark, root, checkpoint, state)

@@ -2,6 +2,7 @@
 checkpoint, end with the same result as the batch jobs over the whole log."""
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,6 +78,44 @@ def test_task_stream_resumes(spark, scratch):
     assert not compare_rows(*rows_of(got), *rows_of(tasks.pending_tasks(spark, root)))
 
 
+def replayed(commands):
+    stacks = {}
+    for _, user, op, task in sorted(set(commands)):
+        stack = stacks.setdefault(user, [])
+        if op == "push":
+            stack.insert(0, task)
+        elif stack:
+            stack.pop(0)
+    return {(user, i, task) for user, stack in stacks.items() for i, task in enumerate(stack, 1)}
+
+
+def test_task_stacks_take_late_and_repeated_commands(spark, scratch):
+    draw = random.Random(1)
+    commands = [(i, draw.choice([1, 1, 2, 3]), draw.choice(["push", "push", "pop"]), f"task {i}") for i in range(60)]
+    late = [c for c in commands if c[0] in (7, 8, 21)]
+    on_time = [c for c in commands if c not in late]
+    batches = [on_time[:30], on_time[30:40] + on_time[:3] + late[:2], late + on_time[40:]]
+    stacks, log = tasks_stream.stored_stacks(spark, scratch), tasks_stream.stored_log(spark, scratch)
+    for i, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, "seq long, user_id long, op string, task string")
+        for _ in range(1 + (i == 1)):  # a batch may run again
+            tasks_stream.merge_commands(stacks, log, rows, i)
+        got = [tuple(r) for r in tasks_stream.current_stacks(spark, scratch).collect()]
+        assert len(got) == len(set(got)) and set(got) == replayed(sum(batches[:i + 1], []))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, scratch):
+    stacks, log = tasks_stream.stored_stacks(spark, scratch), tasks_stream.stored_log(spark, scratch)
+    schema = "seq long, user_id long, op string, task string"
+    first = spark.createDataFrame([(i, i, "push", "a") for i in range(200)], schema)
+    tasks_stream.merge_commands(stacks, log, first, 0)
+    before = stacks._folders(None)
+    tasks_stream.merge_commands(stacks, log, spark.createDataFrame([(200, 5, "pop", None)], schema), 1)
+    after = stacks._folders(None)
+    assert len(before) == tasks_stream.BUCKETS and sum(before[part] != after[part] for part in before) == 1
+    assert tasks_stream.current_stacks(spark, scratch).count() == 199
+
+
 def test_month_totals_stream_resumes(spark, scratch):
     root = data_dir("sf0.001")
     paths = split_log(root, "purchase_orders", scratch)
