@@ -32,7 +32,7 @@ from tesela.sources.tables import read_table
 WINDOW = 20
 GRAM = 6
 SEED = 10              # 2 * SEED <= WINDOW, so that every window of a passage holds a whole seed
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 250_000  # arrays of such batches fit into a processor's cache
 BLOCK_BYTES = 6_000_000
 SHARD_WORDS = 500_000  # words of passages in one automaton, about
 DIGIT_BITS = 6         # 64 digits, and at most four for a word
@@ -62,6 +62,8 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, only: bool
     ``only``, the result has the prints alone.
     """
 
+    span = window - gram + 1
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches, 1, BATCH_BYTES):
             words, owner = word_hashes(utf8(batch.column(1)), part_of_word=NO_SPACE)
@@ -69,9 +71,11 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, only: bool
             if count <= 0:
                 continue
             grams = rolled(words, gram)
-            least = grams[:count].copy()
-            for i in range(1, window - gram + 1):
-                np.minimum(least, grams[i:i + count], out=least)
+            least, wide = grams, 1  # the smallest of ``wide`` hashes in a row
+            while wide < span:
+                step = min(wide, span - wide)
+                least = np.minimum(least[:-step], least[step:])
+                wide += step
             at = np.flatnonzero(owner[:count] == owner[window - 1:])
             if not len(at):
                 continue
@@ -79,7 +83,6 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, only: bool
             marks = (mixed(rolled(words, window, SECOND)[at]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             new = np.concatenate([[True], (least[1:] != least[:-1]) | (own[1:] != own[:-1])])
             # A print that occurs again right away starts a new row, so that it counts twice.
-            span = window - gram + 1
             since = np.arange(len(new)) - np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             new |= since % span == 0
             for lag in range(1, span):
