@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.text import canonical
 from tesela.plans.league import DRAW_POINTS, WIN_POINTS
+from tesela.session import materialize
 from tesela.streaming.sources import table_stream
 from tesela.streaming.versioned import VersionedTable
 
@@ -55,7 +56,8 @@ def run_standings_stream(spark: SparkSession, source: str, teams: DataFrame, che
     published = VersionedTable(spark, out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(publish_table(batch, teams), batch_id)
+        # A join skips the points of partitions without teams, and state that is not read to its end is not kept.
+        published.write(publish_table(materialize(batch), teams), batch_id)
 
     q = (points.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -65,6 +65,16 @@ def test_league_stream_resumes(spark, scratch, scale):
     assert not compare_rows(*rows_of(league_stream.published_table(spark, out)), *rows_of(want))
 
 
+def test_league_stream_with_fewer_teams_than_partitions(spark, scratch):
+    teams = spark.createDataFrame([(1, "Norte"), (2, "Sur")], "team_id bigint, name string")
+    log = [(m, "Norte", 2, "Sur", m % 3) for m in range(6)]
+    for part in (log[:3], log[2:]):
+        (spark.createDataFrame(part, "match_id bigint, home_team string, home_goals int, away_team string, away_goals int")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/matches"))
+        league_stream.run_standings_stream(spark, scratch, teams, f"{scratch}/ckpt", f"{scratch}/out")
+    assert {tuple(r) for r in league_stream.published_table(spark, f"{scratch}/out").collect()} == {(1, "Norte", 14), (2, "Sur", 2)}
+
+
 def test_task_stream_resumes(spark, scratch):
     root = data_dir("odd")
     paths = split_log(root, "task_ops", scratch)
