@@ -41,6 +41,11 @@ def test_hot_paths_run_without_python(spark):
         assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
+def test_vectors_are_not_copied_for_each_block_pair(spark):
+    p = plan(vectors.gram_matrix(spark, data_dir("sf0.001"), block_rows=10))
+    assert "Exchange" not in p and "Generate" not in p
+
+
 def test_global_fill_has_no_single_partition_window_over_rows(spark):
     p = plan(retail.order_discount_fill_forward(spark, data_dir("sf0.001")))
     # the only unpartitioned window runs over chunk summaries, after an aggregate
