@@ -2,7 +2,7 @@
 tables are aggregated map-side, and hot paths evaluate no Python."""
 
 from conftest import data_dir
-from tesela.plans import catalogue, retail, tasks, vectors
+from tesela.plans import catalogue, mart, retail, tasks, vectors
 
 
 def plan(df) -> str:
@@ -46,6 +46,10 @@ def test_vectors_are_not_copied_for_each_block_pair(spark):
     assert "Exchange" not in p and "Generate" not in p
 
 
+def test_product_pairs_are_not_sent_as_rows(spark):
+    assert "Generate" not in plan(mart.product_companions(spark, data_dir("sf0.001")))
+
+
 def test_global_fill_has_no_single_partition_window_over_rows(spark):
     p = plan(retail.order_discount_fill_forward(spark, data_dir("sf0.001")))
     # the only unpartitioned window runs over chunk summaries, after an aggregate
