@@ -151,6 +151,7 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
         states.append(table)
         base += len(table)
         known, lower = contexts[kept], table
+    arcs = np.concatenate(arcs).reshape(-1)  # frees the parts before the weights are joined
     weights = np.concatenate(states)
     np.log(weights, out=weights)
-    return Automaton(len(tables), symbols, width, np.concatenate(arcs).reshape(-1), weights.reshape(-1, models))
+    return Automaton(len(tables), symbols, width, arcs, weights.reshape(-1, models))

@@ -22,84 +22,99 @@ from pyspark.sql import functions as F
 
 from tesela.llm.automaton import Automaton, compile_models, count_grams
 from tesela.llm.corpus import fold, lean_shuffles, narrow, saved
+from tesela.llm.words import batches_of
 from tesela.sources.tables import read_table
 
-ORDER = 6                # a byte is predicted from up to five bytes before it
-LEAST = 4                # contexts seen less often do not become states
-BLOCK_BYTES = 8_000_000  # texts scored with one automaton
-COUNTED_ROWS = 1000      # texts counted at once, to bound a task's memory
+ORDER = 6                  # a byte is predicted from up to five bytes before it
+LEAST = 4                  # contexts seen less often do not become states
+BLOCK_BYTES = 24_000_000   # texts scored with one automaton
+COUNTED_BYTES = 2_000_000  # texts counted at once, to bound a task's memory
 SENT_ROWS = 100_000
-END_TOKEN = b""          # no word is empty
+END_TOKEN = b""            # no word is empty
 
 
 def _words(text: str | None) -> bytes:
     return b" ".join((text or "").encode("utf-8", "replace").lower().split())
 
 
-def context_table(texts: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST) -> DataFrame:
-    """All byte contexts that occur ``least`` times or more in ``texts``: length, context and its arcs.
+def context_table(grams: DataFrame, order: int = ORDER, least: int = LEAST) -> DataFrame:
+    """All byte contexts that occur ``least`` times or more, with their arcs, from counted sequences.
 
-    ``next`` lists the bytes that followed, each in the lowest eight bits of
-    its count.  The table grows with the corpus and stays distributed.  The
-    empty context is always there unless ``texts`` has no rows.  Null texts
-    count as empty.
+    ``grams`` has sequences of ``order`` bytes (gram) and counts (n), where a
+    sequence may have several rows.  A context is one number: its bytes below
+    a one that marks its length.  ``next`` holds the bytes that followed, each
+    in the lowest eight bits of its count, as 64-bit integers in one binary
+    value, which Spark moves much faster than an array.  The table grows with
+    the corpus and stays distributed.  The empty context is always there
+    unless ``grams`` has no rows.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, COUNTED_ROWS):
-                found, n = count_grams([_words(t) for t in batch.column(0).slice(at, COUNTED_ROWS).to_pylist()], order)
-                keys, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-        for at in range(0, len(keys), SENT_ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + SENT_ROWS]), pa.array(counts[at:at + SENT_ROWS])],
-                                             ["gram", "n"])
-
-    grams = (narrow(texts, text).mapInArrow(count, "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")))
+            arcs = [np.array(of, np.int64).tobytes() for of in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(arcs, pa.binary())], ["context", "next"])
+
     # The same counts for every shorter sequence.
-    lengths = F.array(*[F.struct(F.lit(k).alias("length"),
-                                 F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
-                        for k in range(order)])
-    shorter = grams.select(F.explode(lengths).alias("of"), "n").groupBy("of").agg(F.sum("n").alias("n"))
-    arc = F.shiftleft("n", 8).bitwiseOR(F.col("of.gram").bitwiseAND(F.lit(255)))
-    return (shorter.groupBy("of.length", F.shiftright("of.gram", 8).alias("context"))
+    lengths = F.array(*[F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(1 << 8 * k))
+                        for k in range(1, order + 1)])
+    shorter = (grams.groupBy("gram").agg(F.sum("n").alias("n")).select(F.explode(lengths).alias("gram"), "n")
+               .groupBy("gram").agg(F.sum("n").alias("n")))
+    arc = F.shiftleft("n", 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
+    return (shorter.groupBy(F.shiftright("gram", 8).alias("context"))
             .agg(F.sum("n").alias("n"), F.collect_list(arc).alias("next"))  # 256 arcs at most
-            .where((F.col("n") >= least) | (F.col("length") == 0)).select("length", "context", "next"))
+            .where((F.col("n") >= least) | (F.col("context") == 1)).select("context", "next")
+            .mapInArrow(pack, "context long, next binary"))
 
 
-def block_automaton(lengths: np.ndarray, contexts: np.ndarray, arcs: pa.ListArray, order: int = ORDER) -> Automaton:
+def block_automaton(contexts: np.ndarray, arcs: pa.ChunkedArray, order: int = ORDER) -> Automaton:
     """The automaton of the contexts that a block of texts passes through."""
-    sizes = np.diff(arcs.offsets.to_numpy())
-    packed = arcs.flatten().to_numpy()
-    of, grams = np.repeat(lengths, sizes), np.repeat(contexts, sizes) << 8 | packed & 255
+    packed = np.frombuffer(b"".join(arcs.to_pylist()), np.int64)
+    grams = np.repeat(contexts, pc.binary_length(arcs).to_numpy() // 8) << 8 | packed & 255
     tables = []
-    for k in range(order):
-        own, n = grams[of == k], (packed[of == k] >> 8).astype(float)
+    for k in range(1, order + 1):
+        of = grams >> 8 * k == 1
+        own, n = grams[of] & ((1 << 8 * k) - 1), (packed[of] >> 8).astype(float)
         by_gram = np.argsort(own)
         tables.append((own[by_gram], n[by_gram, None]))
     return compile_models(tables, 0, interpolate=True)
 
 
-def _wanted(block: int, words: dict[bytes, int], contexts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """What a block needs to know: its distinct words, with their count in training, and its byte contexts."""
-    names, counts = list(words), list(words.values())
-    for at in range(0, len(names), SENT_ROWS):
-        part = names[at:at + SENT_ROWS]
-        empty = pa.nulls(len(part))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block] * len(part), pa.int32()), pa.array(part, pa.binary()), pa.array(counts[at:at + SENT_ROWS], pa.int64()),
-             empty.cast(pa.int32()), empty.cast(pa.int64())], ["block", "word", "n", "length", "context"])
-    keys = np.unique(np.concatenate(contexts))
+def _counted(texts: pa.Table) -> pa.Table:
+    """What a block adds to the models and what it needs from them.
+
+    A word has its place among the block's sorted words (item) and its count
+    in training (n), a byte sequence (item) its count in training, and a
+    context that the block needs (item) no count.
+    """
+    words: dict[bytes, int] = {}
+    grams, counts = [], []
+    for batch in batches_of(iter(texts.to_batches()), texts.column_names.index("text"), COUNTED_BYTES):
+        learn = batch.column("training").to_pylist()
+        bodies = [_words(t) for t in batch.column("text").to_pylist()]
+        for body, n in zip(bodies, learn):
+            for word in (*body.split(), END_TOKEN):
+                words[word] = words.get(word, 0) + n
+        for taught in {*learn}:
+            found, n = count_grams([body for body, own in zip(bodies, learn) if own == taught], ORDER)
+            grams.append(found)
+            counts.append(n * taught)
+    keys, where = np.unique(np.concatenate(grams), return_inverse=True)
+    n = np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
+    needed, longest = [], keys >> 8
     for length in range(ORDER - 1, -1, -1):
-        keys = np.unique(keys & ((1 << 8 * length) - 1))
-        for at in range(0, len(keys), SENT_ROWS):
-            part = keys[at:at + SENT_ROWS]
-            empty = pa.nulls(len(part))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), block, np.int32)), empty.cast(pa.binary()), empty.cast(pa.int64()),
-                 pa.array(np.full(len(part), length, np.int32)), pa.array(part)], ["block", "word", "n", "length", "context"])
+        longest = np.unique(longest & ((1 << 8 * length) - 1))
+        needed.append(longest | 1 << 8 * length)
+    names = sorted(words)
+    block = texts.column("block")[0].as_py()
+    rows = []
+    for word, item, count in ((names, np.arange(len(names)), [words[name] for name in names]),
+                              (None, keys[n > 0], n[n > 0]), (None, np.concatenate(needed), None)):
+        nulls = pa.nulls(len(item))
+        rows += pa.table({"block": pa.array(np.full(len(item), block, np.int32)),
+                          "word": nulls.cast(pa.binary()) if word is None else pa.array(word, pa.binary()),
+                          "item": pa.array(item, pa.int64()),
+                          "n": nulls.cast(pa.int64()) if count is None else pa.array(count, pa.int64())}).to_batches(SENT_ROWS)
+    return pa.Table.from_batches(rows)
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,57 +125,48 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     texts count as empty, so they hold the end token only.
 
     Word frequencies and byte contexts grow with the corpus, so they are never
-    broadcast.  Documents are dealt into blocks of about ``BLOCK_BYTES``; each
-    block asks for the words and contexts that occur in it, gets them beside
-    its texts, and compiles its own part of the automaton.
+    broadcast.  Documents are dealt into blocks of about ``BLOCK_BYTES``, which
+    are counted one by one.  Each block then gets the counts of its own words
+    and contexts over all blocks beside its texts, and compiles its own part
+    of the automaton.  Words come back as their place among the block's words.
     """
     spark: SparkSession = docs.sparkSession
-    with lean_shuffles(spark):
-        states = saved(context_table(docs.where(docs[training]), text), "contexts")
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64(docs[key], docs[text]), F.lit(blocks)).cast("int").alias("block"),
                        docs[key].alias("key"), docs[training].alias("training"), docs[text].alias("text"))
     rows = rows.repartition(blocks, "block")
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[dict[bytes, int], list[np.ndarray]]] = {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, COUNTED_ROWS):
-                block, learn, texts = (batch.column(i).slice(at, COUNTED_ROWS).to_pylist() for i in (0, 2, 3))
-                bodies: dict[int, list[bytes]] = {}
-                for of, counts, body in zip(block, learn, map(_words, texts)):
-                    words = found.setdefault(of, ({}, []))[0]
-                    for word in [*body.split(), END_TOKEN]:
-                        words[word] = words.get(word, 0) + counts
-                    bodies.setdefault(of, []).append(body)
-                for of, own in bodies.items():
-                    found[of][1].append(np.unique(count_grams(own, ORDER)[0] >> 8))
-        for block, (words, contexts) in found.items():
-            yield from _wanted(block, words, contexts)
-
     with lean_shuffles(spark):
-        asked = saved(rows.mapInArrow(wanted, "block int, word binary, n long, length int, context long"), "wanted")
-    # A word has one row for each block at most.
-    words = asked.where("word IS NOT NULL").select("block", "word", "n")
-    totals = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").agg(
+        counted = saved(rows.select("block", "training", "text").groupBy("block").applyInArrow(
+            _counted, "block int, word binary, item long, n long"), "counted")
+        states = saved(context_table(counted.where("word IS NULL AND n IS NOT NULL").select(F.col("item").alias("gram"), "n")),
+                       "contexts")
+        # A word has one row for each block at most; the first one stands for it in the totals.
+        words = saved(counted.where("word IS NOT NULL").selectExpr(
+            "block", "item", "sum(n) OVER (PARTITION BY word) AS n",
+            "block = min(block) OVER (PARTITION BY word) AS first"), "words")
+    totals = words.where("first AND n > 0").agg(
         F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).alias("of"))
-    contexts = asked.where("word IS NULL").select("block", "length", "context").join(states, ["length", "context"])
-    known = words.withColumn("n", F.expr("sum(n) over (partition by word)")).unionByName(contexts, allowMissingColumns=True)
+    contexts = (counted.where("word IS NULL AND n IS NULL").select("block", "item")
+                .join(states, F.col("item") == F.col("context")).select("block", "item", "next"))
+    known = words.select("block", "item", "n").unionByName(contexts, allowMissingColumns=True)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        is_word = known.column("word").is_valid()
+        is_word = known.column("next").is_null()
         words, contexts = known.filter(is_word), known.filter(pc.invert(is_word))
-        logs = dict(zip(words.column("word").to_pylist(), np.log10(words.column("n").to_numpy() + 1).tolist()))
-        automaton = block_automaton(contexts.column("length").to_numpy().astype(np.int64),
-                                    contexts.column("context").to_numpy().astype(np.int64),
-                                    contexts.column("next").combine_chunks())
         bodies = [_words(t) for t in texts.column("text").to_pylist()]
+        names = {END_TOKEN}
+        for body in bodies:
+            names.update(body.split())
+        by_place = np.argsort(words.column("item").to_numpy())
+        logs = dict(zip(sorted(names), np.log10(words.column("n").to_numpy()[by_place] + 1).tolist(), strict=True))
         out = []
         for body in bodies:
-            values = [logs[token] for token in [*body.split(), END_TOKEN]]
+            values = [logs[token] for token in (*body.split(), END_TOKEN)]
             out.append((len(values), len(values) - values.count(0.0), sum(values)))
-        n, hits, base = zip(*out) if out else ((), (), ())
+        n, hits, base = zip(*out)
+        del names, logs  # the automaton needs the room
+        automaton = block_automaton(contexts.column("item").to_numpy(), contexts.column("next"))
         return pa.table({"key": texts.column("key"), "training": texts.column("training"),
                          "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(hits, pa.int64()),
                          "base": pa.array(base, pa.float64()),

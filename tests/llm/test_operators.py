@@ -3,10 +3,12 @@
 All texts, labels and credentials here are made up for the tests.
 """
 
+import glob
 import math
 import os
 import random
 import re
+import tempfile
 import zlib
 
 import numpy as np
@@ -293,6 +295,24 @@ def test_language_model_equals_plain_recursion(spark):
     assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
 
 
+def test_language_model_sends_no_words_back_to_its_blocks(spark, monkeypatch):
+    """Many blocks score as one does, and what they need to know takes less room than their texts."""
+    draw = random.Random(15)
+    texts = [" ".join("".join(draw.choices("ab", k=60)) for _ in range(40)) for _ in range(600)] + sentences(50, 30, 16)
+    docs = documents(spark, texts).withColumn("training", F.col("doc_id") % 5 != 0)
+    files = os.path.join(spark.conf.get("spark.local.dir", tempfile.gettempdir()), "blockmgr-*", "*", "shuffle_*.data")
+    one = {r.doc_id: r for r in language_model.score_texts(docs, "training").collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 300_000)
+    before = set(glob.glob(files))
+    many = language_model.score_texts(docs, "training").collect()
+    moved = sum(os.path.getsize(f) for f in set(glob.glob(files)) - before)
+    assert len(many) == len(texts)
+    for row in many:
+        assert row[1:5] == one[row.doc_id][1:5]
+        assert row[5:] == pytest.approx(one[row.doc_id][5:], rel=1e-5)
+    assert 0 < moved < 1.5 * sum(map(len, texts))
+
+
 def test_long_texts_score_the_same_in_runs():
     draw = np.random.default_rng(4)
     model = quality.QualityModel(draw.normal(size=(quality.WIDTH, 256, quality.FILTERS)).astype(np.float32),
