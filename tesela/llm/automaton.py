@@ -52,7 +52,8 @@ class Automaton:
     order: int
     symbols: np.ndarray  # uint8[256]: column of each byte
     width: int
-    arcs: np.ndarray     # int32[states * width]: offset of the next state's first arc
+    arcs: np.ndarray     # int32[states with own arcs * width]: the next state
+    rows: np.ndarray     # int32[states]: offset of a state's first arc
     weights: np.ndarray  # float32[states * width, models]: natural logarithms
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -76,13 +77,18 @@ class Automaton:
         # Each lane starts in the state that the end of the lane before it leads to.
         state = np.zeros(lanes, np.int32)
         for row in grid[-self.order:]:
-            state = self.arcs[state + np.roll(row, 1)]
+            state = self.arcs[self.rows[state] + np.roll(row, 1)]
         state[0] = self._fresh()
-        taken = np.empty((steps, lanes), np.int32)
+        taken, at = np.empty((steps, lanes), np.int32), np.empty(lanes, np.int32)
         for row, out in zip(grid, taken):
-            np.add(state, row, out=out)
-            self.arcs.take(out, out=state, mode="clip")
-        taken = taken.T.reshape(-1)[:len(flat)]
+            np.multiply(state, self.width, out=out)
+            np.add(out, row, out=out)
+            self.rows.take(state, out=at, mode="clip")
+            np.add(at, row, out=at)
+            self.arcs.take(at, out=state, mode="clip")
+        size = len(flat)
+        del flat, grid, row, out  # the arrays below are large
+        taken = taken.T.reshape(-1)[:size]
         bounds = np.stack([starts, starts + sizes + 1], 1).reshape(-1)
         return np.stack([np.add.reduceat(self.weights[:, m].take(taken), bounds, dtype=np.float64)[::2]
                          for m in range(self.weights.shape[1])], 1)
@@ -90,7 +96,7 @@ class Automaton:
     def _fresh(self) -> int:
         state = 0
         for _ in range(self.order):
-            state = int(self.arcs[state + int(self.symbols[END])])
+            state = int(self.arcs[self.rows[state] + int(self.symbols[END])])
         return state
 
 
@@ -122,9 +128,8 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
     symbols = np.full(256, min(len(seen), 255), np.uint8)  # one column stands for every byte never seen
     symbols[seen] = np.arange(len(seen))
     width = len(seen) + (unseen > 0)
-    lower = np.full((1, width, models), 1 / 256, np.float32)  # below the empty context all bytes are alike
-    known, base = np.zeros(1, np.int64), 0
-    states, arcs = [], []
+    # First the states, so that arcs and weights are made once, in their final size.
+    order, known, levels, size = len(tables), np.zeros(1, np.int64), [], 0
     for length, (grams, n) in enumerate(tables):
         contexts, of = np.unique(grams >> 8, return_inverse=True)
         total = np.stack([np.bincount(of, n[:, m], len(contexts)) for m in range(models)], 1)
@@ -135,23 +140,32 @@ def compile_models(tables: list[tuple[np.ndarray, np.ndarray]], least: float, in
         kept = (total.sum(1) >= least) & (known[spot] == suffix) & (known[parent] == before) | (length == 0)
         if not kept.any():
             break
-        suffix, parent, size = spot[kept], parent[kept], np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / size, 1.0)[kept]
-        table = lower[suffix] * escape[:, None, :].astype(np.float32)
-        own = kept[of]
-        at = ((np.cumsum(kept) - 1)[of[own]], symbols[grams[own] & 255])
-        share = (n[own] / size[of[own]]).astype(np.float32)
-        table[at] = table[at] + share if interpolate else np.where(n[own] > 0, share, table[at])
-        if length:
+        known, own = contexts[kept], kept[of]
+        at = (np.cumsum(kept, dtype=np.int32) - 1)[of[own]], symbols[grams[own] & 255]
+        levels.append((at, n[own], total[kept], kinds[kept], spot[kept], parent[kept], symbols[known & 255]))
+        size += len(known)
+    del tables, grams, n, contexts, of, total, kinds, suffix, before, spot, parent, kept, own, at
+    # No state is longer than the last ones, so their arcs are those of their suffixes.
+    inner = size - len(known) if len(levels) > 1 else size
+    arcs, rows = np.zeros((inner, width), np.int32), np.arange(size, dtype=np.int32)
+    weights = np.empty((size, width, models), np.float32)
+    lower = np.full((1, width, models), 1 / 256, np.float32)  # below the empty context all bytes are alike
+    shorter = base = 0  # the first of the states one byte shorter, and of these
+    for at, n, total, kinds, suffix, parent, newest in levels:
+        seen_by = np.maximum(total + kinds, 1)
+        escape = np.where(total > 0, kinds / seen_by, 1.0)
+        table = weights[base:base + len(suffix)]
+        np.take(lower, suffix, axis=0, out=table, mode="clip")
+        table *= escape[:, None, :].astype(np.float32)
+        share = (n / seen_by[at[0]]).astype(np.float32)
+        table[at] = table[at] + share if interpolate else np.where(n > 0, share, table[at])
+        if base:
             # The arc of the shorter context now leads here instead of to this state's suffix.
-            arcs[-1][parent, symbols[contexts[kept] & 255]] = (base + np.arange(len(table))) * width
-            arcs.append(arcs[-1][suffix])
-        else:
-            arcs.append(np.zeros((1, width), np.int32))
-        states.append(table)
-        base += len(table)
-        known, lower = contexts[kept], table
-    arcs = np.concatenate(arcs).reshape(-1)  # frees the parts before the weights are joined
-    weights = np.concatenate(states)
+            arcs[shorter + parent, newest] = base + np.arange(len(table))
+            if base < inner:
+                np.take(arcs[shorter:base], suffix, axis=0, out=arcs[base:base + len(table)], mode="clip")
+            else:
+                rows[base:] = shorter + suffix
+        shorter, base, lower = base, base + len(table), table
     np.log(weights, out=weights)
-    return Automaton(len(tables), symbols, width, arcs, weights.reshape(-1, models))
+    return Automaton(order, symbols, width, arcs.reshape(-1), rows * np.int32(width), weights.reshape(-1, models))

@@ -12,6 +12,7 @@ runs of anything but ASCII white space, and one end token closes each text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tesela.llm.automaton import Automaton, compile_models, count_grams
 from tesela.llm.corpus import fold, lean_shuffles, narrow, saved
-from tesela.llm.words import batches_of
 from tesela.sources.tables import read_table
 
 ORDER = 6                  # a byte is predicted from up to five bytes before it
@@ -33,8 +33,28 @@ SENT_ROWS = 100_000
 END_TOKEN = b""            # no word is empty
 
 
-def _words(text: str | None) -> bytes:
-    return b" ".join((text or "").encode("utf-8", "replace").lower().split())
+def _bodies(texts: pa.ChunkedArray | pa.Array) -> list[bytes]:
+    """The words of each text in lower case, with one space between them."""
+    return [b" ".join((t.as_py() or b"").lower().split()) for t in texts.cast(pa.large_binary())]
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, with the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def _windows(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences of ``ORDER`` bytes and how often each occurs."""
+    keys = n = np.zeros(0, np.int64)
+    part = np.cumsum([len(body) for body in bodies]) // COUNTED_BYTES
+    cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(bodies)]
+    for a, b in zip(cuts, cuts[1:]):
+        found, times = count_grams(bodies[a:b], ORDER)
+        keys, n = _summed(np.append(keys, found), np.append(n, times))
+    return keys, n
 
 
 def context_table(grams: DataFrame, order: int = ORDER, least: int = LEAST) -> DataFrame:
@@ -68,15 +88,16 @@ def context_table(grams: DataFrame, order: int = ORDER, least: int = LEAST) -> D
 
 def block_automaton(contexts: np.ndarray, arcs: pa.ChunkedArray, order: int = ORDER) -> Automaton:
     """The automaton of the contexts that a block of texts passes through."""
-    packed = np.frombuffer(b"".join(arcs.to_pylist()), np.int64)
-    grams = np.repeat(contexts, pc.binary_length(arcs).to_numpy() // 8) << 8 | packed & 255
-    tables = []
-    for k in range(1, order + 1):
-        of = grams >> 8 * k == 1
-        own, n = grams[of] & ((1 << 8 * k) - 1), (packed[of] >> 8).astype(float)
-        by_gram = np.argsort(own)
-        tables.append((own[by_gram], n[by_gram, None]))
-    return compile_models(tables, 0, interpolate=True)
+    def counted(length: int) -> tuple[np.ndarray, np.ndarray]:
+        of = contexts >> 8 * length == 1
+        own = arcs.filter(pa.array(of))
+        packed = np.frombuffer(b"".join(own.to_pylist()), np.int64)
+        bare = contexts[of] & ((1 << 8 * length) - 1)
+        grams = np.repeat(bare, pc.binary_length(own).to_numpy() // 8) << 8 | packed & 255
+        by_gram = np.argsort(grams)
+        return grams[by_gram], (packed >> 8).astype(float)[by_gram, None]
+
+    return compile_models([counted(length) for length in range(order)], 0, interpolate=True)
 
 
 def _counted(texts: pa.Table) -> pa.Table:
@@ -86,29 +107,26 @@ def _counted(texts: pa.Table) -> pa.Table:
     in training (n), a byte sequence (item) its count in training, and a
     context that the block needs (item) no count.
     """
-    words: dict[bytes, int] = {}
-    grams, counts = [], []
-    for batch in batches_of(iter(texts.to_batches()), texts.column_names.index("text"), COUNTED_BYTES):
-        learn = batch.column("training").to_pylist()
-        bodies = [_words(t) for t in batch.column("text").to_pylist()]
-        for body, n in zip(bodies, learn):
-            for word in (*body.split(), END_TOKEN):
-                words[word] = words.get(word, 0) + n
-        for taught in {*learn}:
-            found, n = count_grams([body for body, own in zip(bodies, learn) if own == taught], ORDER)
-            grams.append(found)
-            counts.append(n * taught)
-    keys, where = np.unique(np.concatenate(grams), return_inverse=True)
-    n = np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
-    needed, longest = [], keys >> 8
+    bodies: dict[bool, list[bytes]] = {True: [], False: []}
+    for body, taught in zip(_bodies(texts.column("text")), texts.column("training").to_pylist()):
+        bodies[taught].append(body)
+    (keys, n), (others, _) = _windows(bodies[True]), _windows(bodies[False])
+    passed, longest = [], np.append(keys, others) >> 8
     for length in range(ORDER - 1, -1, -1):
         longest = np.unique(longest & ((1 << 8 * length) - 1))
-        needed.append(longest | 1 << 8 * length)
+        passed.append(longest | 1 << 8 * length)
+    learnt, words = Counter({END_TOKEN: len(bodies[True])}), {END_TOKEN: 0}
+    for body in bodies[True]:
+        learnt.update(body.split())
+    for body in bodies[False]:
+        words.update(dict.fromkeys(body.split(), 0))
+    words.update(learnt)
+    del bodies, learnt  # the rows need the room
     names = sorted(words)
     block = texts.column("block")[0].as_py()
     rows = []
     for word, item, count in ((names, np.arange(len(names)), [words[name] for name in names]),
-                              (None, keys[n > 0], n[n > 0]), (None, np.concatenate(needed), None)):
+                              (None, keys, n), (None, np.concatenate(passed), None)):
         nulls = pa.nulls(len(item))
         rows += pa.table({"block": pa.array(np.full(len(item), block, np.int32)),
                           "word": nulls.cast(pa.binary()) if word is None else pa.array(word, pa.binary()),
@@ -135,7 +153,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     blocks = 1 + size // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64(docs[key], docs[text]), F.lit(blocks)).cast("int").alias("block"),
                        docs[key].alias("key"), docs[training].alias("training"), docs[text].alias("text"))
-    rows = rows.repartition(blocks, "block")
+    rows = rows.repartitionById(blocks, "block")  # a task for each block; hashes would put several into one
     with lean_shuffles(spark):
         counted = saved(rows.select("block", "training", "text").groupBy("block").applyInArrow(
             _counted, "block int, word binary, item long, n long"), "counted")
@@ -149,12 +167,12 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
         F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).alias("of"))
     contexts = (counted.where("word IS NULL AND n IS NULL").select("block", "item")
                 .join(states, F.col("item") == F.col("context")).select("block", "item", "next"))
-    known = words.select("block", "item", "n").unionByName(contexts, allowMissingColumns=True)
+    known = words.select("block", "item", "n").unionByName(contexts, allowMissingColumns=True).repartitionById(blocks, "block")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         is_word = known.column("next").is_null()
         words, contexts = known.filter(is_word), known.filter(pc.invert(is_word))
-        bodies = [_words(t) for t in texts.column("text").to_pylist()]
+        bodies = _bodies(texts.column("text"))
         names = {END_TOKEN}
         for body in bodies:
             names.update(body.split())
@@ -165,7 +183,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
             values = [logs[token] for token in (*body.split(), END_TOKEN)]
             out.append((len(values), len(values) - values.count(0.0), sum(values)))
         n, hits, base = zip(*out)
-        del names, logs  # the automaton needs the room
+        del names, logs, values  # the automaton needs the room
         automaton = block_automaton(contexts.column("item").to_numpy(), contexts.column("next"))
         return pa.table({"key": texts.column("key"), "training": texts.column("training"),
                          "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(hits, pa.int64()),

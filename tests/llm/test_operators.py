@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -313,6 +314,31 @@ def test_language_model_sends_no_words_back_to_its_blocks(spark, monkeypatch):
     assert 0 < moved < 1.5 * sum(map(len, texts))
 
 
+def test_language_model_scores_each_block_in_its_own_task(spark, monkeypatch):
+    texts = sentences(400, 30, 18)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 + sum(len(t.encode()) for t in texts) // 12)
+    docs = documents(spark, texts).withColumn("training", F.lit(True))
+    found = language_model.score_texts(docs, "training").select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == len(texts) and len({r.task for r in found}) == 12
+
+
+def test_automaton_is_built_in_the_room_it_takes():
+    """Compiling never needs more than one weight and one arc for every state and kind of byte."""
+    draw = np.random.default_rng(17)
+    words = draw.integers(50, 250, (500, 6), dtype=np.uint8)
+    texts = [words[draw.integers(0, 500, 500)].tobytes() for _ in range(30)]
+    keys, counts = automaton.count_grams(texts, 6)
+    tables = automaton.by_length(keys, counts[:, None], 6)
+    tracemalloc.start()
+    try:
+        model = automaton.compile_models(tables, 1, interpolate=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    cells = len(model.weights)
+    assert cells > 2_000_000 and peak < 8 * cells
+
+
 def test_long_texts_score_the_same_in_runs():
     draw = np.random.default_rng(4)
     model = quality.QualityModel(draw.normal(size=(quality.WIDTH, 256, quality.FILTERS)).astype(np.float32),
