op2_simhash: compare only fingerprints that share a band of bits

Symptom: the time to find similar fingerprints grew with the square of their number, and it was a third of the query's task time at 0.51 GB.
Evidence: the comparing stage took 59 of about 190 task seconds there; fingerprints were only told apart by their number of set bits, so most pairs were compared.
Fix: cut the 64 bits into one band more than bits may differ and compare only fingerprints with equal bits in a band. Cells far above the average are cut into parts, whose pairs are spread over the tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 588 -> 435 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 15905 -> 1940 s, shuffle 1.81 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.23 GB, longest task 185 -> 41 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 442 -> 307 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -1,18 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints, compared exactly.
 
-Every pair of different fingerprints within the radius is found.  Fingerprints
-are packed into tiles of one population count; two tiles can only hold a pair
-within the radius if their counts differ by no more than it, so all other tile
-pairs are skipped.  The rest are compared with NumPy's exclusive-or and bit
-counts.
+Every pair of different fingerprints within the radius is found.  The 64 bits
+are cut into one band more than bits may differ, so such a pair has equal bits
+in one band at least.  Only fingerprints that share a band are compared, with
+NumPy's exclusive-or and bit counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +22,8 @@ from tesela.sources.tables import read_table
 SEED = 42
 SHINGLE_WORDS = 4
 RADIUS = 4
-TILE = 65_536      # fingerprints in a tile; a pair of tiles takes a task a few seconds
+CELL = 512         # fingerprints that are compared with each other, about
+PART = 65_536      # at most so many are in a part of a large cell; two parts take a task a few seconds
 AT_ONCE = 131_072  # comparisons in one NumPy call, so that they stay in the processor's cache
 
 
@@ -58,55 +57,53 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def _tiles(prints: DataFrame, count: int) -> DataFrame:
-    """Distinct fingerprints as rows (bits, tile, packed), each tile of one population count."""
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            held.append(batch["print"].to_numpy(np.int64))
-        values = np.concatenate(held) if held else np.zeros(0, np.int64)
-        bits = np.bitwise_count(values.view(np.uint64))
-        for n in np.unique(bits):
-            own = values[bits == n]
-            for at in range(0, len(own), TILE):
-                part = own[at:at + TILE]
-                yield pd.DataFrame({"bits": [int(n)], "tile": [int(part[0])], "packed": [part.tobytes()]})
+def _cells(prints: DataFrame, radius: int) -> DataFrame:
+    """Fingerprints dealt into cells (band, value, low, high), so that every pair within ``radius`` meets in one.
 
-    # Ranges hold about equally many fingerprints, however often one population count occurs.
-    ranged = prints.select("print").repartitionByRange(-(-count // TILE) or 1, F.bit_count("print"), "print")
-    return ranged.mapInPandas(pack, "bits int, tile long, packed binary")
+    A cell has the fingerprints with one value in one band of bits.  A large
+    one is cut into parts, of which every two meet in a cell of their own.
+    """
+    count, tasks = prints.count(), int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = 64 // (radius + 1)
+    bits = min(width, (count // CELL).bit_length())
+    bands = radius + 1 if bits else 1
+    values = [F.shiftrightunsigned("print", band * width).bitwiseAND((1 << bits) - 1) for band in range(bands)]
+    banded = prints.select("print", F.posexplode(F.array(*values)).alias("band", "value"))
+    most = min(PART, max(4 * CELL, bands * count // tasks))
+    # Only cells far above the average, and there are no more cells than values of a band.
+    large = banded.groupBy("band", "value").agg(F.ceil(F.count("*") / most).alias("parts")).where("parts > 1")
+    dealt = banded.join(F.broadcast(large), ["band", "value"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    met = dealt.withColumn("part", F.pmod(F.xxhash64("print"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.select("print", "part", "band", "value", F.least("part", "other").alias("low"),
+                      F.greatest("part", "other").alias("high")).repartition(tasks, "band", "value", "low", "high")
 
 
 def similar_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``radius`` differing bits of each other.
 
     ``prints`` has distinct values in column print.  Dense groups come as
-    spanning links, so the result has about as many rows as there are fingerprints.
+    spanning links, so the result has at most a few rows for each fingerprint.
     """
-    tiles = saved(_tiles(prints, prints.count()), "tiles")
-    left = tiles.withColumn("to", F.explode(F.sequence("bits", F.col("bits") + radius)))
-    right = tiles.select(F.col("bits").alias("to"), F.col("tile").alias("other"), F.col("packed").alias("against"))
-    pairs = left.join(right, "to").where("to > bits or other >= tile")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, second in zip(batch["packed"], batch["against"]):
-                a, b = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
-                step, found, size = max(1, AT_ONCE // len(b)), [], 0
-                for at in range(0, len(a), step):
-                    i, j = np.nonzero(np.bitwise_count(a[at:at + step, None] ^ b) <= radius)
-                    found.append((a[at + i].view(np.int64), b[j].view(np.int64)))
-                    size += len(i)
-                    if size > 1_000_000:
-                        found = [spanning_links(*map(np.concatenate, zip(*found)))]
-                        size = 0
-                x, y = spanning_links(*map(np.concatenate, zip(*found)))
-                yield pd.DataFrame({"a": x, "b": y})
-
-    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pairs.select("packed", "against", "tile", "other").repartition(tasks, "tile", "other")
-    return spread.mapInPandas(compare, "a long, b long")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        values, part = cell["print"].to_numpy().view(np.uint64), cell["part"].to_numpy()
+        low = part == part.min()
+        alone = low.all()
+        a, b = (values, values) if alone else (values[low], values[~low])
+        step, found, size = max(1, AT_ONCE // len(b)), [], 0
+        for at in range(0, len(a), step):
+            later = b[at:] if alone else b
+            i, j = np.nonzero(np.bitwise_count(a[at:at + step, None] ^ later) <= radius)
+            found.append((a[at + i].view(np.int64), later[j].view(np.int64)))
+            size += len(i)
+            if size > 1_000_000:
+                found = [spanning_links(*map(np.concatenate, zip(*found)))]
+                size = 0
+        x, y = spanning_links(*map(np.concatenate, zip(*found)))
+        return pa.table({"a": x, "b": y})
+
+    return _cells(prints, radius).groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,

@@ -86,6 +86,27 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, texts).where("false")).count() == 0
 
 
+@pytest.mark.parametrize("radius", [0, 4, 8, 70])
+def test_similar_fingerprints_equal_brute_force(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "CELL", 8)
+    monkeypatch.setattr(simhash, "PART", 20)  # cuts the cells of the close ones below
+    rng = np.random.default_rng(radius)
+    far, close = rng.integers(-2**63, 2**63 - 1, 300), 5 ^ 1 << rng.integers(0, 64, 90)
+    changed = far[:100] ^ 1 << rng.integers(0, 64, 100) ^ 1 << rng.integers(0, 64, 100) ^ 1 << rng.integers(0, 64, 100)
+    prints = np.unique(np.concatenate([far, changed, close, [0, -1]]))
+    found = simhash.similar_fingerprints(spark.createDataFrame([(int(p),) for p in prints], "print long"), radius).toPandas()
+    a, b = np.nonzero(np.bitwise_count(prints[:, None].view(np.uint64) ^ prints.view(np.uint64)) <= radius)
+    for got, wanted in zip(components.spanning_links(found["a"].to_numpy(np.int64), found["b"].to_numpy(np.int64)),
+                           components.spanning_links(prints[a], prints[b])):
+        assert np.array_equal(got, wanted)
+
+
+def test_few_fingerprints_are_compared(spark):
+    prints = spark.range(40_000).select(F.xxhash64("id").alias("print"))
+    met = simhash._cells(prints, simhash.RADIUS).groupBy("band", "value", "low", "high").count()
+    assert met.agg(F.sum(F.col("count") * F.col("count"))).first()[0] < 40_000**2 / 10
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     docs, items = sentences(150, 40, 2) + [None, ""], sentences(40, 13, 3) + [None, "the", "of the red stone"]
     hits = winnowing.benchmark_hits(documents(spark, docs), documents(spark, items).withColumnRenamed("doc_id", "item_id"))
