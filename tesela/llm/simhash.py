op2_simhash: join and hash shingles without a Python loop over the words

Symptom: making the fingerprints took most of the query's Python time.
Evidence: that stage took 122 of about 190 task seconds at 0.51 GB; a profile showed the loop that notes where each word starts and ends, and the slices made from it, next to the hashing itself.
Fix: join neighbouring words with zip and map, and add up the bits in 32-bit numbers. Hashes and fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 588 -> 435 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 15905 -> 1940 s, shuffle 1.81 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.23 GB, longest task 185 -> 41 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 442 -> 307 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -8,6 +8,8 @@ NumPy's exclusive-or and bit counts.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -37,16 +39,11 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
     parts = (text or "").encode("utf-8", "replace").lower().split()
     if not parts:
         return 0
-    joined, start, starts, ends = b" ".join(parts), 0, [], []
-    for part in parts:
-        starts.append(start)
-        start += len(part)
-        ends.append(start)
-        start += 1
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends[words - 1:] or ends[-1:])], np.uint64)
+    words = min(words, len(parts))
+    shingles = map(b" ".join, zip(*(parts[i:] for i in range(words))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64, len(parts) - words + 1)
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    return int(np.packbits(bits.sum(0, dtype=np.int64) * 2 > len(hashes), bitorder="little").view(np.int64)[0])
+    return int(np.packbits(bits.sum(0, dtype=np.int32) > len(hashes) // 2, bitorder="little").view(np.int64)[0])
 
 
 def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:

@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tesela.llm import automaton, components, embeddings, language, language_model, pieces, quality, secrets, simhash
@@ -107,6 +108,15 @@ def test_few_fingerprints_are_compared(spark):
     assert met.agg(F.sum(F.col("count") * F.col("count"))).first()[0] < 40_000**2 / 10
 
 
+def test_simhash_of_one_text():
+    words = "One  two\tTHREE four five".lower().split()
+    for text, shingles in {"One  two\tTHREE four five": [words[:4], words[1:]], " one TWO": [["one", "two"]], "É": [["É"]]}.items():
+        hashes = [xxhash.xxh64_intdigest(" ".join(s).encode(), simhash.SEED) for s in shingles]
+        wanted = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) & 2**64 - 1 == wanted
+    assert simhash.simhash(None) == simhash.simhash(" \n") == 0
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     docs, items = sentences(150, 40, 2) + [None, ""], sentences(40, 13, 3) + [None, "the", "of the red stone"]
     hits = winnowing.benchmark_hits(documents(spark, docs), documents(spark, items).withColumnRenamed("doc_id", "item_id"))
