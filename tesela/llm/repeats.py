@@ -37,6 +37,7 @@ BLOCK_BYTES = 6_000_000
 SHARD_WORDS = 500_000  # words of passages in one automaton, about
 DIGIT_BITS = 6         # 64 digits, and at most four for a word
 STARTS = 28            # bits of a place that count words; the others count documents
+COMMON = 10_000        # a print found more often is common
 PIECE = 8              # passages are handed out in pieces of 2**PIECE windows
 
 
@@ -102,13 +103,33 @@ def prints(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, only: bool
     return texts.mapInArrow(read, "print long" if only else "print long, place long, marks array<int>")
 
 
+def repeated_windows(suspects: DataFrame, per_block: int) -> DataFrame:
+    """Windows that also start earlier: the block that has them, and the first place with the same words.
+
+    Rows of (print, place, marks, common) are dealt by print as they are, which
+    takes far less room than their single windows.  The windows of common
+    prints would fill a task, so they are summed up by block and dealt one by one.
+    """
+    single = lambda rows: rows.select("print", "place", F.posexplode("marks").alias("i", "mark")).select(
+        "print", "mark", (F.col("place") + F.col("i")).alias("place"))
+    block = F.floor(F.shiftright("place", STARTS) / per_block).alias("block")
+    tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rare = single(suspects.where("not common").select("print", "place", "marks").repartition(tasks, "print")).withColumn(
+        "first", F.min("place").over(Window.partitionBy("print", "mark"))).where("place != first").select(block, "first")
+    # A struct, so that one frequent print is not dealt to a single task.
+    common = single(suspects.where("common")).groupBy(F.struct("print", "mark").alias("window"), block).agg(
+        F.min("place").alias("least"), F.max("place").alias("most"))
+    firsts = common.groupBy("window").agg(F.min("least").alias("first"), F.max("most").alias("last")).where("first != last")
+    return rare.union(common.join(firsts, "window").where("most != first").select("block", "first"))
+
+
 def passages(texts: DataFrame, firsts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Cut the windows at ``firsts`` (place) out of (row, text): piece, place and text.
+    """Cut the windows at ``firsts`` (place, any number of times) out of (row, text): piece, place and text.
 
     Windows that follow each other come as one text, 2**PIECE of them at most.
     """
     starts = firsts.groupBy(F.shiftright("place", STARTS).alias("row")).agg(
-        F.sort_array(F.collect_list("place")).alias("places"))
+        F.sort_array(F.collect_set("place")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches, 1, BATCH_BYTES):
@@ -216,19 +237,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         texts = numbered(docs.select(docs[key].alias("key"), docs[text].alias("text")))
         # Texts are read twice, because all windows of a corpus take more room than they do.
         recurring = saved(prints(texts.select("row", "text"), window, only=True).groupBy("print").count().where("count > 1")
-                          .select("print"), "recurring-prints")
-        suspects = saved(prints(texts.select("row", "text"), window).join(recurring, "print", "left_semi"), "suspects")
-        # A struct, so that one frequent print is not dealt to a single task.
-        windows = suspects.select("print", "place", F.posexplode("marks").alias("i", "mark")).select(
-            F.struct("print", "mark").alias("window"), (F.col("place") + F.col("i")).alias("place"))
-        firsts = saved(windows.groupBy("window").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-                       .select("window", "first"), "recurring-windows")
+                          .select("print", (F.col("count") > COMMON).alias("common")), "recurring-prints")
+        suspects = saved(prints(texts.select("row", "text"), window).join(recurring, "print"), "suspects")
         size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
         per_block = max(1, int(BLOCK_BYTES * rows / max(1, size or 0)))
-        block = lambda place: F.floor(F.shiftright(place, STARTS) / per_block)
-        asked = saved(windows.join(firsts, "window").where("place != first").select(
-            block(F.col("place")).alias("block"), F.shiftright("first", PIECE).alias("piece")).distinct(), "asked-passages")
-        found = passages(texts.select("row", "text"), firsts.select(F.col("first").alias("place")), window)
+        again = saved(repeated_windows(suspects, per_block), "repeated-windows")
+        asked = saved(again.select("block", F.shiftright("first", PIECE).alias("piece")).distinct(), "asked-passages")
+        found = passages(texts.select("row", "text"), again.select(F.col("first").alias("place")), window)
         handed = saved(asked.join(found, "piece").select("block", "place", "words"), "passages")
         return _scan(texts.withColumn("block", F.floor(F.col("row") / per_block)), handed, window).withColumnRenamed("key", key)
 

@@ -102,7 +102,9 @@ def test_search_equals_brute_force(spark):
     assert ranking.best_documents(documents(spark, texts), documents(spark, asked, "item_id").where("false")).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("common", [3, repeats.COMMON])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     draw = random.Random(4)
     base = sentences(60, 70, 5)
     passages = [" ".join(draw.choices(VOCABULARY, k=k)) for k in (19, 20, 21, 35, 60)]
@@ -124,6 +126,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeats.without_repeats(documents(spark, texts).where("false")).count() == 0
 
 
+def test_windows_are_dealt_once_by_print(spark):
+    at = lambda row, word: (row << repeats.STARTS) + word
+    rows = [(1, at(0, 10), [7, 8], False), (1, at(1, 50), [8], False), (1, at(4, 0), [7, 9], False), (2, at(4, 9), [7], False),
+            (3, at(0, 20), [5, 6], True), (3, at(1, 30), [5, 4], True), (3, at(2, 0), [5], True), (3, at(3, 0), [5], True)]
+    found = repeats.repeated_windows(spark.createDataFrame(rows, "print long, place long, marks array<int>, common boolean"), 2)
+    # Rows 2 and 3 are in one block, which a common print reports once.
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 11), (0, 20), (1, 20), (2, 10)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(print#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(print#\d+L?, mark", plan)
+
+
 def test_repeated_and_null_keys(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (1, "short")], "doc_id long, text string")
