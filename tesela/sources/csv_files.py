@@ -3,7 +3,7 @@ with a declared schema (failing on bad values) or with inferred types."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,25 +75,29 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, schema: Struc
     The declared-schema read must equal ``df`` row for row (copies counted),
     and an inferred-type read must hold the same values once cast to the
     declared types; otherwise ``ValueError`` is raised.  Returns the
-    declared-schema read.
+    declared-schema read.  ``df`` is computed once: what it holds is summed up
+    while it is written.
     """
-    write_csv(df, folder, header=True)
+    written = Observation()
+    write_csv(df.observe(written, *summary(df)), folder, header=True)
+    want = tuple(written.get[name] for name in ("n", "a", "b"))
     declared = read_csv_declared(spark, folder, schema)
     inferred = cast_like(read_csv_inferred(spark, folder), schema)
-    want = fingerprint(df)
     for label, back in (("declared", declared), ("inferred", inferred)):
         if fingerprint(back) != want:
             raise ValueError(f"CSV round trip with {label} types changed rows in {folder}")
     return declared
 
 
-def fingerprint(df: DataFrame) -> tuple:
-    """Order-independent summary of a table's rows: row count and two
-    independent 64-bit hash sums.  Equal tables give equal fingerprints; one
-    pass with a map-side aggregate, no shuffle of the rows themselves."""
+def summary(df: DataFrame) -> list[Column]:
+    """Aggregates that tell tables apart in any row order: row count and two independent 64-bit hash sums."""
     cols = [F.col(f"`{c}`") for c in df.columns]
     cols += [c.isNull() for c in cols]  # the hash skips nulls, so their places are hashed too
-    h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()
-    return tuple(row)
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cols).cast("decimal(38,0)")).alias(seed) for seed in ("a", "b")]
+    return [F.count(F.lit(1)).alias("n"), *sums]
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """The ``summary`` of a table's rows.  Equal tables give equal fingerprints; one
+    pass with a map-side aggregate, no shuffle of the rows themselves."""
+    return tuple(df.agg(*summary(df)).first())

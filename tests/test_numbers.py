@@ -4,6 +4,7 @@ import math
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from tesela.functions.numeric import exact_mean, exact_sum
 from tesela.sources.csv_files import csv_roundtrip, fingerprint
@@ -34,6 +35,30 @@ def test_csv_keeps_line_breaks(spark, scratch):
     assert csv_roundtrip(spark, df, f"{scratch}/csv", df.schema).count() == 3
 
 
+def test_csv_round_trip_computes_its_input_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (2, "")], "id int, text string").mapInArrow(
+        counted, "id int, text string")
+    back = csv_roundtrip(spark, df, f"{scratch}/csv", df.schema)
+    assert computed.value == 4
+    assert sorted(map(tuple, back.collect()), key=str) == [(1, "a"), (1, "a"), (2, ""), (None, None)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a")]])
+def test_csv_round_trip_finds_changed_rows(spark, scratch, rows):
+    df = spark.createDataFrame(rows, "id int, text string")
+    assert csv_roundtrip(spark, df, f"{scratch}/same", df.schema).count() == len(rows)
+    if rows:  # a text that reads as a number loses its last zero
+        with pytest.raises(ValueError, match="changed rows"):
+            csv_roundtrip(spark, df.withColumn("text", F.lit("1.50")), f"{scratch}/changed", df.schema)
+
+
 @pytest.mark.parametrize("layout", ["file", "parts"])
 def test_stream_reads_each_table_layout(spark, scratch, layout):
     folder = data_dir("sf0.001")
